@@ -1,0 +1,36 @@
+"""Joins against lookup tables whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: Largest lookup, in rows, that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def lookup_join(
+    df: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str] | Column,
+    how: str = "left",
+    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    small: bool | None = None,
+) -> DataFrame:
+    """Join ``df`` to a lookup table, broadcasting the lookup only if it is small.
+
+    The lookup's row count is measured first (lookups here are fitted tables
+    that were written and read back, so counting is cheap). Above the limit the
+    join is left to Spark, which shuffles both sides and can split skewed keys
+    adaptively.
+    """
+    if small is None:
+        small = fits_broadcast(lookup, max_broadcast_rows)
+    return df.join(F.broadcast(lookup) if small else lookup, on, how)
+
+
+def fits_broadcast(lookup: DataFrame, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``lookup`` is small enough to ship to every task."""
+    return lookup.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
