@@ -65,6 +65,13 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was completely written at ``path`` (its commit marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def stream_reader(
     spark: SparkSession, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataStreamReader:
