@@ -26,29 +26,52 @@ def wait_until_exceeded(
     """Add ``out``: entries until the first later entry with a greater value
     (``strict``) or a greater-or-equal value (not ``strict``); 0 if none.
 
-    ``order`` must be unique within a key.
+    ``order`` must be unique within a key. Rows are clustered by key and sorted
+    by (key, order) within partitions, and each partition is scanned in one
+    pandas call with a monotonic stack per key, so there is no per-group call
+    overhead and a key's rows never need to fit anywhere but in its partition.
     """
     fields = df.select(key, order, value).schema
     schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in fields)}, `{out}` int"
 
-    def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
+    def per_partition(batches):
         # Self-contained so that Python workers need only numpy and pandas.
+        # Batches arrive sorted by (key, order); the last key of a batch may
+        # continue in the next one, so its rows are carried over.
+        carry = None
+        for batch in batches:
+            pdf = batch if carry is None else pd.concat([carry, batch], ignore_index=True)
+            keys = pdf[key].to_numpy()
+            last = keys[-1] if len(keys) else None
+            done = pdf[keys != last] if last is not None else pdf
+            carry = pdf[keys == last] if last is not None else None
+            if len(done):
+                yield scan(done)
+        if carry is not None and len(carry):
+            yield scan(carry)
+
+    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
         # A monotonic stack, scanned from the right, holds positions of the
-        # candidate answers with values decreasing from bottom to top.
-        pdf = pdf.sort_values(order, kind="mergesort")
+        # candidate answers with values decreasing from bottom to top; it is
+        # reset at every key boundary.
+        keys = pdf[key].to_numpy()
         values = pdf[value].to_numpy()
         waits = np.zeros(len(values), dtype=np.int32)
         stack: list[int] = []
         for i in range(len(values) - 1, -1, -1):
+            if i + 1 < len(values) and keys[i + 1] != keys[i]:
+                stack = []
             v = values[i]
             while stack and (values[stack[-1]] <= v if strict else values[stack[-1]] < v):
                 stack.pop()
             waits[i] = stack[-1] - i if stack else 0
             stack.append(i)
+        pdf = pdf.copy()
         pdf[out] = waits
         return pdf
 
-    return df.select(key, order, value).groupBy(key).applyInPandas(per_key, schema)
+    clustered = df.select(key, order, value).repartition(key).sortWithinPartitions(key, order)
+    return clustered.mapInPandas(per_partition, schema)
 
 
 def max_sum_run(df: DataFrame, key: str, order: str, value: str, out: str = "best_run") -> DataFrame:
@@ -170,10 +193,16 @@ def count_below(
         .agg(F.count(F.lit(1)).alias("__n"))
         .withColumn("__b", bucket)
     )
-    per_bucket = pop.groupBy("__b").agg(F.sum("__n").alias("__bn"))
+    marks = probes.where(F.col(value).isNotNull()).select(value).distinct().withColumn("__b", bucket)
+    # Offsets cover probe buckets too, including those holding no population value.
+    per_bucket = (
+        pop.select("__b", "__n")
+        .unionByName(marks.select("__b", F.lit(0).cast("long").alias("__n")))
+        .groupBy("__b")
+        .agg(F.sum("__n").alias("__bn"))
+    )
     lower = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.withColumn("__offset", F.coalesce(F.sum("__bn").over(lower), F.lit(0))).drop("__bn")
-    marks = probes.where(F.col(value).isNotNull()).select(value).distinct().withColumn("__b", bucket)
     both = pop.select(value, "__b", "__n").unionByName(
         marks.select(value, "__b", F.lit(0).cast("long").alias("__n"))
     )
