@@ -18,7 +18,8 @@ def near_top_salary_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     stated = cleaned_postings(spark, base_dir).where(
         F.col("employer_id").isNotNull() & F.col("max_salary").isNotNull()
     ).select("job_id", "employer_id", "max_salary")
-    return sequences.near_group_max(stated, "employer_id", "max_salary", SALARY_MARGIN, "near_top")
+    flagged = sequences.near_group_max(stated, "employer_id", "max_salary", SALARY_MARGIN, "near_top")
+    return flagged.select("job_id", "employer_id", "max_salary", "near_top")
 
 
 def employer_largest_logo(spark: SparkSession, base_dir: str) -> DataFrame:
