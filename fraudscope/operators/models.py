@@ -112,6 +112,21 @@ def fit_timed(estimator, train: DataFrame) -> tuple[Model, float]:
     return model, time.perf_counter() - start
 
 
+def fit_many(jobs: list[tuple[object, DataFrame]], parallelism: int = 4) -> list[tuple[Model, float]]:
+    """Fit several (estimator, rows) pairs from parallel threads, in input order.
+
+    Each small fit leaves most executors idle between its many short jobs;
+    running fits side by side keeps the cluster busy, as MLlib's tuning
+    estimators do with their ``parallelism`` parameter. Seconds are each fit's
+    own wall-clock time.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [pool.submit(fit_timed, estimator, rows) for estimator, rows in jobs]
+        return [f.result() for f in futures]
+
+
 def max_bins_for(categorical: dict[str, int], floor: int) -> int:
     """Bins for tree learners: at least ``floor`` and at least every category's level count."""
     return max([floor] + [int(k) for k in categorical.values()])

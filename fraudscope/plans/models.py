@@ -25,6 +25,8 @@ from fraudscope.sources.writers import write_table
 
 TEXT_CODES = ["employment_type_code", "required_experience_code", "required_education_code"]
 PREDICTION_COLUMNS = ["job_id", "label", "probability", "prediction"]
+#: Classifier fits run side by side.
+FIT_PARALLELISM = 5
 
 
 def _levels(maps: encode.CodeMaps, columns) -> dict[str, int]:
@@ -143,12 +145,16 @@ def fraud_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
         ("balanced", balanced, test, structured_bins),
         ("text", text_train, text_test, text_bins),
     ]
-    fits = []
+    plan = []
     for regime, rows, held_out, bins in regimes:
         n = rows.count()
         for name in models.MODEL_NAMES:
-            model, seconds = models.fit_timed(models.make_estimator(name, max_bins=bins), rows)
-            fits.append(({"regime": regime, "model": name}, _predict(model, held_out), seconds, n))
+            plan.append(({"regime": regime, "model": name}, models.make_estimator(name, max_bins=bins), rows, held_out, n))
+    fitted = models.fit_many([(estimator, rows) for _, estimator, rows, _, _ in plan], FIT_PARALLELISM)
+    fits = [
+        (tags, _predict(model, held_out), seconds, n)
+        for (tags, _, _, held_out, n), (model, seconds) in zip(plan, fitted)
+    ]
     table = _compare(fits, ["regime", "model"]).select(
         "regime", "model", F.col("train_rows").cast("bigint"), F.col("rows").alias("test_rows"),
         "auc", "f1", "weighted_precision", "weighted_recall", "accuracy", "fit_seconds",
@@ -182,10 +188,12 @@ def temporal_holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame
     test = vectors.where(F.col("holdout")).persist()
     bins = models.max_bins_for(_levels(maps, CATEGORY_COLUMNS), 400)
     n = train.count()
-    fits = []
-    for name in models.MODEL_NAMES:
-        model, seconds = models.fit_timed(models.make_estimator(name, max_bins=bins), train)
-        fits.append(({"model": name}, _predict(model, test), seconds, n))
+    estimators = [models.make_estimator(name, max_bins=bins) for name in models.MODEL_NAMES]
+    fitted = models.fit_many([(e, train) for e in estimators], FIT_PARALLELISM)
+    fits = [
+        ({"model": name}, _predict(model, test), seconds, n)
+        for name, (model, seconds) in zip(models.MODEL_NAMES, fitted)
+    ]
     table = _compare(fits, ["model"]).select(
         "model", F.col("train_rows").cast("bigint"), F.col("rows").alias("test_rows"), "auc", "f1", "accuracy"
     )
