@@ -1,7 +1,8 @@
 """Connected regions of grid cells, on a distributed connected-components routine.
 
-Components use the alternating large-star / small-star rounds of Kiveris et
-al., "Connected Components in MapReduce and Beyond" (SoCC 2014): each round
+Each grid row is first collapsed into runs of consecutive cells (a window per
+row), so only vertical edges between runs remain. Components use the
+alternating large-star / small-star rounds of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014): each round
 is a few grouped aggregates and equi-joins over the edge table, the number of
 rounds grows with the logarithm of the component size rather than its
 diameter, and every round is checkpointed into the shared folder so a lost
@@ -11,7 +12,7 @@ smallest vertex id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudscope.session import cut_lineage
@@ -66,11 +67,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
         .distinct()
     )
+    size = current.count()
     for _ in range(max_rounds):
         nxt = cut_lineage(_small_star(_large_star(current)))
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        # Both edge sets are distinct, so equal sizes and no new edge mean no change.
+        next_size = nxt.count()
+        changed = next_size != size or nxt.exceptAll(current).limit(1).count() > 0
+        current, size = nxt, next_size
+        if not changed:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
@@ -83,31 +87,48 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     )
 
 
-def grid_edges(cells: DataFrame, grid: str, r: str, c: str, same: str | None = None) -> DataFrame:
-    """Edges between side-sharing cells (right and down neighbours), as ``(src, dst)`` ids.
+def grid_runs(cells: DataFrame, grid: str, r: str, c: str, same: str | None = None) -> DataFrame:
+    """Cells with ``run``: the id of the first cell of their horizontal run.
 
-    With ``same``, only neighbours with equal values of that column connect.
+    A run is a stretch of consecutive columns in one row (with equal ``same``
+    values when given); its cells are connected already, so components only
+    need the vertical edges between runs. The window holds one grid row, which
+    is bounded by the raster's width.
     """
-    base = cells.select(grid, r, c, *([same] if same else []), cell_id(grid, r, c).alias("id"))
-    edges = []
-    for dr, dc in ((0, 1), (1, 0)):
-        shifted = base.select(
-            F.col(grid).alias("__g"), (F.col(r) - dr).alias("__r"), (F.col(c) - dc).alias("__c"),
-            *([F.col(same).alias("__s")] if same else []), F.col("id").alias("dst"),
-        )
-        cond = [base[grid] == shifted["__g"], base[r] == shifted["__r"], base[c] == shifted["__c"]]
-        if same:
-            cond.append(base[same] == shifted["__s"])
-        edges.append(base.join(shifted, cond).select(F.col("id").alias("src"), "dst"))
-    return edges[0].unionByName(edges[1])
+    row = Window.partitionBy(grid, r).orderBy(c)
+    ided = cells.withColumn("__id", cell_id(grid, r, c))
+    breaks = (F.lag(c).over(row).isNull()) | (F.col(c) != F.lag(c).over(row) + 1)
+    if same:
+        breaks = breaks | (F.col(same) != F.lag(same).over(row))
+    numbered = ided.withColumn("__start", F.when(breaks, F.col("__id")))
+    upto = row.rowsBetween(Window.unboundedPreceding, 0)
+    return numbered.withColumn("run", F.max("__start").over(upto)).drop("__start")
+
+
+def run_edges(runs: DataFrame, grid: str, r: str, c: str, same: str | None = None) -> DataFrame:
+    """Edges ``(src, dst)`` between runs holding vertically adjacent cells."""
+    below = runs.select(
+        F.col(grid).alias("__g"), (F.col(r) - 1).alias("__r"), F.col(c).alias("__c"),
+        *([F.col(same).alias("__s")] if same else []), F.col("run").alias("dst"),
+    )
+    cond = [runs[grid] == below["__g"], runs[r] == below["__r"], runs[c] == below["__c"]]
+    if same:
+        cond.append(runs[same] == below["__s"])
+    return runs.join(below, cond).select(F.col("run").alias("src"), "dst").distinct()
+
+
+def _cell_components(cells: DataFrame, grid: str, r: str, c: str, same: str | None = None) -> DataFrame:
+    runs = grid_runs(cells, grid, r, c, same)
+    components = connected_components(runs.select(F.col("run").alias("id")).distinct(),
+                                      run_edges(runs, grid, r, c, same))
+    return runs.join(components.withColumnRenamed("id", "run"), "run").drop("run")
 
 
 def region_count(cells: DataFrame, grid: str, r: str, c: str, mask: Column) -> DataFrame:
     """Per grid with at least one cell: the number of 4-connected regions of cells where ``mask`` holds."""
     land = cells.where(mask).select(grid, r, c)
-    vertices = land.select(grid, cell_id(grid, r, c).alias("id"))
-    components = connected_components(vertices, grid_edges(land, grid, r, c))
-    per_grid = vertices.join(components, "id").groupBy(grid).agg(F.count_distinct("component").alias("regions"))
+    labelled = _cell_components(land, grid, r, c)
+    per_grid = labelled.groupBy(grid).agg(F.count_distinct("component").alias("regions"))
     grids = cells.select(grid).distinct()
     return grids.join(per_grid, grid, "left").select(grid, F.coalesce("regions", F.lit(0)).cast("bigint").alias("regions"))
 
@@ -119,15 +140,11 @@ def region_fill(
 
     ``seeds`` has columns ``grid, r, c``; a grid whose seed is not a cell is unchanged.
     """
-    ids = cells.withColumn("id", cell_id(grid, r, c))
-    components = connected_components(ids.select("id"), grid_edges(cells, grid, r, c, same=color))
-    seed_ids = seeds.join(ids.select(grid, r, c, "id"), [grid, r, c]).select("id")
-    seed_components = components.join(seed_ids, "id").select(F.col("component").alias("seed_component"))
-    marked = ids.join(components, "id").join(
-        seed_components.distinct(),
-        F.col("component") == F.col("seed_component"),
-        "left",
-    )
+    labelled = _cell_components(cells.select(grid, r, c, color), grid, r, c, same=color)
+    seed_components = labelled.join(seeds.select(grid, r, c), [grid, r, c]).select(
+        F.col("component").alias("seed_component")
+    ).distinct()
+    marked = labelled.join(seed_components, F.col("component") == F.col("seed_component"), "left")
     return marked.select(
         grid, r, c, F.when(F.col("seed_component").isNotNull(), F.lit(fill)).otherwise(F.col(color)).alias(color)
     )
