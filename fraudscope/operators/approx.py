@@ -1,6 +1,7 @@
 """Approximate profiles for exports too large to count exactly.
 
-Distinct counts use HyperLogLog++, frequent values a frequent-items sketch,
+Distinct counts use HyperLogLog sketches (Apache DataSketches, which stay
+sparse and small for small groups), frequent values a frequent-items sketch,
 and quantiles Greenwald-Khanna summaries: each keeps fixed-size state per
 group that merges across partitions, so memory does not grow with the data.
 """
@@ -13,11 +14,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def approx_distinct_counts(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
+#: log2 of the HyperLogLog register count: about 0.8% relative standard error.
+HLL_LG_K = 14
+
+
+def approx_distinct(col: str, lg_k: int = HLL_LG_K):
+    """Estimated number of distinct non-NULL values of ``col`` (a HyperLogLog sketch)."""
+    return F.expr(f"hll_sketch_estimate(hll_sketch_agg(`{col}`, {int(lg_k)}))")
+
+
+def approx_distinct_counts(df: DataFrame, columns: Sequence[str], lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct values per column, NULL counting as one value."""
     row = df.agg(
         *[
-            (F.approx_count_distinct(c, rsd) + F.max(F.col(c).isNull().cast("int"))).alias(f"d{i}")
+            (approx_distinct(c, lg_k) + F.max(F.col(c).isNull().cast("int"))).alias(f"d{i}")
             for i, c in enumerate(columns)
         ]
     )

@@ -13,8 +13,8 @@ QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
 
 
 def approx_category_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct raw values per category column (1% relative standard error)."""
-    return approx.approx_distinct_counts(load(spark, base_dir, "job_postings"), CATEGORY_COLUMNS, 0.01)
+    """Estimated distinct raw values per category column (HyperLogLog, about 0.8% error)."""
+    return approx.approx_distinct_counts(load(spark, base_dir, "job_postings"), CATEGORY_COLUMNS)
 
 
 def approx_top_category_values(spark: SparkSession, base_dir: str) -> DataFrame:

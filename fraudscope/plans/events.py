@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudscope.functions.calendar import utc_day
 from fraudscope.operators import sequences
+from fraudscope.operators.approx import approx_distinct
 from fraudscope.operators.clean import distinct_by_key
 from fraudscope.plans.common import cleaned_postings, distinct_events, load
 from fraudscope.session import job_dir
@@ -120,6 +121,10 @@ def apply_flow_validate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_seekers_per_posting(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct seekers per posting (HyperLogLog++, 1% relative standard error)."""
+    """Estimated distinct seekers per posting (HyperLogLog sketch, about 0.8% error).
+
+    Each posting's sketch stays a short list while it has few seekers, so
+    memory per group follows the posting's own cardinality.
+    """
     events = load(spark, base_dir, "board_events").where(F.col("job_id").isNotNull())
-    return events.groupBy("job_id").agg(F.approx_count_distinct("seeker_id", 0.01).cast("bigint").alias("seekers"))
+    return events.groupBy("job_id").agg(approx_distinct("seeker_id").cast("bigint").alias("seekers"))
