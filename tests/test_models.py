@@ -47,3 +47,22 @@ def test_naive_bayes_closed_form_matches_mllib(spark, planted):
         for j in range(len(slots)):
             assert closed[(c, j)][1] == pytest.approx(model.theta[c, j], abs=1e-9)
     assert all(math.isfinite(v[1]) for v in closed.values())
+
+
+def test_naive_bayes_parameters_job_matches_mllib(spark, sf_mid):
+    from fraudscope.plans import models as model_jobs
+    from fraudscope.plans.features import CODE_COLUMNS, fit_category_codes, structured_features
+    from fraudscope.plans.common import cleaned_postings
+    from fraudscope.sources.schemas import FLAG_COLUMNS
+    from pyspark.ml.feature import VectorAssembler
+
+    params = {(r["label"], r["slot"]): (r["log_prior"], r["log_theta"])
+              for r in model_jobs.naive_bayes_parameters(spark, sf_mid).collect()}
+    feats = structured_features(cleaned_postings(spark, sf_mid), fit_category_codes(spark, sf_mid))
+    vectors = VectorAssembler(inputCols=FLAG_COLUMNS + CODE_COLUMNS, outputCol="features").transform(
+        feats.withColumn("label_d", F.col("label").cast("double")))
+    model = models.make_estimator("naive_bayes").fit(vectors)
+    for c in (0, 1):
+        for j in range(8):
+            assert params[(c, j)][0] == pytest.approx(model.pi[c], abs=1e-9)
+            assert params[(c, j)][1] == pytest.approx(model.theta[c, j], abs=1e-9)

@@ -60,3 +60,24 @@ def test_buckets_follow_hashing_tf(spark):
     for r in table:
         totals[r["job_id"]] = totals.get(r["job_id"], 0.0) + r["tf"]
     assert totals == {k: float(len(v)) for k, v in tokens.items()}
+
+
+def test_top_terms_by_class(spark):
+    base = os.path.join(data_root(), "sf0.01")
+    from fraudscope.plans.common import cleaned_postings
+
+    labels = {r["job_id"]: r["label"] for r in cleaned_postings(spark, base).select("job_id", "label").collect()}
+    occurrences: dict[tuple[int, str], int] = {}
+    postings: dict[tuple[int, str], set[int]] = {}
+    for r in features.description_tokens(spark, base).collect():
+        if r["token"] == "":
+            continue
+        key = (labels[r["job_id"]], r["token"])
+        occurrences[key] = occurrences.get(key, 0) + 1
+        postings.setdefault(key, set()).add(r["job_id"])
+    want = []
+    for label in sorted({k[0] for k in occurrences}):
+        ranked = sorted((k for k in occurrences if k[0] == label), key=lambda k: (-occurrences[k], k[1]))[:20]
+        want += [(label, i + 1, k[1], occurrences[k], len(postings[k])) for i, k in enumerate(ranked)]
+    got = sorted(tuple(r) for r in features.top_terms_by_class(spark, base).collect())
+    assert got == sorted(want)
