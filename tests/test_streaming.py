@@ -56,3 +56,24 @@ def test_revision_stream_out_of_order_equals_batch(spark, sf_small):
     batch = revision_jobs.apply_posting_revisions(spark, sf_small)
     assert rows_of_spark(streamed) == rows_of_spark(batch)
     assert rows_of_spark(postings.posting_ingest(spark, sf_small)) == rows_of_spark(distinct_postings(spark, sf_small))
+
+
+def test_streams_equal_their_batch_jobs(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from fraudscope.plans import corpus, events, models, scores, streams
+    from fraudscope.plans.postings import class_balance_ratio
+
+    assert rows_of_spark(streams.stream_event_dedup(spark, sf_small)) == rows_of_spark(
+        events.board_event_ingest(spark, sf_small))
+    assert rows_of_spark(streams.stream_score_log_metrics(spark, sf_small)) == rows_of_spark(
+        scores.score_log_evaluation(spark, sf_small))
+    hits = corpus.watch_term_hits(spark, sf_small).groupBy("job_id", "term").agg(
+        F.count(F.lit(1)).cast("bigint").alias("hits"))
+    assert rows_of_spark(streams.stream_watch_term_alerts(spark, sf_small)) == rows_of_spark(hits)
+    sizes = class_balance_ratio(spark, sf_small).collect()[0]
+    counts = {r["label"]: r["postings"] for r in streams.stream_label_counts(spark, sf_small).collect()}
+    assert counts == {k: v for k, v in {0: sizes["negatives"], 1: sizes["positives"]}.items() if v}
+    batch = models.score_postings(spark, sf_small)
+    streamed = streams.stream_score_postings(spark, sf_small)
+    assert rows_of_spark(streamed) == rows_of_spark(batch)
