@@ -1,13 +1,8 @@
 """Connected regions of grid cells, on a distributed connected-components routine.
 
 Each grid row is first collapsed into runs of consecutive cells (a window per
-row), so only vertical edges between runs remain. Components use the
-alternating large-star / small-star rounds of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014): each round
-is a few grouped aggregates and equi-joins over the edge table, the number of
-rounds grows with the logarithm of the component size rather than its
-diameter, and every round is checkpointed into the shared folder so a lost
-executor recomputes one round only. Each component is labelled by its
-smallest vertex id.
+row), so only vertical edges between runs remain. Runs are identified within
+their grid, so grid ids, rows and columns can have any value of their types.
 """
 
 from __future__ import annotations
@@ -15,76 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudscope.session import cut_lineage
+from fraudscope.operators.components import connected_components
 
-#: Rounds after which the routine gives up rather than loop forever.
-MAX_ROUNDS = 64
-_SIDE = 1 << 16
 
-
-def cell_id(grid: str, r: str, c: str) -> Column:
-    """A 64-bit id ordering cells by (grid, r, c); rows and columns must lie in
-    [0, 65535] and grid ids in [0, 2^31), which is checked row by row."""
-    ok = (
-        F.col(r).between(0, _SIDE - 1)
-        & F.col(c).between(0, _SIDE - 1)
-        & F.col(grid).between(0, (1 << 31) - 1)
-    )
-    packed = F.col(grid).cast("long") * F.lit(_SIDE * _SIDE) + F.col(r).cast("long") * F.lit(_SIDE) + F.col(c).cast("long")
-    return F.when(ok, packed).otherwise(F.raise_error(F.lit("cell outside the supported grid range")))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    low = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-    return (
-        both.join(low, "src")
-        .where(F.col("dst") > F.col("src"))
-        .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-        .distinct()
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    oriented = edges.select(
-        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
-    ).where(F.col("src") != F.col("dst"))
-    low = oriented.groupBy("src").agg(F.min("dst").alias("m"))
-    joined = oriented.join(low, "src")
-    to_min = joined.where(F.col("dst") != F.col("m")).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    self_edge = joined.select("src", F.col("m").alias("dst"))
-    return to_min.unionByName(self_edge).distinct()
-
-
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``(id, component)`` for every vertex; component is the smallest id in it.
-
-    ``vertices`` has a long column ``id``; ``edges`` has long ``src`` and ``dst``.
-    Vertices without edges are their own component.
-    """
-    current = cut_lineage(
-        edges.where(F.col("src") != F.col("dst"))
-        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-        .distinct()
-    )
-    size = current.count()
-    for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(current)))
-        # Both edge sets are distinct, so equal sizes and no new edge mean no change.
-        next_size = nxt.count()
-        changed = next_size != size or nxt.exceptAll(current).limit(1).count() > 0
-        current, size = nxt, next_size
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    # After convergence every edge points from a vertex to its component's root.
-    labels = current.select(F.col("src").alias("id"), F.col("dst").alias("component"))
-    roots = current.select(F.col("dst").alias("id"), F.col("dst").alias("component"))
-    labelled = labels.unionByName(roots).distinct()
-    return vertices.select("id").join(labelled, "id", "left").select(
-        "id", F.coalesce("component", "id").alias("component")
-    )
+def cell_id(r: str, c: str) -> Column:
+    """A 64-bit id that orders a grid's cells by row and column, for any 32-bit values."""
+    return F.col(r).cast("long") * F.lit(1 << 32) + (F.col(c).cast("long") + F.lit(1 << 31))
 
 
 def grid_runs(cells: DataFrame, grid: str, r: str, c: str, same: str | None = None) -> DataFrame:
@@ -96,7 +27,7 @@ def grid_runs(cells: DataFrame, grid: str, r: str, c: str, same: str | None = No
     is bounded by the raster's width.
     """
     row = Window.partitionBy(grid, r).orderBy(c)
-    ided = cells.withColumn("__id", cell_id(grid, r, c))
+    ided = cells.withColumn("__id", cell_id(r, c))
     breaks = (F.lag(c).over(row).isNull()) | (F.col(c) != F.lag(c).over(row) + 1)
     if same:
         breaks = breaks | (F.col(same) != F.lag(same).over(row))
@@ -114,14 +45,14 @@ def run_edges(runs: DataFrame, grid: str, r: str, c: str, same: str | None = Non
     cond = [runs[grid] == below["__g"], runs[r] == below["__r"], runs[c] == below["__c"]]
     if same:
         cond.append(runs[same] == below["__s"])
-    return runs.join(below, cond).select(F.col("run").alias("src"), "dst").distinct()
+    return runs.join(below, cond).select(grid, F.col("run").alias("src"), "dst").distinct()
 
 
 def _cell_components(cells: DataFrame, grid: str, r: str, c: str, same: str | None = None) -> DataFrame:
     runs = grid_runs(cells, grid, r, c, same)
-    components = connected_components(runs.select(F.col("run").alias("id")).distinct(),
-                                      run_edges(runs, grid, r, c, same))
-    return runs.join(components.withColumnRenamed("id", "run"), "run").drop("run")
+    components = connected_components(runs.select(grid, F.col("run").alias("id")).distinct(),
+                                      run_edges(runs, grid, r, c, same), keys=[grid])
+    return runs.join(components.withColumnRenamed("id", "run"), [grid, "run"]).drop("run")
 
 
 def region_count(cells: DataFrame, grid: str, r: str, c: str, mask: Column) -> DataFrame:
@@ -142,9 +73,9 @@ def region_fill(
     """
     labelled = _cell_components(cells.select(grid, r, c, color), grid, r, c, same=color)
     seed_components = labelled.join(seeds.select(grid, r, c), [grid, r, c]).select(
-        F.col("component").alias("seed_component")
+        grid, "component", F.lit(True).alias("seeded")
     ).distinct()
-    marked = labelled.join(seed_components, F.col("component") == F.col("seed_component"), "left")
+    marked = labelled.join(seed_components, [grid, "component"], "left")
     return marked.select(
-        grid, r, c, F.when(F.col("seed_component").isNotNull(), F.lit(fill)).otherwise(F.col(color)).alias(color)
+        grid, r, c, F.when(F.col("seeded"), F.lit(fill)).otherwise(F.col(color)).alias(color)
     )

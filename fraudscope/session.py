@@ -1,16 +1,20 @@
 """Where jobs keep intermediate and output tables.
 
 Jobs write tables, fitted encodings, models and stream checkpoints under the
-shared folder that the cluster names in ``spark.checkpoint.dir``. The folder is
-read from the session; only when it is unset (a local run or a test) does
-:func:`shared_dir` pick a fresh temporary folder and register it.
+shared folder that the cluster names in ``spark.checkpoint.dir``. Outputs are
+keyed by the input paths below that folder, so a later application over the
+same inputs finds them again. Only a purely local session without the setting
+gets a temporary folder; on a cluster a missing setting is an error, because
+executors do not share their local disks.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,16 +22,20 @@ _CONF_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, registering one if the session has none."""
+    """The configured shared folder; the same for every application of a cluster."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     path = sc.getConf().get(_CONF_KEY, None)
+    current = sc.getCheckpointDir()
+    if not path and current:
+        # Spark checkpoints into a folder of its own below the one that was set.
+        path = os.path.dirname(current.rstrip("/"))
     if not path:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError(f"set {_CONF_KEY} to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="fraudscope-")
-    sc.setCheckpointDir(path)
-    return sc.getCheckpointDir().rstrip("/")
+    if not current:
+        sc.setCheckpointDir(path)
+    return path.rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
@@ -40,6 +48,21 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return os.path.join(shared_dir(spark), "fraudscope", job, key)
 
 
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A new folder in the shared place for one run's intermediate files."""
+    return os.path.join(shared_dir(spark), "fraudscope", "runs", f"{name}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder and read back.
+
+    Cuts the lineage like a checkpoint, and later reads take only the columns they need.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return it.
 
