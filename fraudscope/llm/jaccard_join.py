@@ -33,8 +33,8 @@ from fraudscope.operators.components import component_labels
 from fraudscope.session import stored
 
 #: Counters of the approximate n-gram frequencies that order the n-grams; any order gives right results.
-FREQUENCY_BITS = 18
-_SLICE = 1 << 12
+FREQUENCY_BITS = 20
+_SLICE = 1 << 14
 #: Postings that one task of the index works on.
 POSTINGS_PER_PART = 1 << 20
 #: Sets of like size in one block of an index list.
@@ -84,7 +84,7 @@ def _survey(docs: DataFrame, id_col: str, text_col: str, ngram: int) -> DataFram
         slices = counts.reshape(-1, _SLICE)
         none = pa.nulls(len(slices)).cast(pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [none, none, none, pa.array(np.arange(len(slices), dtype=np.int32)), pa.array([s.tobytes() for s in slices], pa.binary())],
+            [none, none, none, pa.array(np.arange(len(slices), dtype=np.int32)), pa.array([np.minimum(s, 255).astype(np.uint8).tobytes() for s in slices], pa.binary())],
             ["doc", "size", "set", "slice", "counts"])
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(
@@ -98,12 +98,12 @@ def _frequency_ranks(slices: DataFrame) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for at, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
-                part = np.frombuffer(raw.as_buffer(), dtype=np.uint32)
+                part = np.frombuffer(raw.as_buffer(), dtype=np.uint8)
                 sums[at] = sums.get(at, 0) + part.astype(np.int64)
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["slice", "counts"])
 
-    rows = slices.repartition("slice").mapInArrow(total, "slice int, counts binary").collect()  # 2 MB at any input size
+    rows = slices.repartition("slice").mapInArrow(total, "slice int, counts binary").collect()  # 8 MB at any input size
     counts = np.concatenate([np.frombuffer(r.counts, dtype=np.int64) for r in sorted(rows, key=lambda r: r.slice)])
     scaled = np.log2(np.maximum(counts, 1) / max(1.0, float(np.median(counts))))
     return np.clip(np.floor(16 * scaled), 0, 255).astype(np.uint8)
@@ -171,15 +171,31 @@ def live_postings(rows: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarra
     ends = np.r_[starts[1:], len(rows)]
     keep = np.zeros(len(rows), dtype=bool)
     left = size - rows["pos"]
-    for a, b in zip(starts[ends - starts > 1], ends[ends - starts > 1]):
+    # The smaller set of a similar pair shares an n-gram within an even shorter prefix.
+    early = rows["pos"] <= size - -(-2 * percent * size // (100 + percent))
+
+    def similar(i, j):
+        """Whether the sets at i and j, the latter no smaller, can be similar."""
+        need = -(-percent * (size[i] + size[j]) // (100 + percent))
+        return early[i] & (100 * size[i] >= percent * size[j]) & (np.minimum(left[i], left[j]) >= need)
+
+    two = starts[ends - starts == 2]
+    keep[two] = keep[two + 1] = similar(two, two + 1)
+    for a, b in zip(starts[ends - starts > 2], ends[ends - starts > 2]):
         cuts = np.arange(a, b, BLOCK)
         most = np.maximum.reduceat(left[a:b], cuts - a)
         small, large = size[cuts], size[np.r_[cuts[1:], b] - 1]
-        for i, cut in enumerate(cuts):
-            near = (100 * large >= percent * small[i]) & (percent * small <= 100 * large[i])
-            need = -(-percent * (small[i] + small) // (100 + percent))
-            if (near & (np.minimum(most[i], most) >= need)).any():
-                keep[cut : min(cut + BLOCK, b)] = True
+        for k, cut in enumerate(cuts):
+            need = -(-percent * (small[k] + small[k:]) // (100 + percent))
+            near = (100 * large[k] >= percent * small[k:]) & (np.minimum(most[k], most[k:]) >= need)
+            i = np.arange(cut, min(cut + BLOCK, b))[:, None]
+            for other in cuts[k:][near]:
+                j = np.arange(other, min(other + BLOCK, b))
+                if other != cut and keep[i].all() and keep[j].all():
+                    continue
+                pairs = similar(i, j) & (i < j)
+                keep[i[:, 0]] |= pairs.any(axis=1)
+                keep[j] |= pairs.any(axis=0)
     lists = np.repeat(starts, ends - starts)
     return rows[keep], lists[keep]
 
