@@ -21,6 +21,7 @@ Texts are never shuffled: each pass over them emits hashes only.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,10 +34,10 @@ from fraudscope.operators.components import component_labels
 from fraudscope.session import stored
 
 #: Counters of the approximate n-gram frequencies that order the n-grams; any order gives right results.
-FREQUENCY_BITS = 20
-_SLICE = 1 << 14
+FREQUENCY_BITS = 22
+_SLICE = 1 << 16
 #: Postings that one task of the index works on.
-POSTINGS_PER_PART = 1 << 20
+POSTINGS_PER_PART = 1 << 19
 #: Sets of like size in one block of an index list.
 BLOCK = 64
 #: N-grams of the sets that are compared in one task; larger gatherings are compared piece by piece.
@@ -58,6 +59,16 @@ def _distinct_sets(column: pa.Array, ngram: int) -> Iterator[tuple[int, np.ndarr
             row += 1
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """The values' first bytes, then their second ones and so on, which compresses well in shuffles."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _unpacked(raw: pa.Scalar, dtype) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    return np.ascontiguousarray(np.frombuffer(raw.as_buffer(), np.uint8).reshape(size, -1).T).reshape(-1).view(dtype)
+
+
 def _bucket(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)
 
@@ -84,7 +95,7 @@ def _survey(docs: DataFrame, id_col: str, text_col: str, ngram: int) -> DataFram
         slices = counts.reshape(-1, _SLICE)
         none = pa.nulls(len(slices)).cast(pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [none, none, none, pa.array(np.arange(len(slices), dtype=np.int32)), pa.array([np.minimum(s, 255).astype(np.uint8).tobytes() for s in slices], pa.binary())],
+            [none, none, none, pa.array(np.arange(len(slices), dtype=np.int32)), pa.array([zlib.compress(np.minimum(s, 255).astype(np.uint8).tobytes(), 1) for s in slices], pa.binary())],
             ["doc", "size", "set", "slice", "counts"])
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(
@@ -98,20 +109,20 @@ def _frequency_ranks(slices: DataFrame) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for at, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
-                part = np.frombuffer(raw.as_buffer(), dtype=np.uint8)
+                part = np.frombuffer(zlib.decompress(raw.as_buffer()), dtype=np.uint8)
                 sums[at] = sums.get(at, 0) + part.astype(np.int64)
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["slice", "counts"])
 
-    rows = slices.repartition("slice").mapInArrow(total, "slice int, counts binary").collect()  # 8 MB at any input size
+    rows = slices.repartition("slice").mapInArrow(total, "slice int, counts binary").collect()  # 32 MB at any input size
     counts = np.concatenate([np.frombuffer(r.counts, dtype=np.int64) for r in sorted(rows, key=lambda r: r.slice)])
     scaled = np.log2(np.maximum(counts, 1) / max(1.0, float(np.median(counts))))
     return np.clip(np.floor(16 * scaled), 0, 255).astype(np.uint8)
 
 
 def _ordered(grams: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """The set with each n-gram renamed so that the global order is that of the numbers."""
-    named = (ranks[_bucket(grams)].astype(np.uint64) << np.uint64(56)) | (mixed(grams) >> np.uint64(8))
+    """The set with each n-gram renamed so that the global order is that of the numbers: 8 bits of rank, 48 of hash."""
+    named = (ranks[_bucket(grams)].astype(np.uint64) << np.uint64(56)) | (mixed(grams) >> np.uint64(16) << np.uint64(8))
     return np.unique(named)
 
 
@@ -124,7 +135,7 @@ def _postings(docs: DataFrame, text_col: str, ngram: int, percent: int, ranks: n
         order = np.argsort(part, kind="stable")
         rows, part = rows[order], part[order]
         cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-        blobs = [rows[a:b].tobytes() for a, b in zip(cuts, np.r_[cuts[1:], len(rows)])]
+        blobs = [_packed(rows[a:b]) for a, b in zip(cuts, np.r_[cuts[1:], len(rows)])]
         return pa.RecordBatch.from_arrays([pa.array(part[cuts]), pa.array(blobs, pa.binary())], ["part", "postings"])
 
     def run(batches):
@@ -202,7 +213,7 @@ def live_postings(rows: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarra
 
 def _gatherings(percent: int):
     def run(table: pa.Table) -> pa.Table:
-        raw = [np.frombuffer(x.as_buffer(), dtype=_POSTING) for x in table["postings"]]
+        raw = [_unpacked(x, _POSTING) for x in table["postings"]]
         rows, lists = live_postings(np.concatenate(raw), percent)
         if len(rows):
             cuts = np.flatnonzero(np.r_[True, lists[1:] != lists[:-1]])
@@ -236,7 +247,7 @@ def _wanted_sets(docs: DataFrame, text_col: str, ngram: int, ranks: np.ndarray,
                 if len(grams) and key not in seen and int(wanted[low >> 5]) >> (low & 31) & 1:
                     seen.add(key)
                     keys.append(key)
-                    grams_of.append(_ordered(grams, ranks).tobytes())
+                    grams_of.append(_packed(_ordered(grams, ranks)))
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(grams_of, pa.binary())], ["set", "grams"])
 
     return docs.select(text_col).mapInArrow(run, "set long, grams binary").dropDuplicates(["set"])
@@ -304,7 +315,7 @@ def connecting_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, in
 def _compare(percent: int):
     def run(table: pa.Table) -> pa.Table:
         ids = table["set"].to_numpy()
-        grams = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in table["grams"]]
+        grams = [_unpacked(x, np.uint64) for x in table["grams"]]
         order = np.lexsort((ids, [len(g) for g in grams]))
         links = connecting_links([grams[i] for i in order], percent)
         ends = ids[order][np.array(links, dtype=np.int64).reshape(-1, 2)]
