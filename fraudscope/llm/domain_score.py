@@ -68,7 +68,10 @@ def _counts(texts: DataFrame) -> np.ndarray:
 
     kind = "slice int, counts binary"
     rows = texts.mapInArrow(count, kind).repartition(_SLICES, "slice").mapInArrow(add, kind).collect()  # 64 MB at any input size
-    return np.concatenate([np.frombuffer(r.counts, dtype=np.int64) for r in sorted(rows, key=lambda r: r.slice)]).reshape(2, 2, 2, size)
+    out = np.zeros((_SLICES, width), dtype=np.int64)
+    for r in rows:
+        out[r.slice] = np.frombuffer(r.counts, dtype=np.int64)
+    return out.reshape(2, 2, 2, size)
 
 
 def token_losses(counts: np.ndarray, vocabulary: int, ids: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:

@@ -115,7 +115,10 @@ def _frequency_ranks(slices: DataFrame) -> np.ndarray:
             [pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["slice", "counts"])
 
     rows = slices.repartition("slice").mapInArrow(total, "slice int, counts binary").collect()  # 32 MB at any input size
-    counts = np.concatenate([np.frombuffer(r.counts, dtype=np.int64) for r in sorted(rows, key=lambda r: r.slice)])
+    counts = np.zeros((1 << FREQUENCY_BITS) // _SLICE * _SLICE, dtype=np.int64).reshape(-1, _SLICE)
+    for r in rows:
+        counts[r.slice] = np.frombuffer(r.counts, dtype=np.int64)
+    counts = counts.reshape(-1)
     scaled = np.log2(np.maximum(counts, 1) / max(1.0, float(np.median(counts))))
     return np.clip(np.floor(16 * scaled), 0, 255).astype(np.uint8)
 

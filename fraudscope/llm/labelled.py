@@ -32,8 +32,8 @@ def labelled_sample(
     )
 
 
-def fitted(sample: DataFrame, fit) -> bytes:
-    """Run ``fit(texts, labels) -> bytes`` in one task over the sample and return the model."""
+def fitted(sample: DataFrame, fit) -> bytes | None:
+    """Run ``fit(texts, labels) -> bytes`` in one task over the sample and return the model; None without labelled rows."""
 
     def run(batches):
         batches = list(batches)
@@ -42,9 +42,7 @@ def fitted(sample: DataFrame, fit) -> bytes:
             yield pa.RecordBatch.from_arrays([pa.array([fit(table["text"].combine_chunks(), table["label"].to_numpy())], pa.binary())], ["model"])
 
     rows = sample.mapInArrow(run, "model binary").collect()
-    if not rows:
-        raise ValueError("no labelled rows to learn from")
-    return bytes(rows[0].model)
+    return bytes(rows[0].model) if rows else None
 
 
 def scored(docs: DataFrame, score, folds: int, held_out: int, threshold: float, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -97,8 +97,10 @@ def quality_scores(
 
     Learns from at most ``sample_rows`` labelled rows outside the held-out fold. A text
     without words gets the base rate. Rows with equal texts get equal scores.
+    Without any labelled row all scores are 0.5.
     """
-    model = np.frombuffer(fitted(labelled_sample(docs, labels, label_col, folds, held_out, sample_rows, id_col, text_col), _fit), dtype=np.float32)
+    packed = fitted(labelled_sample(docs, labels, label_col, folds, held_out, sample_rows, id_col, text_col), _fit)
+    model = np.frombuffer(packed, dtype=np.float32) if packed else np.zeros((1 << BITS) + 1, np.float32)
 
     def score(texts: pa.Array) -> np.ndarray:
         out = []

@@ -19,14 +19,14 @@ from fraudscope.llm.labelled import fitted, labelled_sample, scored
 from fraudscope.llm.words import _BASE, _BASE_INVERSE, _BYTE_HASH, Words, _power, mixed, word_pieces
 
 #: Labelled documents that the network learns from.
-SAMPLE_ROWS = 8000
+SAMPLE_ROWS = 4000
 BITS = 18
 #: Bytes of the character n-grams inside a word, whose start is marked.
 CHARS = (4, 6, 8)
 WINDOW, STRIDE = 24, 12
 HIDDEN = 8
 INPUTS = 1 + len(CHARS)
-ROUNDS, BATCH, RATE = 8, 64, 0.01
+ROUNDS, BATCH, RATE = 5, 256, 0.03
 #: Documents' worth of prior belief in an n-gram's evidence.
 PRIOR = 3.0
 
@@ -154,16 +154,14 @@ def _fit(texts: pa.Array, labels: np.ndarray) -> bytes:
     pieces = [(w, _grams(w)) for w in word_pieces(texts)]
     base = min(0.9, max(0.01, float(labels.mean())))
     counts = np.zeros((2, INPUTS, 1 << BITS), dtype=np.float32)
-    present = []
     for words, grams in pieces:
+        first = words.first
         for i in range(len(words.counts)):
-            a, b = words.first[i], words.first[i + 1]
-            mine = []
+            a, b = first[i], first[i + 1]
             for c, (ids, begins) in enumerate(grams):
                 stop = begins[b] if b < len(begins) else len(ids)
-                mine.append(np.unique(ids[begins[a] : stop]) if b > a else ids[:0])
-                counts[labels[words.row + i], c, mine[-1]] += 1
-            present.append(mine)
+                if b > a:
+                    counts[labels[words.row + i], c, np.unique(ids[begins[a] : stop])] += 1
     # A training text is read without its own part in the evidence, as an unseen text would be.
     data = []
     for words, grams in pieces:
@@ -230,7 +228,10 @@ def toxicity_scores(
 
     Learns from at most ``sample_rows`` labelled rows outside the held-out fold. A null,
     empty or blank text scores 0. Rows with equal texts get equal scores.
+    Without any labelled row all scores are 0.5.
     """
     packed = fitted(labelled_sample(docs, labels, label_col, folds, held_out, sample_rows, id_col, text_col), _fit)
+    if packed is None:
+        return scored(docs, lambda texts: np.full(len(texts), 0.5), folds, held_out, threshold, id_col, text_col)
     model = dict(np.load(io.BytesIO(packed)))
     return scored(docs, lambda texts: document_scores(model, texts), folds, held_out, threshold, id_col, text_col)
