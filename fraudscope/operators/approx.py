@@ -19,15 +19,19 @@ HLL_LG_K = 14
 
 
 def approx_distinct(col: str, lg_k: int = HLL_LG_K):
-    """Estimated number of distinct non-NULL values of ``col`` (a HyperLogLog sketch)."""
-    return F.expr(f"hll_sketch_estimate(hll_sketch_agg(`{col}`, {int(lg_k)}))")
+    """Estimated number of distinct non-NULL values of ``col`` (a HyperLogLog sketch).
+
+    Hashes are sketched, as the sketch itself passes over empty strings.
+    """
+    value = f"if(`{col}` is null, null, xxhash64(`{col}`))"
+    return F.expr(f"coalesce(hll_sketch_estimate(hll_sketch_agg({value}, {int(lg_k)})), 0)")
 
 
 def approx_distinct_counts(df: DataFrame, columns: Sequence[str], lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct values per column, NULL counting as one value."""
     row = df.agg(
         *[
-            (approx_distinct(c, lg_k) + F.max(F.col(c).isNull().cast("int"))).alias(f"d{i}")
+            (approx_distinct(c, lg_k) + F.coalesce(F.max(F.col(c).isNull().cast("int")), F.lit(0))).alias(f"d{i}")
             for i, c in enumerate(columns)
         ]
     )

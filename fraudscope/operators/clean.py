@@ -14,12 +14,12 @@ from fraudscope.sources.schemas import CATEGORY_COLUMNS, FLAG_COLUMNS
 def distinct_by_key(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """One row per key, for feeds whose repeated deliveries are exact copies.
 
-    Planned as a hash aggregate on the key with map-side combining, so copies
-    are dropped before the shuffle. Apply row filters and projections before
-    this call: they commute with it because copies are identical.
+    Copies are identical, so whole rows are compared: that is a hash aggregate with
+    map-side combining, where keeping a key's first row would sort. Apply row filters
+    and projections before this call: they commute with it for the same reason.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    return df.dropDuplicates(keys)
+    require_columns(df, [keys] if isinstance(keys, str) else list(keys))
+    return df.distinct()
 
 
 def require_columns(df: DataFrame, columns: Sequence[str]) -> None:

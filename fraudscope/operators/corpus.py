@@ -2,8 +2,8 @@
 
 Words are the pieces of a text split at every single space, so double spaces
 give empty words with positions of their own. A watch list is small and does
-not grow with the data: it enters each task as one array (a scalar subquery
-that fails if the list exceeds a size limit) bound to a column, and every
+not grow with the data: it enters each task as one array (a scalar subquery)
+bound to a column, and every
 text is matched against it in JVM array functions, with no join.
 """
 
@@ -12,18 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest watch list matched in-line.
-MAX_TERMS = 100_000
 VOWELS = "aeiou"
 CONSONANTS = "bcdfghjklmnpqrstvwxyz"
 
 
-def term_array(terms: DataFrame, column: str = "term", limit: int = MAX_TERMS) -> Column:
-    """The distinct terms of ``terms`` as one array value, checked against ``limit``."""
-    bounded = F.when(F.count_distinct(column) <= limit, F.array_sort(F.collect_set(column))).otherwise(
-        F.raise_error(F.lit(f"watch list larger than {limit} terms"))
-    )
-    return terms.agg(bounded).scalar()
+def term_array(terms: DataFrame, column: str = "term") -> Column:
+    """The distinct terms of ``terms`` as one sorted array value."""
+    return terms.agg(F.array_sort(F.collect_set(column))).scalar()
 
 
 def matched_terms(text: str | Column, terms: Column) -> Column:

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudscope.operators.clean import require_columns
-from fraudscope.operators.joins import fits_broadcast, lookup_join
 
 
 @dataclass
@@ -98,12 +97,11 @@ def apply_code_maps(df: DataFrame, maps: CodeMaps, columns: Sequence[str], suffi
     """Add ``<column><suffix>`` codes to ``df``; unseen or NULL values get code k."""
     require_columns(df, columns)
     out = df
-    small = fits_broadcast(maps.lookup)
     for c in columns:
         table = maps.lookup.where(F.col("column_name") == c).select(
             F.col("value").alias(f"__v_{c}"), F.col("code").alias(f"{c}{suffix}")
         )
-        out = lookup_join(out, table, out[c].eqNullSafe(table[f"__v_{c}"]), "left", small=small)
+        out = out.join(table, out[c].eqNullSafe(table[f"__v_{c}"]), "left")
         out = out.drop(f"__v_{c}").withColumn(
             f"{c}{suffix}", F.coalesce(F.col(f"{c}{suffix}"), F.lit(float(maps.sizes.get(c, 0))))
         )

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudscope.operators.joins import lookup_join
 from fraudscope.session import cut_lineage
 
 
@@ -46,7 +45,7 @@ def positions_within(
     if size:
         offsets = offsets.withColumn(size, F.sum("__n").over(Window.partitionBy(key)).cast("int"))
     offsets = offsets.drop("__n")
-    joined = lookup_join(local, offsets, [key, "__pid"], "inner")
+    joined = local.join(offsets, [key, "__pid"])
     return joined.withColumn(out, (F.col("__offset") + F.col("__local")).cast("int")).drop(
         "__pid", "__local", "__offset"
     )

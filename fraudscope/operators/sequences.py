@@ -17,7 +17,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudscope.operators.joins import lookup_join
 
 
 def wait_until_exceeded(
@@ -153,8 +152,8 @@ def near_group_max(df: DataFrame, key: str, value: str, margin: float, out: str
     holding many rows is never sorted or held in one task.
     """
     tops = df.groupBy(key).agg(F.max(value).alias("__top"))
-    joined = lookup_join(df, tops, key, "inner")
-    return joined.withColumn(out, (F.col(value) + F.lit(margin)) >= F.col("__top")).drop("__top")
+    joined = df.join(tops, key)
+    return joined.withColumn(out, (F.col(value).cast("bigint") + F.lit(margin)) >= F.col("__top")).drop("__top")
 
 
 def group_argmax(df: DataFrame, key: str, score: str, payload: str, out: str | None = None) -> DataFrame:

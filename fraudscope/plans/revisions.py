@@ -6,30 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudscope.operators import revisions
 from fraudscope.plans.common import distinct_postings, load
-from fraudscope.session import job_dir
-from fraudscope.sources.readers import table_exists, table_path
+from fraudscope.session import stored
 from fraudscope.sources.schemas import POSTING_COLUMNS
-from fraudscope.sources.writers import replace_table
-
-
-def revised_table_dir(spark: SparkSession, base_dir: str) -> str:
-    return job_dir(spark, "revised_postings", table_path(base_dir, "job_postings"),
-                   table_path(base_dir, "posting_revisions"))
 
 
 def apply_posting_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the revision feed into the postings table in place and return the live postings.
+    """Merge the revision feed into the current postings, write the table and return the live postings.
 
-    The table starts from the distinct postings the first time; later runs
-    merge into the stored table, which changes nothing for revisions already
-    applied.
+    Every run starts from the postings as they are now and applies the whole feed, so
+    reruns give the same table. Each writes a new one; tables read before stay whole.
     """
-    path = revised_table_dir(spark, base_dir)
-    if table_exists(spark, path):
-        state = spark.read.parquet(path)
-    else:
-        state = revisions.initial_state(distinct_postings(spark, base_dir).select(*POSTING_COLUMNS))
+    state = revisions.initial_state(distinct_postings(spark, base_dir).select(*POSTING_COLUMNS))
     merged = revisions.merge_revisions(state, load(spark, base_dir, "posting_revisions"), POSTING_COLUMNS)
-    stored = replace_table(merged, path)
-    return revisions.live_rows(stored, POSTING_COLUMNS)
+    return stored(revisions.live_rows(merged, POSTING_COLUMNS), "revised-postings")
 

@@ -12,7 +12,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudscope.operators import corpus
 from fraudscope.operators.clean import clean_postings
 from fraudscope.sources.readers import stream_table
 from fraudscope.sources.schemas import POSTING_COLUMNS, POSTINGS
@@ -81,13 +80,10 @@ def run_watch_term_alerts(spark: SparkSession, source: str, terms: DataFrame, ta
                           until_done: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append an alert per arriving posting and watch term it contains.
 
-    The watch list is a small static table (size checked as in batch
-    matching); it is read when the query starts.
+    The watch list is a small static table that does not grow with the postings;
+    it is read when the query starts.
     """
-    limit = corpus.MAX_TERMS
-    listed = [r[0] for r in terms.select("term").distinct().limit(limit + 1).collect()]
-    if len(listed) > limit:
-        raise ValueError(f"watch list larger than {limit} terms")
+    listed = [r[0] for r in terms.select("term").distinct().collect()]
     alerts = term_alerts(posting_stream(spark, source, max_files_per_trigger), sorted(listed))
     start(alerts.writeStream.format("parquet").option("path", target).outputMode("append"), checkpoint, until_done)
     return spark.read.parquet(target)

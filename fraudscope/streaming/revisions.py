@@ -7,26 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudscope.operators import revisions
 from fraudscope.sources.readers import stream_table, table_exists
 from fraudscope.sources.schemas import POSTING_COLUMNS, POSTING_REVISIONS
-from fraudscope.sources.writers import replace_table
 from fraudscope.streaming.common import start
 
 
 def run_revision_merge(spark: SparkSession, postings: DataFrame, source: str, table: str, checkpoint: str,
                        until_done: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge each batch of revisions into the stateful postings table at ``table``.
+    """Merge the revisions that have arrived into ``postings``.
 
-    The table starts from ``postings``. It keeps the deciding revision's time
-    and id per posting and tombstones for deletes, so a revision older than
-    the one applied, or a repeat, changes nothing, whatever the arrival order.
-    A batch replayed after a failure is therefore harmless.
+    Each batch's revisions are kept in a folder of their own below ``table``, so a batch
+    replayed after a failure overwrites only itself and nothing else is ever deleted.
+    Reading merges them all with the postings as they are now; the latest revision of
+    a posting decides, whatever the arrival order.
     """
-    if not table_exists(spark, table):
-        replace_table(revisions.initial_state(postings.select(*POSTING_COLUMNS)), table)
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        state = spark.read.parquet(table)
-        replace_table(revisions.merge_revisions(state, batch, POSTING_COLUMNS), table)
+    def land(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-    feed = stream_table(spark, source, POSTING_REVISIONS, max_files_per_trigger)
-    start(feed.writeStream.foreachBatch(merge), checkpoint, until_done)
-    return revisions.live_rows(spark.read.parquet(table), POSTING_COLUMNS)
+    start(stream_table(spark, source, POSTING_REVISIONS, max_files_per_trigger).writeStream.foreachBatch(land), checkpoint, until_done)
+    state = revisions.initial_state(postings.select(*POSTING_COLUMNS))
+    if table_exists(spark, f"{table}/batch=0"):
+        state = revisions.merge_revisions(state, spark.read.parquet(table).drop("batch"), POSTING_COLUMNS)
+    return revisions.live_rows(state, POSTING_COLUMNS)
