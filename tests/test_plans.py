@@ -38,5 +38,6 @@ def test_plan_has_no_python_udf_or_cartesian_product(spark, sf_small, job):
 
 def test_event_filters_and_columns_reach_the_scan(spark, sf_small):
     plan = executed_plan(events.report_rate_by_label(spark, sf_small))
-    assert "PushedFilters: [IsNotNull(event_type), EqualTo(event_type,report)]" in plan
+    # Comparing whole rows lets the join key's filter reach the scan as well.
+    assert "EqualTo(event_type,report), IsNotNull(job_id)]" in plan
     assert "ReadSchema: struct<event_id:bigint,job_id:bigint,event_type:string>" in plan
