@@ -36,6 +36,20 @@ def _ids(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return word, pair, previous
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """The counts above zero with their distances, low bytes first, so that the shuffle's compression removes the rest."""
+    at = np.flatnonzero(counts)
+    both = np.stack([np.diff(at, prepend=0), counts[at]]).astype("<i4")
+    return both.view(np.uint8).reshape(2, len(at), 4).transpose(0, 2, 1).tobytes()
+
+
+def _unpacked(raw) -> tuple[np.ndarray, np.ndarray]:
+    """Places and counts as :func:`_packed` took them."""
+    planes = np.frombuffer(raw, dtype=np.uint8)
+    gaps, counts = np.ascontiguousarray(planes.reshape(2, 4, len(planes) // 8).transpose(0, 2, 1)).view("<i4")[:, :, 0]
+    return np.cumsum(gaps), counts
+
+
 def _counts(texts: DataFrame) -> np.ndarray:
     """Counts (half, target or background, word or bigram, id) over all rows of ``(text, target, half)``."""
     size, width = 1 << BITS, (8 << BITS) // _SLICES
@@ -53,15 +67,13 @@ def _counts(texts: DataFrame) -> np.ndarray:
                         total[h, t, 0] += np.bincount(word[some], minlength=size).astype(np.int32)
                         total[h, t, 1] += np.bincount(pair[some & (previous >= 0)], minlength=size).astype(np.int32)
         for k, part in enumerate(total.reshape(_SLICES, width)):
-            at = np.flatnonzero(part)
-            packed = np.stack([at.astype(np.int32), part[at]]).tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([packed], pa.binary())], ["slice", "counts"])
+            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([_packed(part)], pa.binary())], ["slice", "counts"])
 
     def add(batches):
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
-                at, n = np.frombuffer(raw.as_buffer(), dtype=np.int32).reshape(2, -1)
+                at, n = _unpacked(raw.as_buffer())
                 sums.setdefault(k, np.zeros(width, np.int64))[at] += n
         for k, total in sums.items():
             yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["slice", "counts"])

@@ -155,3 +155,11 @@ def test_target_texts_score_lower(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {q.doc_id: q.score for q in domain_score.domain_scores(docs, docs.where("doc_id < 40")).collect()}
     assert max(got[i] for i in range(50)) < min(got[i] for i in range(50, 200)) and got[200] is None
+
+
+def test_packed_counts_round_trip():
+    counts = np.zeros(200_000, dtype=np.int32)
+    counts[[0, 3, 70_000, 199_999]] = [1, 300, 2, 2**30]
+    for given in (counts, counts[:0], np.zeros(5, np.int32)):
+        at, n = domain_score._unpacked(domain_score._packed(given))
+        assert (at == np.flatnonzero(given)).all() and (n == given[at]).all()
