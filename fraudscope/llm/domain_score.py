@@ -107,7 +107,8 @@ def domain_scores(
     """
     chosen = targets.select(F.col(id_col).alias("__id")).where("__id is not null").distinct().withColumn("__target", F.lit(True))
     half = (F.pmod(F.xxhash64(F.col(id_col)), F.lit(2)) == 1).alias("__half")
-    texts = docs.join(chosen, F.col(id_col) == F.col("__id"), "left").select(text_col, F.coalesce("__target", F.lit(False)), half)
+    # The target may be as large as the corpus, so both sides are dealt by id rather than one sent to every task.
+    texts = docs.join(chosen.hint("merge"), F.col(id_col) == F.col("__id"), "left").select(text_col, F.coalesce("__target", F.lit(False)), half)
     counts = _counts(texts).astype(np.float32)
     vocabulary = max(1, int((counts[:, 1, 0].sum(axis=0) > 0).sum()))
     model = docs.sparkSession.sparkContext.broadcast(counts)  # 32 MB
