@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudscope.functions.parsing import lenient_int
 from fraudscope.operators import sequences
 from fraudscope.plans.common import cleaned_postings, load
 
@@ -38,3 +39,18 @@ def salary_rank_vs_legit(spark: SparkSession, base_dir: str) -> DataFrame:
     return sequences.count_below(population, probes, "max_salary", SALARY_BUCKET, "below").select(
         "job_id", "max_salary", "below"
     )
+
+
+def employer_fraud_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fraud rate by employer country and verified flag (level 2), per country (1) and over all postings (0).
+
+    Postings are counted per employer first, so an employer with many of them is one row of the join.
+    """
+    counts = cleaned_postings(spark, base_dir).groupBy("employer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").alias("bad"))
+    employers = load(spark, base_dir, "employers").select("employer_id", "country", lenient_int("verified").alias("verified"))
+    placed = counts.join(employers, "employer_id", "left").withColumn("country", F.coalesce("country", F.lit("Unknown")))
+    sums = placed.rollup("country", "verified").agg(
+        (F.lit(2) - F.grouping("country") - F.grouping("verified")).cast("int").alias("level"),
+        F.sum("n").cast("bigint").alias("postings"), F.sum("bad").cast("bigint").alias("fraudulent"))
+    return sums.select("level", "country", "verified", "postings", "fraudulent", (F.col("fraudulent") / F.col("postings")).alias("fraud_rate"))

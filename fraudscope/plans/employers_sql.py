@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fraudscope.plans.postings_sql import POSTING_CLEAN_SQL
+from fraudscope.plans.postings_sql import POSTING_CLEAN_SQL, lenient_int_sql
 
 #: near_top_salary_postings: upper salary within 5,000 of the employer's highest.
 NEAR_TOP_SALARY_POSTINGS_SQL = f"""
@@ -37,3 +37,13 @@ r AS (SELECT job_id, employer_id, row_number() OVER (PARTITION BY employer_id OR
       FROM clean WHERE employer_id IS NOT NULL AND posted_at IS NOT NULL)
 SELECT job_id, employer_id, CAST(pos AS INTEGER) AS pos, pos >= floor(n / 2) AS holdout FROM r
 """
+
+#: employer_fraud_rollup: postings and fraud per country and verified flag, with subtotals.
+EMPLOYER_FRAUD_ROLLUP_SQL = f"""
+WITH j AS (SELECT coalesce(country, 'Unknown') AS country, label,
+    CASE WHEN e.employer_id IS NOT NULL THEN {lenient_int_sql('verified')} END AS verified
+  FROM ({POSTING_CLEAN_SQL}) c LEFT JOIN employers e ON c.employer_id = e.employer_id)
+SELECT 2 AS level, country, verified, count(*) AS postings, sum(label) AS fraudulent, sum(label) / count(*) AS fraud_rate FROM j GROUP BY country, verified
+UNION ALL SELECT 1, country, NULL, count(*), sum(label), sum(label) / count(*) FROM j GROUP BY country
+UNION ALL SELECT 0, NULL, NULL, count(*), sum(label), sum(label) / count(*) FROM j HAVING count(*) > 0
+"""

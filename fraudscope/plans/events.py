@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudscope.functions.calendar import utc_day
@@ -26,12 +26,12 @@ def land_events(events: DataFrame) -> DataFrame:
 def board_event_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the deduplicated event log partitioned by UTC event day.
 
-    The table is overwritten as a whole, so a rerun or a restart after a
-    failure leaves exactly one copy of every event.
+    Every run writes a table of its own, so a rerun or a restart after a failure
+    leaves exactly one copy of every event. Large days are split over several files.
     """
     source = table_path(base_dir, "board_events")
     landed = land_events(load(spark, base_dir, "board_events")).select(*BOARD_EVENTS.fieldNames(), "event_day")
-    written = write_table(landed.repartition("event_day"), job_dir(spark, "board_events", source), ["event_day"])
+    written = write_table(landed.hint("rebalance", "event_day"), job_dir(spark, "board_events", source), ["event_day"])
     return written.select(*BOARD_EVENTS.fieldNames(), "event_day")
 
 
@@ -128,3 +128,19 @@ def approx_seekers_per_posting(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     events = load(spark, base_dir, "board_events").where(F.col("job_id").isNotNull())
     return events.groupBy("job_id").agg(approx_distinct("seeker_id").cast("bigint").alias("seekers"))
+
+
+def session_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per session, how far seekers get: searches, then views, opened and closed applications.
+
+    A step's event counts if a counted event of the step before it came earlier in the session.
+    """
+    log = distinct_events(spark, base_dir, columns=["session_id", "ts", "event_type"])
+    log = log.withColumn("searches", F.col("event_type") == "search")
+    earlier = Window.partitionBy("session_id").orderBy("ts", "event_id").rowsBetween(Window.unboundedPreceding, -1)
+    for step, kind, before in (
+        ("views", "view", "searches"), ("apply_opens", "apply_open", "views"), ("apply_closes", "apply_close", "apply_opens"),
+    ):
+        log = log.withColumn(step, (F.col("event_type") == kind) & F.coalesce(F.max(before).over(earlier), F.lit(False)))
+    steps = ["searches", "views", "apply_opens", "apply_closes"]
+    return log.groupBy("session_id").agg(*[F.count_if(F.col(s)).cast("bigint").alias(s) for s in steps])

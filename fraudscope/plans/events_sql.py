@@ -99,3 +99,20 @@ walk(session_id, i, stack, ok) AS (
 SELECT session_id, CAST(max(i) AS INTEGER) AS markers, arg_max(ok AND len(stack) = 0, i) AS valid
 FROM walk WHERE i > 0 GROUP BY session_id
 """
+
+
+def _step(kind: str, before: str) -> str:
+    return (f"SELECT p.session_id, min(pos) AS start, count(*) AS n FROM p JOIN {before} b ON p.session_id = b.session_id "
+            f"WHERE event_type = '{kind}' AND pos > b.start GROUP BY ALL")
+
+
+#: session_funnel: events of each step after the first counted one of the step before.
+SESSION_FUNNEL_SQL = f"""
+WITH p AS (SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY ts, event_id) AS pos FROM {_EVENTS}),
+s AS (SELECT session_id, min(pos) AS start, count(*) AS n FROM p WHERE event_type = 'search' GROUP BY ALL),
+v AS ({_step('view', 's')}), o AS ({_step('apply_open', 'v')}), c AS ({_step('apply_close', 'o')})
+SELECT i.session_id, coalesce(s.n, 0) AS searches, coalesce(v.n, 0) AS views,
+  coalesce(o.n, 0) AS apply_opens, coalesce(c.n, 0) AS apply_closes
+FROM (SELECT DISTINCT session_id FROM p) i LEFT JOIN s USING (session_id) LEFT JOIN v USING (session_id)
+LEFT JOIN o USING (session_id) LEFT JOIN c USING (session_id)
+"""

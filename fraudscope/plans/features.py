@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudscope.operators import encode, sampling, text
 from fraudscope.plans.common import cleaned_postings, distinct_postings
-from fraudscope.session import job_dir
+from fraudscope.session import job_dir, run_dir
 from fraudscope.sources.readers import table_path
 from fraudscope.sources.schemas import CATEGORY_COLUMNS, FLAG_COLUMNS
 from fraudscope.sources.writers import write_table
@@ -21,9 +21,8 @@ TEXT_BUCKETS = 1000
 
 def fit_category_codes(spark: SparkSession, base_dir: str) -> encode.CodeMaps:
     """Fit the category encoding on all distinct cleaned postings and store it."""
-    path = job_dir(spark, "code_maps", table_path(base_dir, "job_postings"))
     return encode.fit_and_store(
-        cleaned_postings(spark, base_dir), CATEGORY_COLUMNS, path, collapse=COLLAPSED, min_count=RARE_BELOW
+        cleaned_postings(spark, base_dir), CATEGORY_COLUMNS, run_dir(spark, "code-maps"), collapse=COLLAPSED, min_count=RARE_BELOW
     )
 
 

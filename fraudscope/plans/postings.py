@@ -18,10 +18,10 @@ SUMMARY_COLUMNS = ["job_id", *FLAG_COLUMNS, "fraudulent"]
 
 def ingest_postings(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Load a postings export with the declared schema, drop repeated deliveries
-    and overwrite the postings table at ``target``.
+    and write the postings table as a new version below ``target``.
 
-    Fails before writing anything if a declared column is missing. Overwriting
-    makes a rerun over the same export give the same table.
+    Fails before writing anything if a declared column is missing. A rerun over
+    the same export gives the same table.
     """
     raw = read_table(spark, source, POSTINGS)
     return write_table(distinct_by_key(raw, "job_id").select(*POSTING_COLUMNS), target)

@@ -1,7 +1,8 @@
-"""Writers that make reruns idempotent."""
+"""Writers whose tables stay readable while later runs write theirs."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,24 +13,14 @@ def write_table(
     path: str,
     partition_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Overwrite the Parquet table at ``path`` with ``df`` and return the written table.
+    """Write ``df`` as a new version below ``path`` and return the written table.
 
-    Overwriting makes a rerun over the same input give the same table. With
+    A version is never overwritten, so tables that earlier runs returned stay whole. With
     ``partition_by`` the table is laid out in one folder per value.
     """
-    writer = df.write.mode("overwrite")
+    path = f"{path}/{uuid.uuid4().hex}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite a table with a DataFrame that may itself read from that table.
-
-    The new rows are first checkpointed into the shared checkpoint folder, so the
-    overwrite never reads files it is deleting.
-    """
-    from fraudscope.session import cut_lineage
-
-    return write_table(cut_lineage(df), path)
