@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraudscope.operators.ranking import positions_within
+
 DEFAULT_SEED = 6944
 
 
@@ -34,25 +36,21 @@ def oversample_copies(
 ) -> DataFrame:
     """Add ``out``: how many times each row appears in a class-balanced sample.
 
-    Majority rows (the class with more rows, 0 on a tie) appear once. Each
-    minority row appears ``floor(r)`` times plus once more with probability
-    ``r - floor(r)``, where ``r`` = majority / minority, so the minority's
-    expected total equals the majority count with less spread than
-    independent draws. With one class only every row appears once. The class
-    sizes are scalar subqueries, computed once.
+    Majority rows (the class with more rows, 0 on a tie) appear once. The minority
+    is drawn with replacement, once per majority row, so its total equals the
+    majority's and a row may appear never, once or several times. With one class
+    only every row appears once.
     """
-    sizes = df.agg(
-        F.count_if(F.col(label) == 0).alias("n0"),
-        F.count_if(F.col(label) == 1).alias("n1"),
-    )
-    n0 = sizes.select("n0").scalar()
-    n1 = sizes.select("n1").scalar()
+    sizes = df.agg(F.count_if(F.col(label) == 0).alias("n0"), F.count_if(F.col(label) == 1).alias("n1"))
+    n0, n1 = sizes.select("n0").scalar(), sizes.select("n1").scalar()
     minority = F.when(n1 > n0, F.lit(0)).otherwise(F.lit(1))
-    ratio = F.greatest(n0, n1).cast("double") / F.least(n0, n1).cast("double")
-    whole = F.floor(ratio)
-    extra = F.when(keyed_uniform(key, seed, "oversample") < ratio - whole, 1).otherwise(0)
-    copies = F.when((n0 == 0) | (n1 == 0) | (F.col(label) != minority), F.lit(1)).otherwise(whole + extra)
-    return df.withColumn(out, copies.cast("int"))
+    drawn_from = (n0 > 0) & (n1 > 0) & (F.col(label) == minority)
+    place = F.floor(keyed_uniform(key, seed, "oversample") * F.least(n0, n1)).alias("__place")
+    draws = df.where(F.col(label) != minority).select(place).groupBy("__place").agg(F.count(F.lit(1)).alias("__drawn"))
+    rows = df.where(drawn_from).select(key, F.lit(0).alias("__all"))
+    drawn = positions_within(rows, "__all", [key], "__place").join(draws, "__place").select(key, "__drawn")
+    copies = F.when(drawn_from, F.coalesce("__drawn", F.lit(0))).otherwise(1).cast("int")
+    return df.join(drawn, key, "left").withColumn(out, copies).drop("__drawn")
 
 
 def expand_copies(df: DataFrame, copies: str = "copies") -> DataFrame:

@@ -42,16 +42,15 @@ SELECT job_id, CASE WHEN {_U.format(salt='split')} < 0.8 THEN 'train' ELSE 'test
 FROM (SELECT DISTINCT job_id FROM job_postings)
 """
 
-#: balanced_training_rows: minority rows drawn floor(r) times plus one with probability frac(r).
+#: balanced_training_rows: every majority row draws one minority row by its place in id order.
 BALANCED_TRAINING_ROWS_SQL = f"""
 WITH clean AS ({POSTING_CLEAN_SQL}),
 t AS (SELECT job_id, label FROM clean WHERE {_U.format(salt='split')} < 0.8),
 k AS (SELECT count_if(label = 0) AS n0, count_if(label = 1) AS n1 FROM t),
-r AS (SELECT *, CASE WHEN n1 > n0 THEN 0 ELSE 1 END AS minority,
-        CAST(greatest(n0, n1) AS DOUBLE) / least(n0, n1) AS ratio FROM k)
-SELECT job_id, label, CAST(
-  CASE WHEN n0 = 0 OR n1 = 0 OR label <> minority THEN 1
-       ELSE floor(ratio) + CASE WHEN {_U.format(salt='oversample')} < ratio - floor(ratio) THEN 1 ELSE 0 END END
-  AS INTEGER) AS copies
-FROM t, r
+r AS (SELECT *, CASE WHEN n1 > n0 THEN 0 ELSE 1 END AS minority FROM k),
+d AS (SELECT CAST(floor({_U.format(salt='oversample')} * least(n0, n1)) AS BIGINT) AS place, count(*) AS copies
+      FROM t, r WHERE label <> minority GROUP BY 1),
+m AS (SELECT job_id, label, row_number() OVER (ORDER BY job_id) - 1 AS place FROM t, r WHERE label = minority AND n0 > 0 AND n1 > 0)
+SELECT job_id, label, CAST(copies AS INTEGER) AS copies FROM m JOIN d USING (place)
+UNION ALL SELECT job_id, label, 1 FROM t, r WHERE n0 = 0 OR n1 = 0 OR label <> minority
 """
