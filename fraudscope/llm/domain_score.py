@@ -1,97 +1,139 @@
 """Cross-entropy difference between a target and a background language model.
 
-Both models are interpolated word-bigram models over one vocabulary of hashed words
-and bigrams. The background is the whole corpus, the target its chosen part. A text
-whose words cost the target model less than the background model belongs to the
-target's domain (Moore and Lewis, "Intelligent Selection of Language Model Training
-Data", ACL 2010). Documents are dealt into two halves, and each half is scored with
-the models of the other, so that no text meets its own words in either model.
+Both models are interpolated word-bigram models over one vocabulary of hashed word
+classes. The background is the whole corpus, the target its chosen part. A text whose
+words cost the target model less than the background model belongs to the target's
+domain (Moore and Lewis, "Intelligent Selection of Language Model Training Data",
+ACL 2010).
+
+The vocabulary has a fixed size and goes to every task. Word pairs are counted exactly,
+and their number grows with the corpus, so no task ever holds them all: documents are
+dealt into blocks, each block sends its distinct pairs to the slices of the pair space,
+and every slice answers with the corpus counts. Blocks with an even number are scored
+with the models of those with an odd number and the other way round, so that no text
+meets its own words in either model.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudscope.llm.words import Words, mixed, word_pieces
+from fraudscope.llm.words import word_pieces
+from fraudscope.session import stored
 
-#: Hashed words, and as many hashed bigrams, that the models tell apart.
+#: The vocabulary has 2**BITS word classes.
 BITS = 20
-_SLICES = 64
+#: Text in a block of documents; there are as many slices of the pair space as blocks.
+BLOCK_BYTES = 16 << 20
 #: Weight of the bigram estimate against the word's own, and pseudo-count of each word.
 BIGRAM, SMOOTHING = 0.6, 0.5
+_SLICES = 64
+_PAIRS = 1 << (2 * BITS)
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _ids(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed word, hashed bigram and hashed previous word (-1 at the start of a text)."""
-    h = words.hashes
-    first = words.first[:-1][words.counts > 0]
-    before = np.r_[h[:0], np.zeros(min(1, len(h)), np.uint64), h[:-1]]
-    word = (h >> np.uint64(64 - BITS)).astype(np.int64)
-    previous = (before >> np.uint64(64 - BITS)).astype(np.int64)
-    pair = (mixed(before * np.uint64(31) + h) >> np.uint64(64 - BITS)).astype(np.int64)
-    previous[first] = -1
-    return word, pair, previous
-
-
-def _packed(counts: np.ndarray) -> bytes:
-    """The counts above zero with their distances, low bytes first, so that the shuffle's compression removes the rest."""
-    at = np.flatnonzero(counts)
-    both = np.stack([np.diff(at, prepend=0), counts[at]]).astype("<i4")
-    return both.view(np.uint8).reshape(2, len(at), 4).transpose(0, 2, 1).tobytes()
+def _packed(*columns: np.ndarray) -> bytes:
+    """Columns of equal length, low bytes first, so that compression removes the zeros of small numbers."""
+    both = np.stack([np.asarray(c, dtype="<i8") for c in columns])
+    return both.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1).tobytes()
 
 
-def _unpacked(raw) -> tuple[np.ndarray, np.ndarray]:
-    """Places and counts as :func:`_packed` took them."""
+def _unpacked(raw, columns: int) -> np.ndarray:
+    """Columns as :func:`_packed` took them."""
     planes = np.frombuffer(raw, dtype=np.uint8)
-    gaps, counts = np.ascontiguousarray(planes.reshape(2, 4, len(planes) // 8).transpose(0, 2, 1)).view("<i4")[:, :, 0]
-    return np.cumsum(gaps), counts
+    planes = planes.reshape(columns, 8, len(planes) // (8 * columns))
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8")[:, :, 0]
 
 
-def _counts(texts: DataFrame) -> np.ndarray:
-    """Counts (half, target or background, word or bigram, id) over all rows of ``(text, target, half)``."""
-    size, width = 1 << BITS, (8 << BITS) // _SLICES
+def _coded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, class, class before it (-1 at the start of a text) and pair of both for every word of the texts.
 
-    def count(batches):
-        total = np.zeros((2, 2, 2, size), dtype=np.int32)
-        for batch in batches:
-            target, half = (batch.column(i).to_numpy(zero_copy_only=False).astype(bool) for i in (1, 2))
-            for words in word_pieces(batch.column(0)):
-                word, pair, previous = _ids(words)
-                for h in range(2):
-                    rows = slice(words.row, words.row + len(words.counts))
-                    mine = np.repeat(half[rows] == h, words.counts)
-                    for t, some in enumerate((mine & np.repeat(target[rows], words.counts), mine)):
-                        total[h, t, 0] += np.bincount(word[some], minlength=size).astype(np.int32)
-                        total[h, t, 1] += np.bincount(pair[some & (previous >= 0)], minlength=size).astype(np.int32)
-        for k, part in enumerate(total.reshape(_SLICES, width)):
-            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([_packed(part)], pa.binary())], ["slice", "counts"])
+    Pairs are numbered so that they spread evenly over the pair space.
+    """
+    parts = [[np.zeros(0, np.int64)] for _ in range(3)]
+    for words in word_pieces(texts):
+        word = (words.hashes >> np.uint64(64 - BITS)).astype(np.int64)
+        before = np.roll(word, 1)
+        before[words.first[:-1][words.counts > 0]] = -1
+        for part, x in zip(parts, (np.repeat(words.row + np.arange(len(words.counts)), words.counts), word, before)):
+            part.append(x)
+    row, word, before = (np.concatenate(p) for p in parts)
+    pair = ((before << BITS) + word).astype(np.uint64) * _SPREAD & np.uint64(_PAIRS - 1)
+    return row, word, before, pair.astype(np.int64)
+
+
+def _slices(pairs: np.ndarray, slices: int) -> Iterator[tuple[int, slice]]:
+    """Number and place of each slice of the pair space that holds some of the sorted pairs."""
+    cuts = np.searchsorted(pairs, [k * _PAIRS // slices for k in range(slices + 1)])
+    for k in np.flatnonzero(np.diff(cuts)):
+        yield int(k), slice(cuts[k], cuts[k + 1])
+
+
+def _block_counts(block: int, texts: pa.Array, target: np.ndarray, slices: int) -> Iterator[tuple[bool, int, bytes]]:
+    """``(of pairs, slice, packed places and counts)`` of one block's words and word pairs."""
+    row, word, before, pair = _coded(texts)
+    chosen = target[row]
+    words = np.zeros((2, 2, 1 << BITS), dtype=np.int64)
+    words[block % 2] = np.bincount(word[chosen], minlength=1 << BITS), np.bincount(word, minlength=1 << BITS)
+    for k, part in enumerate(words.reshape(_SLICES, -1)):
+        at = np.flatnonzero(part)
+        if len(at):
+            yield False, k, _packed(np.diff(at, prepend=0), part[at])
+    inside = before >= 0
+    pairs, place = np.unique(pair[inside], return_inverse=True)
+    counts = np.bincount(place[chosen[inside]], minlength=len(pairs)), np.bincount(place, minlength=len(pairs))
+    for k, some in _slices(pairs, slices):
+        yield True, k, _packed(np.diff(pairs[some], prepend=0), *(c[some] for c in counts))
+
+
+def _word_counts(messages: DataFrame) -> np.ndarray:
+    """Counts (half, target or background, word class) over all blocks."""
+    width = (4 << BITS) // _SLICES
 
     def add(batches):
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
-                at, n = _unpacked(raw.as_buffer())
-                sums.setdefault(k, np.zeros(width, np.int64))[at] += n
+                gaps, n = _unpacked(raw.as_buffer(), 2)
+                sums.setdefault(k, np.zeros(width, np.int64))[np.cumsum(gaps)] += n
         for k, total in sums.items():
             yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["slice", "counts"])
 
-    kind = "slice int, counts binary"
-    rows = texts.mapInArrow(count, kind).repartition(_SLICES, "slice").mapInArrow(add, kind).collect()  # 64 MB at any input size
+    rows = messages.where("not pairs").select("slice", "counts").repartition(_SLICES, "slice").mapInArrow(add, "slice int, counts binary")
     out = np.zeros((_SLICES, width), dtype=np.int64)
-    for r in rows:
+    for r in rows.collect():  # 32 MB at any input size
         out[r.slice] = np.frombuffer(r.counts, dtype=np.int64)
-    return out.reshape(2, 2, 2, size)
-
-
-def token_losses(counts: np.ndarray, vocabulary: int, ids: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
-    """Negative log-probability of each token under the model with the given word and bigram counts."""
-    word, pair, previous = ids
-    single = (counts[0][word] + SMOOTHING) / (counts[0].sum(dtype=np.float64) + SMOOTHING * vocabulary)
-    context = np.where(previous >= 0, counts[0][previous], 0)
-    double = np.minimum(1.0, counts[1][pair] / np.maximum(1, context)) * (context > 0)
+    return out.reshape(2, 2, 1 << BITS)
+
+
+def _answers(messages: pa.Table) -> pa.Table:
+    """For each block's pairs in one slice their target and background counts in the other half of the corpus."""
+    blocks = messages["block"].to_numpy()
+    read = [_unpacked(raw.as_buffer(), 3) for raw in messages["counts"]]
+    sizes = np.array([m.shape[1] for m in read])
+    _, place = np.unique(np.concatenate([np.cumsum(m[0]) for m in read]), return_inverse=True)
+    odd = np.repeat(blocks % 2, sizes) == 1
+    found = np.zeros((2, len(place)), dtype=np.int64)
+    for t in range(2):
+        n = np.concatenate([m[1 + t] for m in read])
+        for mine in (odd, ~odd):
+            found[t, mine] = np.bincount(place[~mine], weights=n[~mine], minlength=place.max() + 1)[place[mine]]
+    ends = np.cumsum(sizes)
+    packed = [_packed(*found[:, a:b]) for a, b in zip(ends - sizes, ends)]
+    return pa.table({"block": messages["block"], "slice": messages["slice"], "counts": pa.array(packed, pa.binary())})
+
+
+def token_losses(words: np.ndarray, vocabulary: int, word: np.ndarray, before: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Negative log-probability of each word, given the model's counts of classes and of each word's pair."""
+    single = (words[word] + SMOOTHING) / (words.sum(dtype=np.float64) + SMOOTHING * vocabulary)
+    context = np.where(before >= 0, words[before], 0)
+    double = np.minimum(1.0, pairs / np.maximum(1, context))
     weight = np.where(context > 0, BIGRAM, 0.0)
     return -np.log(weight * double + (1 - weight) * single)
 
@@ -103,37 +145,54 @@ def domain_scores(
 
     ``targets`` lists in ``id_col`` the documents of the target domain. Losses are means
     per token in nats and ``score`` is target minus background: the lower, the closer to
-    the target. A text without words has 0 tokens and null losses.
+    the target. A text without words has 0 tokens and null losses. A row without an id
+    is never a target.
     """
-    chosen = targets.select(F.col(id_col).alias("__id")).where("__id is not null").distinct().withColumn("__target", F.lit(True))
-    half = (F.pmod(F.xxhash64(F.col(id_col)), F.lit(2)) == 1).alias("__half")
-    # The target may be as large as the corpus, so both sides are dealt by id rather than one sent to every task.
-    texts = docs.join(chosen.hint("merge"), F.col(id_col) == F.col("__id"), "left").select(text_col, F.coalesce("__target", F.lit(False)), half)
-    counts = _counts(texts).astype(np.float32)
-    vocabulary = max(1, int((counts[:, 1, 0].sum(axis=0) > 0).sum()))
-    model = docs.sparkSession.sparkContext.broadcast(counts)  # 32 MB
-
-    def run(batches):
-        for batch in batches:
-            half_of = batch.column(2).to_numpy(zero_copy_only=False).astype(np.int64)
-            sizes, losses = [np.zeros(0, np.int64)], [np.zeros((2, 0))]
-            for words in word_pieces(batch.column(1)):
-                ids, row = _ids(words), np.repeat(np.arange(len(words.counts)), words.counts)
-                other = 1 - half_of[words.row : words.row + len(words.counts)][row]
-                sums = np.zeros((2, len(words.counts)))
-                for h in range(2):
-                    some = other == h
-                    for t in range(2):
-                        loss = token_losses(model.value[h, t], vocabulary, tuple(x[some] for x in ids))
-                        sums[t] += np.bincount(row[some], weights=loss, minlength=len(words.counts))
-                sizes.append(words.counts)
-                losses.append(sums / np.maximum(1, words.counts))
-            n, (target, background) = np.concatenate(sizes), np.concatenate(losses, axis=1)
-            none = n == 0
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n.astype(np.int64)), *(pa.array(x, mask=none) for x in (target, background, target - background))],
-                [id_col, "n_tokens", "target_loss", "background_loss", "score"])
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col, half).mapInArrow(
-        run, f"`{id_col}` {kind}, n_tokens long, target_loss double, background_loss double, score double")
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    blocks = 2 * (size // (2 * BLOCK_BYTES) + 1)
+    kind = docs.schema[id_col].dataType
+
+    def block(no_id):
+        return F.pmod(F.xxhash64(no_id, "id"), F.lit(blocks)).cast("int").alias("block")
+
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = texts.select("id", "text", block(F.when(F.col("id").isNull(), F.col("text")))).groupBy("block")
+    chosen = targets.select(F.col(id_col).cast(kind).alias("id")).where("id is not null").distinct()
+    chosen = chosen.select("id", block(F.lit(None).cast("string"))).groupBy("block")
+
+    def count(key, rows, wanted):
+        block = key[0].as_py()
+        target = pc.is_in(rows["id"], value_set=wanted["id"].combine_chunks()).to_numpy().astype(bool)
+        out = list(_block_counts(block, rows["text"], target, blocks)) if len(rows) else []
+        pairs, slices, counts = zip(*out) if out else ((), (), ())
+        return pa.table({
+            "pairs": pa.array(pairs, pa.bool_()), "block": pa.array([block] * len(out), pa.int32()),
+            "slice": pa.array(slices, pa.int32()), "counts": pa.array(counts, pa.binary())})
+
+    messages = stored(texts.cogroup(chosen).applyInArrow(count, "pairs boolean, block int, slice int, counts binary"), "word-pairs")
+    words = _word_counts(messages)
+    vocabulary = max(1, int((words[:, 1].sum(axis=0) > 0).sum()))
+    model = docs.sparkSession.sparkContext.broadcast(words.astype(np.float32))  # 16 MB
+    answers = (
+        messages.where("pairs").select("block", "slice", "counts").groupBy("slice")
+        .applyInArrow(_answers, "block int, slice int, counts binary").groupBy("block")
+    )
+
+    def score(key, rows, found):
+        row, word, before, pair = _coded(rows["text"])
+        inside, n = before >= 0, np.bincount(row, minlength=len(rows))
+        _, place = np.unique(pair[inside], return_inverse=True)
+        known = [_unpacked(raw.as_buffer(), 2) for raw in found.sort_by("slice")["counts"]]
+        known = np.concatenate([np.zeros((2, 0), np.int64), *known], axis=1)
+        losses = []
+        for t in range(2):
+            pairs = np.zeros(len(word))
+            pairs[inside] = known[t][place]
+            loss = token_losses(model.value[1 - key[0].as_py() % 2, t], vocabulary, word, before, pairs)
+            losses.append(np.bincount(row, weights=loss, minlength=len(rows)) / np.maximum(1, n))
+        none = n == 0
+        columns = [rows["id"], pa.array(n.astype(np.int64)), *(pa.array(x, mask=none) for x in (*losses, losses[0] - losses[1]))]
+        return pa.table(columns, names=[id_col, "n_tokens", "target_loss", "background_loss", "score"])
+
+    return texts.cogroup(answers).applyInArrow(
+        score, f"`{id_col}` {kind.simpleString()}, n_tokens long, target_loss double, background_loss double, score double")

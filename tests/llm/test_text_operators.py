@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -158,8 +160,40 @@ def test_target_texts_score_lower(spark):
 
 
 def test_packed_counts_round_trip():
-    counts = np.zeros(200_000, dtype=np.int32)
-    counts[[0, 3, 70_000, 199_999]] = [1, 300, 2, 2**30]
-    for given in (counts, counts[:0], np.zeros(5, np.int32)):
-        at, n = domain_score._unpacked(domain_score._packed(given))
-        assert (at == np.flatnonzero(given)).all() and (n == given[at]).all()
+    counts = np.array([[0, 3, 70_000, 2**39], [1, 300, 2, 2**31]])
+    for given in (counts, counts[:, :0], counts[:, 2:3]):
+        assert (domain_score._unpacked(domain_score._packed(*given), 2) == given).all()
+
+
+def test_domain_scores_equal_brute_force(docs, monkeypatch):
+    monkeypatch.setattr(domain_score, "BLOCK_BYTES", 5_000)  # many blocks from few rows
+    texts = {i: t.lower().encode().split() for i, t in _rows(docs).items()}
+    size = sum(len(t.encode()) for t in _rows(docs).values())
+    blocks = 2 * (size // 10_000 + 1)
+    half = {r.doc_id: r.b % 2 for r in docs.selectExpr("doc_id", f"pmod(xxhash64(doc_id), {blocks}) b").collect()}
+    targets = {i for i in texts if i % 3 == 0}
+    vocabulary = len({w for t in texts.values() for w in t})
+    expected = {}
+    for i, text in texts.items():
+        means = []
+        for some in (targets, texts.keys()):
+            other = [texts[j] for j in some if half[j] != half[i]]
+            words = Counter(w for t in other for w in t)
+            pairs = Counter(p for t in other for p in zip(t, t[1:]))
+            total, loss = sum(words.values()), 0.0
+            for before, w in zip([None, *text], text):
+                p = (words[w] + domain_score.SMOOTHING) / (total + domain_score.SMOOTHING * vocabulary)
+                if words[before]:
+                    p = domain_score.BIGRAM * min(1, pairs[before, w] / words[before]) + (1 - domain_score.BIGRAM) * p
+                loss -= math.log(p)
+            means.append(loss / max(1, len(text)))
+        expected[i] = means
+    wanted = docs.where("doc_id % 3 = 0").select("doc_id")
+    got = domain_score.domain_scores(docs, wanted).collect()
+    assert sorted(r.doc_id for r in got) == sorted(texts)
+    for r in got:
+        assert r.n_tokens == len(texts[r.doc_id])
+        if r.n_tokens:
+            assert np.allclose([r.target_loss, r.background_loss], expected[r.doc_id], atol=1e-4)
+        else:
+            assert r.score is None
