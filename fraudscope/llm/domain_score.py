@@ -29,8 +29,8 @@ from fraudscope.session import stored
 
 #: The vocabulary has 2**BITS word classes.
 BITS = 20
-#: Text in a block of documents; there are as many slices of the pair space as blocks.
-BLOCK_BYTES = 16 << 20
+#: Text in a block of documents, which one task codes at a time; there is a slice of the pair space for two blocks.
+BLOCK_BYTES = 4 << 20
 #: Weight of the bigram estimate against the word's own, and pseudo-count of each word.
 BIGRAM, SMOOTHING = 0.6, 0.5
 _SLICES = 64
@@ -56,16 +56,17 @@ def _coded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
 
     Pairs are numbered so that they spread evenly over the pair space.
     """
-    parts = [[np.zeros(0, np.int64)] for _ in range(3)]
+    parts = [[np.zeros(0, kind)] for kind in (np.int32, np.int32, np.int32, np.int64)]
     for words in word_pieces(texts):
         word = (words.hashes >> np.uint64(64 - BITS)).astype(np.int64)
         before = np.roll(word, 1)
         before[words.first[:-1][words.counts > 0]] = -1
-        for part, x in zip(parts, (np.repeat(words.row + np.arange(len(words.counts)), words.counts), word, before)):
-            part.append(x)
-    row, word, before = (np.concatenate(p) for p in parts)
-    pair = ((before << BITS) + word).astype(np.uint64) * _SPREAD & np.uint64(_PAIRS - 1)
-    return row, word, before, pair.astype(np.int64)
+        pair = ((before << BITS) + word).astype(np.uint64) * _SPREAD & np.uint64(_PAIRS - 1)
+        row = np.repeat(words.row + np.arange(len(words.counts)), words.counts)
+        for part, x in zip(parts, (row, word, before, pair)):
+            part.append(x.astype(part[0].dtype))
+    row, word, before, pair = (np.concatenate(p) for p in parts)
+    return row, word, before, pair
 
 
 def _slices(pairs: np.ndarray, slices: int) -> Iterator[tuple[int, slice]]:
@@ -163,7 +164,7 @@ def domain_scores(
     def count(key, rows, wanted):
         block = key[0].as_py()
         target = pc.is_in(rows["id"], value_set=wanted["id"].combine_chunks()).to_numpy().astype(bool)
-        out = list(_block_counts(block, rows["text"], target, blocks)) if len(rows) else []
+        out = list(_block_counts(block, rows["text"], target, blocks // 2)) if len(rows) else []
         pairs, slices, counts = zip(*out) if out else ((), (), ())
         return pa.table({
             "pairs": pa.array(pairs, pa.bool_()), "block": pa.array([block] * len(out), pa.int32()),
