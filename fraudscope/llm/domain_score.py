@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudscope.llm.words import word_pieces
+from fraudscope.llm.words import text_bytes, word_pieces
 from fraudscope.session import stored
 
 #: The vocabulary has 2**BITS word classes.
@@ -51,22 +51,36 @@ def _unpacked(raw, columns: int) -> np.ndarray:
     return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8")[:, :, 0]
 
 
-def _coded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, class, class before it (-1 at the start of a text) and pair of both for every word of the texts.
+def _encoded(docs: DataFrame) -> DataFrame:
+    """``(id, text, block)`` with each text as its word classes, three bytes a word."""
+
+    def run(batches):
+        for batch in batches:
+            counts, classes = [np.zeros(1, np.int64)], [np.zeros(0, np.uint8)]
+            for words in word_pieces(batch.column(1)):
+                word = (words.hashes >> np.uint64(64 - BITS)).astype("<u4")
+                counts.append(words.counts)
+                classes.append(word.view(np.uint8).reshape(-1, 4)[:, :3].reshape(-1))
+            ends = (3 * np.cumsum(np.concatenate(counts))).astype(np.int32)
+            coded = pa.Array.from_buffers(
+                pa.binary(), batch.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate(classes))])
+            yield pa.RecordBatch.from_arrays([batch.column(0), coded, batch.column(2)], ["id", "words", "block"])
+
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, words binary, block int")
+
+
+def _coded(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, class, class before it (-1 at the start of a text) and pair of both for every word of encoded texts.
 
     Pairs are numbered so that they spread evenly over the pair space.
     """
-    parts = [[np.zeros(0, kind)] for kind in (np.int32, np.int32, np.int32, np.int64)]
-    for words in word_pieces(texts):
-        word = (words.hashes >> np.uint64(64 - BITS)).astype(np.int64)
-        before = np.roll(word, 1)
-        before[words.first[:-1][words.counts > 0]] = -1
-        pair = ((before << BITS) + word).astype(np.uint64) * _SPREAD & np.uint64(_PAIRS - 1)
-        row = np.repeat(words.row + np.arange(len(words.counts)), words.counts)
-        for part, x in zip(parts, (row, word, before, pair)):
-            part.append(x.astype(part[0].dtype))
-    row, word, before, pair = (np.concatenate(p) for p in parts)
-    return row, word, before, pair
+    raw, ends = text_bytes(column)
+    low, middle, high = raw[ends[0] : ends[-1]].reshape(-1, 3).T.astype(np.int32)
+    word, counts = low + (middle << 8) + (high << 16), np.diff(ends) // 3
+    before = np.roll(word, 1)
+    before[(np.cumsum(counts) - counts)[counts > 0]] = -1
+    pair = ((before.astype(np.int64) << BITS) + word).astype(np.uint64) * _SPREAD & np.uint64(_PAIRS - 1)
+    return np.repeat(np.arange(len(counts), dtype=np.int32), counts), word, before, pair.view(np.int64)
 
 
 def _slices(pairs: np.ndarray, slices: int) -> Iterator[tuple[int, slice]]:
@@ -157,14 +171,14 @@ def domain_scores(
         return F.pmod(F.xxhash64(no_id, "id"), F.lit(blocks)).cast("int").alias("block")
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    texts = texts.select("id", "text", block(F.when(F.col("id").isNull(), F.col("text")))).groupBy("block")
+    texts = _encoded(texts.select("id", "text", block(F.when(F.col("id").isNull(), F.col("text"))))).groupBy("block")
     chosen = targets.select(F.col(id_col).cast(kind).alias("id")).where("id is not null").distinct()
     chosen = chosen.select("id", block(F.lit(None).cast("string"))).groupBy("block")
 
     def count(key, rows, wanted):
         block = key[0].as_py()
         target = pc.is_in(rows["id"], value_set=wanted["id"].combine_chunks()).to_numpy().astype(bool)
-        out = list(_block_counts(block, rows["text"], target, blocks // 2)) if len(rows) else []
+        out = list(_block_counts(block, rows["words"], target, blocks // 2)) if len(rows) else []
         pairs, slices, counts = zip(*out) if out else ((), (), ())
         return pa.table({
             "pairs": pa.array(pairs, pa.bool_()), "block": pa.array([block] * len(out), pa.int32()),
@@ -180,7 +194,7 @@ def domain_scores(
     )
 
     def score(key, rows, found):
-        row, word, before, pair = _coded(rows["text"])
+        row, word, before, pair = _coded(rows["words"])
         inside, n = before >= 0, np.bincount(row, minlength=len(rows))
         _, place = np.unique(pair[inside], return_inverse=True)
         known = [_unpacked(raw.as_buffer(), 2) for raw in found.sort_by("slice")["counts"]]
