@@ -118,9 +118,9 @@ def _frequency_ranks(slices: DataFrame) -> np.ndarray:
     counts = np.zeros((1 << FREQUENCY_BITS) // _SLICE * _SLICE, dtype=np.int64).reshape(-1, _SLICE)
     for r in rows:
         counts[r.slice] = np.frombuffer(r.counts, dtype=np.int64)
-    counts = counts.reshape(-1)
-    scaled = np.log2(np.maximum(counts, 1) / max(1.0, float(np.median(counts))))
-    return np.clip(np.floor(16 * scaled), 0, 255).astype(np.uint8)
+    del rows
+    middle = max(1.0, float(np.median(counts)))
+    return np.concatenate([np.clip(np.floor(16 * np.log2(np.maximum(c, 1) / middle)), 0, 255).astype(np.uint8) for c in counts])
 
 
 def _ordered(grams: np.ndarray, ranks: np.ndarray) -> np.ndarray:
