@@ -9,6 +9,10 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 
+#: What an absent CSV field is read as before it becomes NULL; no text holds it, so a quoted empty field stays ''.
+_NO_TEXT = "\x00null\x00"
+
+
 class MissingColumnsError(ValueError):
     """Raised when a file lacks columns that its declared schema names."""
 
@@ -43,7 +47,7 @@ def read_csv(
     """Read a CSV export with a header row and a declared schema; nothing is inferred.
 
     Quotes inside fields are escaped by doubling them, and quoted fields may hold
-    newlines. Such files cannot be split, so ``multi_line=False`` is offered for
+    newlines. An empty field is NULL, a quoted empty field an empty string. Such files cannot be split, so ``multi_line=False`` is offered for
     exports known to keep every record on one line. The header must name every
     declared column, in order, or the read fails.
     """
@@ -52,6 +56,8 @@ def read_csv(
         .option("header", True)
         .option("enforceSchema", False)
         .option("escape", '"')
+        .option("nullValue", _NO_TEXT)
+        .option("lineSep", "\n")
         .option("multiLine", multi_line)
         .option("mode", "FAILFAST")
         .csv(path)

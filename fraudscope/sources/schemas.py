@@ -112,6 +112,10 @@ WATCH_TERMS = _schema(
 #: The ingested event table adds the UTC calendar day it is partitioned by.
 LANDED_EVENTS = StructType(BOARD_EVENTS.fields + [StructField("event_day", DateType(), True)])
 
+#: Postings as feeds deliver them, with repeats that may differ.
+POSTING_DELIVERIES = StructType(
+    [StructField("delivery_id", LongType(), True), StructField("delivered_at", TimestampType(), True), *POSTINGS.fields])
+
 SCHEMAS: dict[str, StructType] = {
     "job_postings": POSTINGS,
     "employers": EMPLOYERS,
@@ -121,6 +125,7 @@ SCHEMAS: dict[str, StructType] = {
     "logo_images": LOGO_IMAGES,
     "geo_tiles": GEO_TILES,
     "watch_terms": WATCH_TERMS,
+    "posting_deliveries": POSTING_DELIVERIES,
 }
 
 POSTING_COLUMNS: list[str] = POSTINGS.fieldNames()

@@ -14,7 +14,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 TABLES = [
     "job_postings", "employers", "board_events", "posting_revisions", "score_log",
-    "logo_images", "geo_tiles", "watch_terms",
+    "logo_images", "geo_tiles", "watch_terms", "posting_deliveries",
 ]
 
 
