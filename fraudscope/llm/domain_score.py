@@ -56,15 +56,13 @@ def _encoded(docs: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            counts, classes = [np.zeros(1, np.int64)], [np.zeros(0, np.uint8)]
             for words in word_pieces(batch.column(1)):
                 word = (words.hashes >> np.uint64(64 - BITS)).astype("<u4")
-                counts.append(words.counts)
-                classes.append(word.view(np.uint8).reshape(-1, 4)[:, :3].reshape(-1))
-            ends = (3 * np.cumsum(np.concatenate(counts))).astype(np.int32)
-            coded = pa.Array.from_buffers(
-                pa.binary(), batch.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate(classes))])
-            yield pa.RecordBatch.from_arrays([batch.column(0), coded, batch.column(2)], ["id", "words", "block"])
+                classes = np.ascontiguousarray(word.view(np.uint8).reshape(-1, 4)[:, :3])
+                ends, rows = (3 * words.first).astype(np.int32), len(words.counts)
+                coded = pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(ends), pa.py_buffer(classes)])
+                some = batch.slice(words.row, rows)
+                yield pa.RecordBatch.from_arrays([some.column(0), coded, some.column(2)], ["id", "words", "block"])
 
     return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, words binary, block int")
 
@@ -94,9 +92,8 @@ def _block_counts(block: int, texts: pa.Array, target: np.ndarray, slices: int)
     """``(of pairs, slice, packed places and counts)`` of one block's words and word pairs."""
     row, word, before, pair = _coded(texts)
     chosen = target[row]
-    words = np.zeros((2, 2, 1 << BITS), dtype=np.int64)
-    words[block % 2] = np.bincount(word[chosen], minlength=1 << BITS), np.bincount(word, minlength=1 << BITS)
-    for k, part in enumerate(words.reshape(_SLICES, -1)):
+    words = np.stack([np.bincount(w, minlength=1 << BITS) for w in (word[chosen], word)])
+    for k, part in enumerate(words.reshape(_SLICES // 2, -1), block % 2 * _SLICES // 2):
         at = np.flatnonzero(part)
         if len(at):
             yield False, k, _packed(np.diff(at, prepend=0), part[at])
