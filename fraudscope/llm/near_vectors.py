@@ -2,9 +2,14 @@
 
 Vectors of one label are dealt into lists around coarse centres. What a centre leaves
 over is coded by sub-vectors, each the nearest of 256 code words. A vector is compared
-with the lists around it: a table of its distances to all code words gives approximate
+with every list that can hold a vector within the wanted similarity: entries of a list lie
+on its centre's side of the plane halfway to the vector's own centre, so a list is left out
+only if that plane is too far away. A table of distances to all code words gives approximate
 distances by look-up, and since every entry carries its coding error, no entry within the
-wanted similarity is missed there. Candidates are ranked again by exact cosine.
+wanted similarity is missed there either. Candidates are ranked again by exact cosine.
+
+No pair is lost, whatever the vectors. The price is that vectors without clusters are
+compared with most of their label, so the work then grows with the square of a label.
 
 Centres and code words come from a bounded sample; all vectors are indexed and all are queries.
 """
@@ -21,8 +26,8 @@ from fraudscope.session import stored
 
 #: Vectors that centres and code words are fitted on.
 SAMPLE_ROWS = 20_000
-#: Lists that each vector is compared with.
-PROBES = 12
+#: Vectors for each list. Smaller lists leave out more of the table where vectors cluster, but copy each vector to more lists.
+LIST_ROWS = 8192
 PARTS, CODES = 8, 256
 #: Entries of a list, and queries against it, that meet in one task; longer lists are compared block by block.
 BLOCK = 2048
@@ -59,6 +64,22 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return out
 
 
+def lists_to_compare(x: np.ndarray, centres: np.ndarray, reach: float) -> list[np.ndarray]:
+    """For each vector its own list, then those that it is compared with for vectors within ``reach``.
+
+    Of two lists that can hold such a pair, one side looks into the other.
+    """
+    own = _nearest(x, centres)[:, 0]
+    far = (centres**2).sum(axis=1) - 2 * x @ centres.T
+    far -= far[np.arange(len(x)), own][:, None]
+    between = np.stack([np.sqrt(((centres - c) ** 2).sum(axis=1)) for c in centres])
+    k, every = len(centres), np.arange(len(centres))
+    ahead = (every - own[:, None]) % k
+    asks = (2 * ahead < k) | ((2 * ahead == k) & (every > own[:, None]))
+    asks &= (far <= 2 * reach * between[own]) & (ahead > 0)
+    return [np.r_[o, np.flatnonzero(a)] for o, a in zip(own, asks)]
+
+
 class Quantizer:
     """Coarse centres and residual code words for unit vectors."""
 
@@ -124,15 +145,15 @@ def near_vector_groups(
         return x / np.sqrt((x**2).sum(axis=1, keepdims=True))
 
     sample = entries.select("vector").orderBy(F.xxhash64("entry")).limit(SAMPLE_ROWS).toArrow()
-    quantizer = Quantizer(unit(sample["vector"]), lists=int(min(1024, max(1, count**0.5))))
+    quantizer = Quantizer(unit(sample["vector"]), lists=min(1024, count // LIST_ROWS + 1))
     reach = float(np.sqrt(2 - 2 * similarity)) + 1e-4
     shared = spark.sparkContext.broadcast(quantizer)
 
     def deal(batches):
         for batch in batches:
             if batch.num_rows:
-                near = _nearest(unit(batch.column(1)), shared.value.centres, PROBES)
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(near), pa.list_(pa.int64()))], ["entry", "probes"])
+                near = lists_to_compare(unit(batch.column(1)), shared.value.centres, reach)
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(near, pa.list_(pa.int64()))], ["entry", "probes"])
 
     probes = entries.select("entry", "vector").mapInArrow(deal, "entry long, probes array<long>")
     dealt = stored(entries.join(probes, "entry"), "vector-lists")
@@ -140,18 +161,18 @@ def near_vector_groups(
     blocks = dealt.groupBy("label", home.alias("list")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     places = dealt.select("*", F.explode("probes").alias("list")).join(blocks, ["label", "list"])
     held = places.where(F.col("list") == home).select(
-        "label", "list", F.pmod(F.xxhash64("entry"), "blocks").cast("int").alias("block"), F.lit(0).alias("turn"), F.lit(True).alias("held"), "entry", "weight", "vector", "probes")
+        "label", "list", F.pmod(F.xxhash64("entry"), "blocks").cast("int").alias("block"), F.lit(0).alias("turn"), F.lit(True).alias("held"), "entry", "weight", "vector", home.alias("home"))
     turns = places.groupBy("label", "list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("turns"))
     asking = places.join(turns, ["label", "list"]).select(
         "label", "list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-        F.pmod(F.xxhash64("entry"), "turns").cast("int").alias("turn"), F.lit(False).alias("held"), "entry", "weight", "vector", "probes")
+        F.pmod(F.xxhash64("entry"), "turns").cast("int").alias("turn"), F.lit(False).alias("held"), "entry", "weight", "vector", home.alias("home"))
     held = held.join(turns, ["label", "list"]).withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1))).drop("turns")
 
     def compare(table: pa.Table) -> pa.Table:
         q = shared.value
         mine = table["held"].to_numpy()
         ids, weight, x = table["entry"].to_numpy(), table["weight"].to_numpy(), unit(table["vector"])
-        near = np.stack(table["probes"].to_numpy())
+        home = table["home"].to_numpy()
         centre = table["list"][0].as_py()
         d, a = np.flatnonzero(mine), np.flatnonzero(~mine)
         codes, error = q.coded(x[d], np.full(len(d), centre))
@@ -160,8 +181,8 @@ def near_vector_groups(
         i, j = i[ids[i] != ids[j]], j[ids[i] != ids[j]]
         cosine = np.concatenate([np.einsum("nd,nd->n", x[i[k : k + 65536]], x[j[k : k + 65536]]) for k in range(0, len(i), 65536)] or [np.zeros(0)])
         i, j = i[cosine >= similarity], j[cosine >= similarity]
-        # The entry finds the query itself if it looks into the query's list; otherwise the link is counted for it here.
-        blind = ~(near[j] == near[i, 0][:, None]).any(axis=1)
+        # Within a list each of the two finds the other; from another list only the query does, so the link is counted for both here.
+        blind = home[i] != centre
         links = np.bincount(i, weights=weight[j], minlength=len(ids)) + np.bincount(j[blind], weights=weight[i[blind]], minlength=len(ids))
         nodes, at = np.unique(ids, return_inverse=True)
         root = nodes[_roots(at[i], at[j], len(nodes))]

@@ -124,6 +124,17 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in (80, 84, 100, 101, 102))
 
 
+def test_near_vectors_lose_no_pair_between_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "LIST_ROWS", 50)
+    r = np.random.default_rng(8)
+    x = r.normal(size=32) + r.normal(size=(1500, 32)) * 0.27  # one dense region, cut into many lists
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    assert 100_000 < links.sum() < 2_000_000
+    assert {q.vec_id: q.n_links for q in near_vectors.near_vector_groups(rows).collect()} == dict(enumerate(links))
+
+
 def test_classifiers_on_held_out_rows(spark, sf_mid):
     docs, labels = (spark.read.parquet(os.path.join(sf_mid, f"{t}.parquet")) for t in ("documents", "labels"))
     for scores, label, least in ((quality.quality_scores(docs, labels), "quality", 0.95), (toxicity.toxicity_scores(docs, labels), "toxic", 0.88)):
