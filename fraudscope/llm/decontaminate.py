@@ -1,19 +1,19 @@
-"""Benchmark passages inside documents, found by SimHash and verified exactly.
+"""Benchmark passages inside documents, found by shared n-grams and verified exactly.
 
 A passage can only be similar to a benchmark item if it shares a word n-gram with
 it. A filter of fixed size over the items' n-grams therefore leaves the few
-documents and positions worth a look, whatever the number of documents. At these
-positions windows of the item's length are cut out and fingerprinted with SimHash.
-Fingerprints are indexed in more blocks than the largest accepted Hamming distance,
-so every pair within it agrees in at least one block. Candidates are verified by
-the weighted Jaccard similarity of their n-grams, repeats counted.
+documents and positions worth a look, whatever the number of documents. A document
+is compared with an item only if it holds as large a part of the item's n-grams as the
+similarity asks for, which every similar window does. Windows of the items' lengths are
+then cut out at the shared n-grams and compared by the weighted Jaccard similarity of
+their n-grams, repeats counted.
 
 All steps are Spark SQL functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudscope.session import stored
@@ -21,11 +21,6 @@ from fraudscope.session import stored
 #: 64-bit words of the n-gram filter, and the bits that each n-gram sets in it.
 FILTER_WORDS = 1 << 13
 FILTER_PROBES = 4
-#: Largest Hamming distance of 64-bit fingerprints that is looked at, and the blocks that guarantee it.
-RADIUS = 15
-BLOCKS = 16
-_BLOCK_BITS = 64 // BLOCKS
-
 
 _SPACES = r"'[ \\t\\n\\x0B\\f\\r]+'"
 
@@ -70,19 +65,6 @@ def _filter_bits(grams: DataFrame) -> DataFrame:
     return filled.agg(F.expr("transform(array_sort(collect_list(w)), w -> w.bits)").alias("bits"))
 
 
-def _fingerprints(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """``rows`` (keys and ``words``) with a 64-bit SimHash of the words, repeats counted."""
-    votes = [F.sum(F.expr(f"(shiftrightunsigned(h, {b}) & 1) * 2 - 1")).alias(f"v{b}") for b in range(64)]
-    summed = rows.select(*keys, F.explode("words").alias("word")).withColumn("h", F.xxhash64("word")).groupBy(*keys).agg(*votes)
-    bits = " | ".join(f"if(v{b} > 0, shiftleft(1L, {b}), 0L)" for b in range(64))
-    return summed.select(*keys, F.expr(bits).alias("print"))
-
-
-def _blocks(prints: DataFrame) -> DataFrame:
-    values = F.array(*[F.expr(f"shiftrightunsigned(print, {b * _BLOCK_BITS}) & {(1 << _BLOCK_BITS) - 1}") for b in range(BLOCKS)])
-    return prints.select("*", F.posexplode(values).alias("block", "value"))
-
-
 def benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     item_col: str = "item_id", item_text_col: str = "text", ngram: int = 5, similarity: float = 0.75,
@@ -108,27 +90,25 @@ def benchmark_passages(
         docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"), bits.scalar().alias("bits"))
         .select("doc", F.explode(F.expr(kept)).alias("r")).select("doc", "r.words", "r.hits"), "benchmark-hits")
 
+    shared = found.select("doc", F.explode("hits").alias("hit")).select("doc", "hit.place", "hit.h").join(at, "h")
+    # Similar n-gram sets have at least this part of the item's n-grams in common.
+    near = stored(
+        shared.select("doc", "item", "length", "offset").distinct().groupBy("doc", "item", "length").count()
+        .where(F.col("count") >= similarity * (F.col("length") - ngram + 1) - 1e-6).select("doc", "item"), "benchmark-candidates")
     spots = (
-        found.select("doc", F.explode("hits").alias("hit")).select("doc", "hit.place", "hit.h").join(at, "h")
+        shared.join(near.select("doc").distinct(), "doc", "left_semi")
         .select("doc", F.greatest(F.col("place") - F.col("offset"), F.lit(0)).alias("start"), "length").distinct()
     )
     windows = stored(
         found.select("doc", "words").join(spots, "doc")
-        .select("doc", "start", "length", F.slice("words", F.col("start") + 1, F.col("length")).alias("words"))
-        .withColumn("grams", F.expr(_let("words", "w", _let(_ngrams("w", ngram), "g", _counted("g"))))), "benchmark-windows")
-
-    left = _blocks(_fingerprints(windows.drop("grams"), ["doc", "start", "length"]))
-    right = _blocks(_fingerprints(items, ["item"])).withColumnRenamed("print", "item_print")
-    differ = "(print ^ item_print)"
-    # A pair that agrees in several blocks is taken at the first of them.
-    first = "case " + " ".join(
-        f"when shiftrightunsigned({differ}, {b * _BLOCK_BITS}) & {(1 << _BLOCK_BITS) - 1} = 0 then {b}" for b in range(BLOCKS)) + " end"
-    near = left.join(right, ["block", "value"]).where(f"bit_count({differ}) <= {RADIUS} and block = {first}")
+        .select("doc", "start", F.slice("words", F.col("start") + 1, F.col("length")).alias("words"))
+        .select("doc", "start", F.expr(_let("words", "w", _let(_ngrams("w", ngram), "g", _counted("g")))).alias("grams")), "benchmark-windows")
 
     theirs = stored(items.select("item", F.expr(_let("grams", "g", _counted("g"))).alias("theirs")), "benchmark-ngrams")
     both = F.size(F.array_intersect("grams", "theirs"))
     pairs = (
-        near.select("doc", "start", "length", "item").join(windows.drop("words"), ["doc", "start", "length"]).join(theirs, "item")
+        near.join(windows, "doc").join(theirs, "item")
+        .where(F.least(F.size("grams"), F.size("theirs")) >= similarity * F.greatest(F.size("grams"), F.size("theirs")) - 1e-6)
         .select("doc", "start", "item", (both / (F.size("grams") + F.size("theirs") - both)).alias("similarity"))
         .where(F.col("similarity") >= similarity)
     )

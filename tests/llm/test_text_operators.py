@@ -81,6 +81,19 @@ def test_benchmark_passages_are_found_and_others_left(spark):
     assert {(r.doc_id, r.item_id, r.start) for r in found.collect()} == {(1, 7, 2), (2, 7, 1)}
 
 
+def test_benchmark_passages_with_another_ending_are_found(spark):
+    r = random.Random(4)
+    items, rows = [], []
+    for i in range(600):
+        words = [f"i{i}w{k}" for k in range(r.randrange(25, 61))]
+        changed = (len(words) - 4) // 7  # as many last words as leave a similarity of 0.75
+        items.append((i, " ".join(words)))
+        rows.append((i, " ".join(["before", *words[:-changed], *(f"d{i}x{k}" for k in range(changed + 5))])))
+    found = decontaminate.benchmark_passages(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((q.doc_id, q.item_id, q.start) for q in found.collect()) == [(i, i, 1) for i in range(600)]
+
+
 def test_pieces_equal_the_library(docs):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = pieces.PieceCoder(model).library
