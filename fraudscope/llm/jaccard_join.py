@@ -1,7 +1,8 @@
 """Exact Jaccard self-join of documents on their word n-grams, with set-relation skipping.
 
-The join finds every group of documents connected by pairs whose n-gram sets
-reach the similarity threshold. It follows the idea of exact set joins that use
+The join finds every pair of documents whose n-gram sets reach the similarity
+threshold. It returns each document's number of such links and the group that they
+connect, not the pairs, whose number grows with the square of a group. It follows the idea of exact set joins that use
 relations between sets (Wang et al., "Leveraging Set Relations in Exact Set
 Similarity Join", VLDB 2017):
 
@@ -13,8 +14,8 @@ Similarity Join", VLDB 2017):
 * Sets that remain in a list are gathered around the list's smallest set and
   compared there. The overlaps of one set with all others are counted through an
   inverted list per n-gram; those of a highly similar set are derived from them
-  by visiting only the lists of the n-grams in which the two sets differ. Sets
-  that are connected already are not compared again.
+  by visiting only the lists of the n-grams in which the two sets differ. A pair
+  that meets in several gatherings is counted in the first of them.
 
 Texts are never shuffled: each pass over them emits hashes only.
 """
@@ -280,24 +281,26 @@ class _Index:
         return np.bincount(self.owner[spots], minlength=self.n)
 
 
-def connecting_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links between similar sets that connect every two sets which similar pairs connect.
+def similar_sets(
+    sets: list[np.ndarray], percent: int, copies: np.ndarray, side: np.ndarray | None = None, met: list[np.ndarray] | None = None,
+) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links that connect all sets which similar pairs connect, and the copies of all sets similar to each.
 
-    Walks from set to similar set. The overlaps of the next set with all open sets
-    are derived from those of the set before when the two share most n-grams.
+    Pairs on the same ``side`` and those that have an entry of ``met`` in common are
+    counted elsewhere. Walks from set to similar set: the overlaps of the next set are
+    derived from those of the set before when the two share most n-grams.
     """
-    links, open_sets = [], np.arange(len(sets))
-    sizes = np.array([len(s) for s in sets])
-    index, indexed = _Index(sets), open_sets
-    while len(open_sets) > 1:
-        todo, open_sets = [int(open_sets[0])], open_sets[1:]
-        last, overlaps = None, None
-        while todo and len(open_sets):
+    links, counts = [], np.zeros(len(sets), np.int64)
+    sizes, is_open = np.array([len(s) for s in sets]), np.ones(len(sets), dtype=bool)
+    index = _Index(sets)
+    before = _Index(met) if met is not None and any(map(len, met)) else None
+    for start in range(len(sets)):
+        if not is_open[start]:
+            continue
+        is_open[start] = False
+        todo, last, overlaps = [start], None, None
+        while todo:
             x = todo.pop()
-            if 2 * len(open_sets) < len(indexed):
-                if overlaps is not None:
-                    overlaps = overlaps[np.searchsorted(indexed, open_sets)]
-                index, indexed = _Index([sets[i] for i in open_sets]), open_sets
             if last is not None:
                 gone = np.setdiff1d(sets[last], sets[x], assume_unique=True)
                 new = np.setdiff1d(sets[x], sets[last], assume_unique=True)
@@ -306,23 +309,31 @@ def connecting_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, in
             else:
                 overlaps = index.overlaps(sets[x])
             last = x
-            both = overlaps[np.searchsorted(indexed, open_sets)]
-            similar = 100 * both >= percent * (sizes[x] + sizes[open_sets] - both)
-            for i in open_sets[similar].tolist():
+            similar = 100 * overlaps >= percent * (sizes[x] + sizes - overlaps)
+            for i in np.flatnonzero(similar & is_open).tolist():
                 links.append((x, i))
                 todo.append(i)
-            open_sets = open_sets[~similar]
-    return links
+            is_open[similar] = False
+            similar[x] = False
+            if side is not None:
+                similar &= side != side[x]
+            if before is not None and len(met[x]):
+                similar &= before.overlaps(met[x]) == 0
+            counts[x] = copies[similar].sum()
+    return links, counts
 
 
 def _compare(percent: int):
     def run(table: pa.Table) -> pa.Table:
-        ids = table["set"].to_numpy()
         grams = [_unpacked(x, np.uint64) for x in table["grams"]]
-        order = np.lexsort((ids, [len(g) for g in grams]))
-        links = connecting_links([grams[i] for i in order], percent)
-        ends = ids[order][np.array(links, dtype=np.int64).reshape(-1, 2)]
-        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+        order = np.lexsort((table["set"].to_numpy(), [len(g) for g in grams]))
+        ids, copies, side = (table[c].to_numpy()[order] for c in ("set", "copies", "own"))
+        met = table["met"].to_numpy()
+        whole = table["low"][0].as_py() == table["high"][0].as_py()
+        links, counts = similar_sets([grams[i] for i in order], percent, copies, None if whole else side, [met[i] for i in order])
+        ends, some = ids[np.array(links, dtype=np.int64).reshape(-1, 2)], counts > 0
+        return pa.table({
+            "a": np.r_[ends[:, 0], ids[some]], "b": np.r_[ends[:, 1], ids[some]], "n": np.r_[np.zeros(len(ends), np.int64), counts[some]]})
 
     return run
 
@@ -330,10 +341,11 @@ def _compare(percent: int):
 def jaccard_components(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ngram: int = 5, percent: int = 75
 ) -> DataFrame:
-    """Per document ``(id_col, n_shingles, component_id)``.
+    """Per document ``(id_col, n_shingles, n_links, component_id)``.
 
     Two documents are linked when their sets of distinct word ``ngram``s have a
-    Jaccard similarity of ``percent`` / 100 or more; ``component_id`` is the
+    Jaccard similarity of ``percent`` / 100 or more. ``n_links`` is the number of
+    other documents that a document is linked to and ``component_id`` the
     smallest id that a document reaches over links, its own included. A text with
     fewer words is one n-gram; a null, empty or blank text has none, and no links.
     Documents without an id are left out. Repeated ids keep all their rows.
@@ -354,22 +366,25 @@ def jaccard_components(
 
     pieces = gathered.groupBy("center").agg(F.ceil(F.sum("size") / GATHERED_NGRAMS).cast("int").alias("pieces"))
     own = F.pmod(F.xxhash64("set"), F.col("pieces")).cast("int")
+    first = stored(sets.where("size > 0").groupBy("set").agg(F.min("doc").alias("first"), F.count("*").alias("copies")), "ngram-copies")
+    centers = gathered.groupBy("set").agg(F.collect_list("center").alias("centers")).join(first.select("set", "copies"), "set")
     meeting = (
-        gathered.join(pieces, "center").withColumn("own", own)
+        centers.select("set", "copies", "centers", F.explode("centers").alias("center"))
+        .withColumn("met", F.filter("centers", lambda c: c < F.col("center"))).drop("centers")
+        .join(pieces, "center").withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-        .select("center", "set", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .select("center", "set", "copies", "met", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
-    links = meeting.join(grams, "set").groupBy("center", "low", "high").applyInArrow(_compare(percent), "a long, b long")
-
-    first = sets.where("size > 0").groupBy("set").agg(F.min("doc").alias("first"))
-    links = stored(links.distinct(), "ngram-links")
+    found = stored(
+        meeting.join(grams, "set").groupBy("center", "low", "high").applyInArrow(_compare(percent), "a long, b long, n long"), "ngram-links")
     edges = (
-        links.join(first.select(F.col("set").alias("a"), F.col("first").alias("src")), "a")
+        found.where("a <> b").select("a", "b").distinct().join(first.select(F.col("set").alias("a"), F.col("first").alias("src")), "a")
         .join(first.select(F.col("set").alias("b"), F.col("first").alias("dst")), "b").select("src", "dst")
     )
+    linked = found.where("a = b").groupBy(F.col("a").alias("set")).agg(F.sum("n").alias("n"))
     labels = component_labels(edges)
-    groups = first.join(labels, F.col("first") == F.col("id"), "left").select(
-        "set", F.coalesce("component", "first").alias("component"))
+    groups = first.join(labels, F.col("first") == F.col("id"), "left").join(linked, "set", "left").select(
+        "set", F.coalesce("component", "first").alias("component"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("links"))
     return sets.join(groups, "set", "left").select(
-        F.col("doc").alias(id_col), F.col("size").alias("n_shingles"),
+        F.col("doc").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("links", F.lit(0)).alias("n_links"),
         F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("doc")).alias("component_id"))

@@ -34,21 +34,25 @@ def _rows(docs):
     return {r.doc_id: r.text or "" for r in docs.collect()}
 
 
-def test_jaccard_components_equal_brute_force(docs):
+@pytest.mark.parametrize("gathered", [jaccard_join.GATHERED_NGRAMS, 100])
+def test_jaccard_components_equal_brute_force(docs, monkeypatch, gathered):
+    monkeypatch.setattr(jaccard_join, "GATHERED_NGRAMS", gathered)  # the small one compares groups piece by piece
     grams = {}
     for i, text in _rows(docs).items():
         w = text.lower().split() if text.isascii() else text.split()
         grams[i] = {tuple(w[k : k + 5]) for k in range(len(w) - 4)} if len(w) >= 5 else ({tuple(w)} if w else set())
+    similar = lambda a, b: 100 * len(grams[a] & grams[b]) >= 75 * len(grams[a] | grams[b]) > 0
+    links = {a: sum(similar(a, b) for b in grams if b != a) for a in grams}
     root = {i: i for i in grams}
     for _ in grams:
         for a in grams:
             for b in grams:
-                if 100 * len(grams[a] & grams[b]) >= 75 * len(grams[a] | grams[b]) > 0:
+                if similar(a, b):
                     root[a] = root[b] = min(root[a], root[b])
         if all(root[root[i]] == root[i] for i in root):
             break
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.jaccard_components(docs).collect()}
-    assert got == {i: (len(g), root[i]) for i, g in grams.items()}
+    got = {r.doc_id: (r.n_shingles, r.n_links, r.component_id) for r in jaccard_join.jaccard_components(docs).collect()}
+    assert got == {i: (len(g), links[i], root[i]) for i, g in grams.items()}
 
 
 def test_empty_tables(spark, docs):
