@@ -9,9 +9,8 @@ ACL 2010).
 The vocabulary has a fixed size and goes to every task. Word pairs are counted exactly,
 and their number grows with the corpus, so no task ever holds them all: documents are
 dealt into blocks, each block sends its distinct pairs to the slices of the pair space,
-and every slice answers with the corpus counts. Blocks with an even number are scored
-with the models of those with an odd number and the other way round, so that no text
-meets its own words in either model.
+and every slice answers with the corpus counts. A text's own counts are taken off before
+it is scored, so that no text meets its own words in either model.
 """
 
 from __future__ import annotations
@@ -88,12 +87,12 @@ def _slices(pairs: np.ndarray, slices: int) -> Iterator[tuple[int, slice]]:
         yield int(k), slice(cuts[k], cuts[k + 1])
 
 
-def _block_counts(block: int, texts: pa.Array, target: np.ndarray, slices: int) -> Iterator[tuple[bool, int, bytes]]:
+def _block_counts(texts: pa.Array, target: np.ndarray, slices: int) -> Iterator[tuple[bool, int, bytes]]:
     """``(of pairs, slice, packed places and counts)`` of one block's words and word pairs."""
     row, word, before, pair = _coded(texts)
     chosen = target[row]
     words = np.stack([np.bincount(w, minlength=1 << BITS) for w in (word[chosen], word)])
-    for k, part in enumerate(words.reshape(_SLICES // 2, -1), block % 2 * _SLICES // 2):
+    for k, part in enumerate(words.reshape(_SLICES, -1)):
         at = np.flatnonzero(part)
         if len(at):
             yield False, k, _packed(np.diff(at, prepend=0), part[at])
@@ -105,8 +104,8 @@ def _block_counts(block: int, texts: pa.Array, target: np.ndarray, slices: int)
 
 
 def _word_counts(messages: DataFrame) -> np.ndarray:
-    """Counts (half, target or background, word class) over all blocks."""
-    width = (4 << BITS) // _SLICES
+    """Counts (target or background, word class) over all blocks."""
+    width = (2 << BITS) // _SLICES
 
     def add(batches):
         sums: dict[int, np.ndarray] = {}
@@ -119,37 +118,51 @@ def _word_counts(messages: DataFrame) -> np.ndarray:
 
     rows = messages.where("not pairs").select("slice", "counts").repartition(_SLICES, "slice").mapInArrow(add, "slice int, counts binary")
     out = np.zeros((_SLICES, width), dtype=np.int64)
-    for r in rows.collect():  # 32 MB at any input size
+    for r in rows.collect():  # 16 MB at any input size
         out[r.slice] = np.frombuffer(r.counts, dtype=np.int64)
-    return out.reshape(2, 2, 1 << BITS)
+    return out.reshape(2, 1 << BITS)
 
 
 def _answers(messages: pa.Table) -> pa.Table:
-    """For each block's pairs in one slice their target and background counts in the other half of the corpus."""
-    blocks = messages["block"].to_numpy()
+    """For each block's pairs in one slice their target and background counts in the whole corpus."""
     read = [_unpacked(raw.as_buffer(), 3) for raw in messages["counts"]]
     sizes = np.array([m.shape[1] for m in read])
     _, place = np.unique(np.concatenate([np.cumsum(m[0]) for m in read]), return_inverse=True)
-    odd = np.repeat(blocks % 2, sizes) == 1
     found = np.zeros((2, len(place)), dtype=np.int64)
     for t in range(2):
-        n = np.concatenate([m[1 + t] for m in read])
-        for mine in (odd, ~odd):
-            found[t, mine] = np.bincount(place[~mine], weights=n[~mine], minlength=place.max() + 1)[place[mine]]
+        found[t] = np.bincount(place, weights=np.concatenate([m[1 + t] for m in read]))[place]
     ends = np.cumsum(sizes)
     packed = [_packed(*found[:, a:b]) for a, b in zip(ends - sizes, ends)]
     return pa.table({"block": messages["block"], "slice": messages["slice"], "counts": pa.array(packed, pa.binary())})
 
 
-def token_losses(words: np.ndarray, vocabulary: int, word: np.ndarray, before: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Negative log-probability of each word, given the model's counts of classes and of each word's pair."""
-    single = (words[word] + SMOOTHING) / (words.sum(dtype=np.float64) + SMOOTHING * vocabulary)
-    context = np.where(before >= 0, words[before], 0)
+def _own_counts(row: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """For each place how often its value stands in its row."""
+    order = np.lexsort((value, row))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (row[order][1:] != row[order][:-1]) | (value[order][1:] != value[order][:-1])
+    out = np.empty(len(order), dtype=np.int64)
+    out[order] = np.diff(np.r_[np.flatnonzero(new), len(order)])[np.cumsum(new) - 1]
+    return out
+
+
+def token_losses(
+    words: np.ndarray, total: np.ndarray, vocabulary: int, context: np.ndarray, pairs: np.ndarray,
+) -> np.ndarray:
+    """Negative log-probability of each word, given the model's counts of it, of all words, of the word before and of both."""
+    single = (words + SMOOTHING) / (total + SMOOTHING * vocabulary)
     double = np.minimum(1.0, pairs / np.maximum(1, context))
     weight = np.where(context > 0, BIGRAM, 0.0)
     return -np.log(weight * double + (1 - weight) * single)
 
 
+def _ids_packed(ids: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, ids.schema) as out:
+        out.write_table(ids)
+    return sink.getvalue().to_pybytes()
+
+
 def domain_scores(
     docs: DataFrame, targets: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
@@ -175,7 +188,9 @@ def domain_scores(
     def count(key, rows, wanted):
         block = key[0].as_py()
         target = pc.is_in(rows["id"], value_set=wanted["id"].combine_chunks()).to_numpy().astype(bool)
-        out = list(_block_counts(block, rows["words"], target, blocks // 2)) if len(rows) else []
+        out = list(_block_counts(rows["words"], target, blocks // 2)) if len(rows) else []
+        if len(rows) and len(wanted):
+            out.append((None, -1, _ids_packed(wanted.select(["id"]))))  # tells the scoring which texts the target counts hold
         pairs, slices, counts = zip(*out) if out else ((), (), ())
         return pa.table({
             "pairs": pa.array(pairs, pa.bool_()), "block": pa.array([block] * len(out), pa.int32()),
@@ -183,24 +198,36 @@ def domain_scores(
 
     messages = stored(texts.cogroup(chosen).applyInArrow(count, "pairs boolean, block int, slice int, counts binary"), "word-pairs")
     words = _word_counts(messages)
-    vocabulary = max(1, int((words[:, 1].sum(axis=0) > 0).sum()))
-    model = docs.sparkSession.sparkContext.broadcast(words.astype(np.float32))  # 16 MB
+    vocabulary = max(1, int((words[1] > 0).sum()))
+    totals = words.sum(axis=1)
+    model = docs.sparkSession.sparkContext.broadcast(words)  # 16 MB
     answers = (
         messages.where("pairs").select("block", "slice", "counts").groupBy("slice")
-        .applyInArrow(_answers, "block int, slice int, counts binary").groupBy("block")
+        .applyInArrow(_answers, "block int, slice int, counts binary")
+        .unionByName(messages.where("slice = -1").select("block", "slice", "counts")).groupBy("block")
     )
 
     def score(key, rows, found):
         row, word, before, pair = _coded(rows["words"])
         inside, n = before >= 0, np.bincount(row, minlength=len(rows))
         _, place = np.unique(pair[inside], return_inverse=True)
-        known = [_unpacked(raw.as_buffer(), 2) for raw in found.sort_by("slice")["counts"]]
+        found = found.sort_by("slice")
+        target, counts = np.zeros(len(rows), dtype=bool), found["counts"]
+        if len(found) and found["slice"][0].as_py() == -1:
+            wanted = pa.ipc.open_stream(counts[0].as_buffer()).read_all()["id"].combine_chunks()
+            target, counts = pc.is_in(rows["id"], value_set=wanted).to_numpy().astype(bool), counts[1:]
+        known = [_unpacked(raw.as_buffer(), 2) for raw in counts]
         known = np.concatenate([np.zeros((2, 0), np.int64), *known], axis=1)
+        own_words, own_pairs = _own_counts(row, word), _own_counts(row[inside], pair[inside])
+        own_context = np.zeros(len(word), np.int64)
+        own_context[inside] = own_words[np.flatnonzero(inside) - 1]
         losses = []
         for t in range(2):
+            own = np.ones(len(word), np.int64) if t else target[row].astype(np.int64)  # the background holds every text
             pairs = np.zeros(len(word))
-            pairs[inside] = known[t][place]
-            loss = token_losses(model.value[1 - key[0].as_py() % 2, t], vocabulary, word, before, pairs)
+            pairs[inside] = known[t][place] - own_pairs * own[inside]
+            context = np.where(inside, model.value[t][before], 0) - own_context * own
+            loss = token_losses(model.value[t][word] - own_words * own, totals[t] - n[row] * own, vocabulary, context, pairs)
             losses.append(np.bincount(row, weights=loss, minlength=len(rows)) / np.maximum(1, n))
         none = n == 0
         columns = [rows["id"], pa.array(n.astype(np.int64)), *(pa.array(x, mask=none) for x in (*losses, losses[0] - losses[1]))]

@@ -196,16 +196,13 @@ def test_packed_counts_round_trip():
 def test_domain_scores_equal_brute_force(docs, monkeypatch):
     monkeypatch.setattr(domain_score, "BLOCK_BYTES", 5_000)  # many blocks from few rows
     texts = {i: t.lower().encode().split() for i, t in _rows(docs).items()}
-    size = sum(len(t.encode()) for t in _rows(docs).values())
-    blocks = 2 * (size // 10_000 + 1)
-    half = {r.doc_id: r.b % 2 for r in docs.selectExpr("doc_id", f"pmod(xxhash64(doc_id), {blocks}) b").collect()}
     targets = {i for i in texts if i % 3 == 0}
     vocabulary = len({w for t in texts.values() for w in t})
     expected = {}
     for i, text in texts.items():
         means = []
         for some in (targets, texts.keys()):
-            other = [texts[j] for j in some if half[j] != half[i]]
+            other = [texts[j] for j in some if j != i]
             words = Counter(w for t in other for w in t)
             pairs = Counter(p for t in other for p in zip(t, t[1:]))
             total, loss = sum(words.values()), 0.0
