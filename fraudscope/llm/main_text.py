@@ -5,11 +5,13 @@ of them in links (Sun et al., "DOM Based Content Extraction via Text Density",
 SIGIR 2011). The element whose children have the largest sum of densities holds the
 article. The lowest density on the path from there to the body is the threshold for
 further parts: of each element that reaches it, the part with the largest sum is taken.
-Menus, forms, adverts, comments and the like are left out beforehand.
+Menus, forms, adverts, comments and the like are left out beforehand, unless
+the page's text would go with them.
 """
 
 from __future__ import annotations
 
+import heapq
 import html
 import math
 import re
@@ -19,15 +21,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea)(?=[\s/>]).*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-#: Elements and words of class, id or role that mark what isn't part of an article.
+#: Elements and whole names in class, id or role that mark what isn't part of an article; "_" counts as "-".
 LEFT_OUT_TAGS = frozenset("nav footer aside form button select head dialog".split())
-LEFT_OUT_NAMES = frozenset(
+COMMENT_NAMES = frozenset(
+    "comment comments discussion replies comment-list comments-list comments-area comments-section comment-section comment-form respond "
+    "disqus-thread".split())
+LEFT_OUT_NAMES = COMMENT_NAMES | frozenset(
     "ad ads advert adverts advertisement sponsored banner promo cookie cookies consent notice popup modal newsletter subscribe "
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar complementary footer contentinfo header masthead search "
-    "comment comments discussion replies share social related".split())
+    "share social related "
+    "ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper cookie-banner cookie-bar cookie-consent cookie-notice consent-banner "
+    "newsletter-signup newsletter-form subscribe-form main-nav main-menu main-navigation nav-bar nav-menu site-nav site-navigation top-nav "
+    "side-bar left-sidebar right-sidebar sidebar-left sidebar-right site-footer page-footer site-header page-header search-form search-box "
+    "search-bar share-buttons social-links social-share social-media related-posts related-articles related-links related-content".split())
+#: A left-out element is kept after all if the text outside it is shorter than this many times its own.
+LEAST_OUTSIDE, LEAST_BESIDE_COMMENTS = 1.0, 0.1
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCK_TAGS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html "
@@ -40,10 +51,11 @@ _CONTAINERS = frozenset("html body article section main div table ul ol dl td th
 
 
 class Node:
-    __slots__ = ("tag", "parts", "out", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parts", "out", "chars", "tags", "link_chars", "link_tags", "density", "total", "least")
 
-    def __init__(self, tag: str, out: bool = False):
+    def __init__(self, tag: str, out: bool = False, least: float = 0.0):
         self.tag, self.parts, self.out = tag, [], out  # parts: texts and nodes in order of the page
+        self.least = least  # text outside a left-out element, as a multiple of its own, below which it is kept
 
 
 def parse(page: str) -> Node:
@@ -73,22 +85,67 @@ def parse(page: str) -> Node:
                 if stack[i].tag in _CONTAINERS:
                     break
         out = tag in LEFT_OUT_TAGS or (tag == "header" and not any(n.tag in ("article", "main") for n in stack))
+        least = LEAST_OUTSIDE if tag == "form" else 0.0
         if not out and m[4] and tag not in ("body", "article", "main"):
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4])).lower()
-            out = not LEFT_OUT_NAMES.isdisjoint(re.split(r"[\s_-]+", names))
+            names = names.replace("_", "-").split()
+            out = not LEFT_OUT_NAMES.isdisjoint(names)
+            least = LEAST_OUTSIDE if COMMENT_NAMES.isdisjoint(names) else LEAST_BESIDE_COMMENTS
         if tag == "br":
             stack[-1].parts.append(" ")
         if tag == "br" or tag in INLINE_TAGS and not out:
             continue
-        node = Node(tag, out)
+        node = Node(tag, out, least)
         stack[-1].parts.append(node)
         if tag not in VOID_TAGS and not m[4].endswith("/"):
             stack.append(node)
     if at < len(page):
         stack[-1].parts.append(html.unescape(page[at:]))
+    _keep_page_text(root)
     return root
 
 
+def _keep_page_text(root: Node) -> None:
+    """Take back left-out elements that hold the page's text; in a page with article or main elements only theirs counts."""
+
+    def inside(top: Node, article: bool, nested: bool = False) -> tuple[int, list[tuple[Node, bool]]]:
+        """Characters of an element and its left-out ones that can be taken back; ``nested`` counts these in, except comments."""
+        chars, out, todo = 0, [], [(top, article)]
+        while todo:
+            node, article = todo.pop()
+            article = article or node.tag in ("article", "main")
+            for p in node.parts:
+                if isinstance(p, str):
+                    chars += len(p.strip()) if article else 0
+                elif not p.out or nested and p.least == LEAST_OUTSIDE:
+                    todo.append((p, article))
+                elif p.least:
+                    out.append((p, article))
+        return chars, out
+
+    def has_article(top: Node) -> bool:
+        todo = [top]
+        while todo:
+            node = todo.pop()
+            if node.tag in ("article", "main"):
+                return True
+            todo.extend(p for p in node.parts if isinstance(p, Node) and (not p.out or p.least))
+        return False
+
+    outside, out = inside(root, not has_article(root))
+    largest, number = [], 0
+    while out or largest:
+        for node, article in out:
+            number += 1
+            heapq.heappush(largest, (-inside(node, article, nested=True)[0], number, node, article))
+        size, _, node, article = heapq.heappop(largest)
+        out = []
+        if outside < node.least * -size:
+            node.out = False
+            chars, out = inside(node, article)
+            outside += chars
+
+
 def _preorder(root: Node) -> list[Node]:
     todo, out = [root], []
     while todo:

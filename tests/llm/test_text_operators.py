@@ -128,6 +128,18 @@ def test_main_text_leaves_out_what_is_around_the_article():
     assert main_text.main_text("") == "" and main_text.main_text("<p>a  b<p>c") == "a b\n\nc"
 
 
+@pytest.mark.parametrize("start, end", [
+    ("<div class='content has-sidebar'>", "</div>"), ("<div class='no-sidebar'>", "</div>"), ("<div id='search-results'>", "</div>"),
+    ("<div class='search'>", "</div>"), ("<div class=banner><article>", "</article></div>"), ("<form action='/'>", "</form>"),
+    ("<form action='/'><div class=banner>", "</div></form>"),
+    ("<svg-icon name=x></svg-icon><div>", "</div>")])
+def test_main_text_keeps_the_article_whatever_its_wrapper_is_called(start, end):
+    body = [f"Sentence {i} of the article, which is long enough to count." for i in range(6)]
+    page = (f"<html><body><nav><a href='/'>Home</a></nav>{start}<div class='article-header'><h1>Title</h1></div>{''.join(f'<p>{b}</p>' for b in body)}"
+            f"<div class=comments><p>{'A long answer. ' * 40}</p></div>{end}<div class=sidebar><p>More to read</p></div></body></html>")
+    assert main_text.main_text(page) == "\n\n".join(["Title", *body])
+
+
 def test_near_vectors_equal_brute_force(spark):
     r = np.random.default_rng(3)
     base = r.normal(size=(40, 16))
