@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudscope.llm.decontaminate import benchmark_passages
 from fraudscope.llm.domain_score import domain_scores
+from fraudscope.llm.host_reputation import judged_urls
 from fraudscope.llm.jaccard_join import jaccard_components
 from fraudscope.llm.main_text import page_texts
 from fraudscope.llm.near_vectors import near_vector_groups
@@ -17,6 +18,15 @@ from fraudscope.llm.shards import byte_balanced_shards
 from fraudscope.llm.toxicity import toxicity_scores
 from fraudscope.llm.warc import archived_pages
 
+#: An editor's decisions about addresses: verdict, host and its subdomains, start of the path.
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
@@ -71,3 +81,8 @@ def good_text_likeness(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """SentencePiece ids of every document and the text that they decode to, as digests."""
     return piece_digests(piece_codes(_table(spark, base_dir, "documents")))
+
+
+def page_url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether to take or leave out each web page, by the editor's rules and its host's reputation."""
+    return judged_urls(_table(spark, base_dir, "pages"), URL_RULES)
