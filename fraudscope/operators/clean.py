@@ -50,27 +50,28 @@ def binarize_label(c: str, positive: int = 1):
     return lenient_int(c).eqNullSafe(F.lit(positive)).cast("int")
 
 
-def clean_postings(postings: DataFrame, label: str = "fraudulent") -> DataFrame:
-    """Clean distinct postings for profiling and modelling.
+#: Columns of cleaned postings, in order.
+CLEAN_COLUMNS = [
+    "job_id", "employer_id", "posted_at", *FLAG_COLUMNS, "label", "min_salary", "max_salary", *CATEGORY_COLUMNS, "description",
+]
+#: Raw columns that cleaned ones of another name come from.
+CLEANED_FROM = {"label": "fraudulent", "min_salary": "salary_range", "max_salary": "salary_range"}
+
+
+def clean_postings(postings: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+    """Clean distinct postings for profiling and modelling; only the raw columns behind ``columns`` are needed.
 
     Flags become lenient integers, the label becomes 0/1, the salary range is
     split into two bounds, missing categories become ``'Unknown'`` (case and
     spaces kept) and a missing description becomes ``''``. Input must already be
     one row per ``job_id``.
     """
-    require_columns(postings, ["job_id", "employer_id", "posted_at", "salary_range", "description", label]
-                    + FLAG_COLUMNS + CATEGORY_COLUMNS)
-    return postings.select(
-        "job_id",
-        "employer_id",
-        "posted_at",
-        *[lenient_int(c).alias(c) for c in FLAG_COLUMNS],
-        binarize_label(label).alias("label"),
-        range_piece("salary_range", 0).alias("min_salary"),
-        range_piece("salary_range", 1).alias("max_salary"),
-        *[F.coalesce(F.col(c), F.lit("Unknown")).alias(c) for c in CATEGORY_COLUMNS],
-        F.coalesce(F.col("description"), F.lit("")).alias("description"),
-    )
+    require_columns(postings, [CLEANED_FROM.get(c, c) for c in columns])
+    made = {c: lenient_int(c) for c in FLAG_COLUMNS} | {
+        "label": binarize_label("fraudulent"), "min_salary": range_piece("salary_range", 0), "max_salary": range_piece("salary_range", 1)}
+    missing = dict.fromkeys(CATEGORY_COLUMNS, "Unknown") | {"description": ""}
+    cleaned = postings.select(*[made.get(c, F.col(c)).alias(c) for c in columns])
+    return fill_missing(cleaned, {c: v for c, v in missing.items() if c in columns})
 
 
 def fill_missing(df: DataFrame, values: dict[str, object]) -> DataFrame:

@@ -100,8 +100,11 @@ def assemble(
 
 
 def class_one_probability(predictions: DataFrame, out: str = "probability_1") -> DataFrame:
-    """Add the class-1 probability and a decision that is 1 exactly when it exceeds 0.5."""
-    p = vector_to_array(F.col("probability"))[1]
+    """Add the class-1 probability and a decision that is 1 exactly when it exceeds 0.5.
+
+    A model fitted on rows of class 0 alone knows no other class; its probability is 0.
+    """
+    p = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
     return predictions.withColumn(out, p).withColumn("decision", (F.col(out) > 0.5).cast("int"))
 
 

@@ -103,7 +103,7 @@ def top_values(df: DataFrame, columns: Sequence[str], k: int = 5) -> DataFrame:
 def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact number of distinct values per column, NULL counting as one value; 0 for an empty table."""
     counts = value_counts(df, columns).groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
-    listed = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    listed = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
     return listed.join(counts, "column_name", "left").select(
         "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("distinct_values"))
 

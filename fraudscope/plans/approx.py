@@ -24,6 +24,6 @@ def approx_top_category_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_salary_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate 1%, 25%, 50%, 75% and 99% points of the upper salary per cleaned label."""
-    stated = cleaned_postings(spark, base_dir).where(F.col("max_salary").isNotNull())
+    stated = cleaned_postings(spark, base_dir, "label", "max_salary").where(F.col("max_salary").isNotNull())
     out = approx.approx_quantiles(stated, ["label"], "max_salary", QUANTILES)
     return out.select("label", F.col("quantile").cast("double"), F.col("value").cast("int"))

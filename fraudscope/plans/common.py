@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudscope.operators.clean import clean_postings, distinct_by_key
+from fraudscope.operators.clean import CLEAN_COLUMNS, CLEANED_FROM, clean_postings, distinct_by_key, project
 from fraudscope.sources.readers import read_table, table_path
 from fraudscope.sources.schemas import SCHEMAS
 
@@ -14,14 +14,24 @@ def load(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     return read_table(spark, table_path(base_dir, table), SCHEMAS[table])
 
 
-def distinct_postings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw postings, one row per ``job_id`` (repeated deliveries are exact copies)."""
-    return distinct_by_key(load(spark, base_dir, "job_postings"), "job_id")
+def distinct_postings(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Raw postings, one row per ``job_id`` (repeated deliveries are exact copies), with ``job_id`` and ``columns``, or all.
+
+    Copies are compared in the chosen columns only, so no other is read or shuffled.
+    """
+    postings = load(spark, base_dir, "job_postings")
+    if columns:
+        postings = project(postings, list(dict.fromkeys(["job_id", *columns])))
+    return distinct_by_key(postings, "job_id")
 
 
-def cleaned_postings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct postings with lenient flags, 0/1 label, salary bounds and imputed categories."""
-    return clean_postings(distinct_postings(spark, base_dir))
+def cleaned_postings(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Distinct postings with lenient flags, 0/1 label, salary bounds and imputed categories.
+
+    ``columns`` names the wanted ones besides ``job_id``; without any, all are returned.
+    """
+    wanted = list(dict.fromkeys(["job_id", *columns])) if columns else CLEAN_COLUMNS
+    return clean_postings(distinct_postings(spark, base_dir, *(CLEANED_FROM.get(c, c) for c in wanted)), wanted)
 
 
 def distinct_events(spark: SparkSession, base_dir: str, where=None, columns=None) -> DataFrame:

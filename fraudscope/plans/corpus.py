@@ -6,20 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudscope.operators import corpus
+from fraudscope.operators.clean import binarize_label
 from fraudscope.plans.common import cleaned_postings, distinct_postings, load
 
 
-def _labelled_raw_text(spark: SparkSession, base_dir: str) -> DataFrame:
-    raw = distinct_postings(spark, base_dir).select("job_id", "description")
-    labels = cleaned_postings(spark, base_dir).select("job_id", "label")
-    return raw.join(labels, "job_id")
-
-
 def watch_term_fraud_lift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per distinct watch term: postings whose description words contain it, and their fraud share."""
     terms_table = load(spark, base_dir, "watch_terms")
     terms = corpus.term_array(terms_table)
-    postings = _labelled_raw_text(spark, base_dir).withColumn("__terms", terms)
+    postings = distinct_postings(spark, base_dir, "description", "fraudulent").select(
+        "job_id", "description", binarize_label("fraudulent").alias("label"), terms.alias("__terms"))
     hits = postings.select(
         "job_id", "label", F.explode(corpus.matched_terms("description", F.col("__terms"))).alias("term")
     )
@@ -39,13 +35,13 @@ def watch_term_fraud_lift(spark: SparkSession, base_dir: str) -> DataFrame:
 def watch_term_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word positions of watch terms inside each distinct posting's description."""
     terms = corpus.term_array(load(spark, base_dir, "watch_terms"))
-    return corpus.term_hits(distinct_postings(spark, base_dir), "job_id", "description", terms)
+    return corpus.term_hits(distinct_postings(spark, base_dir, "description"), "job_id", "description", terms)
 
 
 def plain_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per cleaned industry: description words, and words free of < > & $."""
     words, plain = corpus.plain_word_counts("description", "<>&$")
-    per_posting = cleaned_postings(spark, base_dir).select("industry", words.alias("w"), plain.alias("p"))
+    per_posting = cleaned_postings(spark, base_dir, "industry", "description").select("industry", words.alias("w"), plain.alias("p"))
     return per_posting.groupBy("industry").agg(
         F.sum("w").cast("bigint").alias("words"), F.sum("p").cast("bigint").alias("plain_words")
     )
@@ -53,7 +49,7 @@ def plain_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def title_letter_peaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per posting title: the top single-vowel count, top single-consonant count and their sum."""
-    titled = distinct_postings(spark, base_dir).where(F.col("title").isNotNull())
+    titled = distinct_postings(spark, base_dir, "title").where(F.col("title").isNotNull())
     vowel, consonant = corpus.letter_peaks("title")
     return titled.select(
         "job_id", vowel.cast("int").alias("top_vowel"), consonant.cast("int").alias("top_consonant"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudscope.functions.parsing import lenient_int
 from fraudscope.operators import sequences
+from fraudscope.operators.clean import filter_class
 from fraudscope.plans.common import cleaned_postings, load
 
 SALARY_MARGIN = 5000
@@ -16,9 +17,9 @@ SALARY_BUCKET = 1000
 
 def near_top_salary_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Postings whose upper salary is within 5,000 of their employer's highest."""
-    stated = cleaned_postings(spark, base_dir).where(
+    stated = cleaned_postings(spark, base_dir, "employer_id", "max_salary").where(
         F.col("employer_id").isNotNull() & F.col("max_salary").isNotNull()
-    ).select("job_id", "employer_id", "max_salary")
+    )
     flagged = sequences.near_group_max(stated, "employer_id", "max_salary", SALARY_MARGIN, "near_top")
     return flagged.select("job_id", "employer_id", "max_salary", "near_top")
 
@@ -33,9 +34,9 @@ def employer_largest_logo(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def salary_rank_vs_legit(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each fraudulent posting, how many legitimate upper salaries lie strictly below its own."""
-    clean = cleaned_postings(spark, base_dir).where(F.col("max_salary").isNotNull())
-    population = clean.where(F.col("label") == 0).select("max_salary")
-    probes = clean.where(F.col("label") == 1).select("job_id", "max_salary")
+    clean = cleaned_postings(spark, base_dir, "label", "max_salary").where(F.col("max_salary").isNotNull())
+    population = filter_class(clean, "label", 0).select("max_salary")
+    probes = filter_class(clean, "label", 1).select("job_id", "max_salary")
     return sequences.count_below(population, probes, "max_salary", SALARY_BUCKET, "below").select(
         "job_id", "max_salary", "below"
     )
@@ -46,7 +47,7 @@ def employer_fraud_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Postings are counted per employer first, so an employer with many of them is one row of the join.
     """
-    counts = cleaned_postings(spark, base_dir).groupBy("employer_id").agg(
+    counts = cleaned_postings(spark, base_dir, "employer_id", "label").groupBy("employer_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("label").alias("bad"))
     employers = load(spark, base_dir, "employers").select("employer_id", "country", lenient_int("verified").alias("verified"))
     placed = counts.join(employers, "employer_id", "left").withColumn("country", F.coalesce("country", F.lit("Unknown")))

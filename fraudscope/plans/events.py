@@ -56,7 +56,7 @@ def report_rate_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
         .groupBy("job_id")
         .agg(F.count(F.lit(1)).alias("reports"))
     )
-    postings = cleaned_postings(spark, base_dir).select("job_id", "label")
+    postings = cleaned_postings(spark, base_dir, "label")
     joined = postings.join(reports, "job_id", "left")
     return joined.groupBy("label").agg(
         F.count(F.lit(1)).cast("bigint").alias("postings"),

@@ -17,12 +17,14 @@ COLLAPSED = ["industry", "function"]
 RARE_BELOW = 100
 CODE_COLUMNS = [f"{c}_code" for c in CATEGORY_COLUMNS]
 TEXT_BUCKETS = 1000
+#: Cleaned columns that the eight slots and the label are made from.
+FEATURE_SOURCES = [*FLAG_COLUMNS, *CATEGORY_COLUMNS, "label"]
 
 
 def fit_category_codes(spark: SparkSession, base_dir: str) -> encode.CodeMaps:
     """Fit the category encoding on all distinct cleaned postings and store it."""
     return encode.fit_and_store(
-        cleaned_postings(spark, base_dir), CATEGORY_COLUMNS, run_dir(spark, "code-maps"), collapse=COLLAPSED, min_count=RARE_BELOW
+        cleaned_postings(spark, base_dir, *CATEGORY_COLUMNS), CATEGORY_COLUMNS, run_dir(spark, "code-maps"), collapse=COLLAPSED, min_count=RARE_BELOW
     )
 
 
@@ -35,7 +37,7 @@ def structured_features(clean: DataFrame, maps: encode.CodeMaps) -> DataFrame:
 def structured_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write and return the eight-slot feature table; the encoding is kept beside it."""
     maps = fit_category_codes(spark, base_dir)
-    features = structured_features(cleaned_postings(spark, base_dir), maps)
+    features = structured_features(cleaned_postings(spark, base_dir, *FEATURE_SOURCES), maps)
     return write_table(features, job_dir(spark, "structured_features", table_path(base_dir, "job_postings")))
 
 
@@ -46,7 +48,7 @@ def category_code_map(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def posting_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct postings with their label and token array."""
-    clean = cleaned_postings(spark, base_dir).select("job_id", "label", "description")
+    clean = cleaned_postings(spark, base_dir, "label", "description")
     return text.token_arrays(clean, "description", "tokens").drop("description")
 
 
@@ -92,13 +94,13 @@ def top_terms_by_class(spark: SparkSession, base_dir: str, k: int = 20) -> DataF
 
 def train_test_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reproducible 80/20 train/test assignment of distinct postings, seed 6944."""
-    ids = distinct_postings(spark, base_dir).select("job_id")
+    ids = distinct_postings(spark, base_dir, "job_id")
     return sampling.train_test_split(ids, "job_id", 0.8, sampling.DEFAULT_SEED, "split")
 
 
 def balanced_training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Copies of each training posting in the class-balanced training set (copies > 0)."""
-    clean = cleaned_postings(spark, base_dir).select("job_id", "label")
+    clean = cleaned_postings(spark, base_dir, "label")
     train = sampling.train_test_split(clean, "job_id").where(F.col("split") == "train").drop("split")
     copies = sampling.oversample_copies(train, "label", "job_id")
     return copies.where(F.col("copies") > 0).select("job_id", "label", "copies")

@@ -14,11 +14,12 @@ from fraudscope.operators.ranking import positions_within
 from fraudscope.plans.common import cleaned_postings
 from fraudscope.plans.features import (
     CODE_COLUMNS,
+    FEATURE_SOURCES,
     TEXT_BUCKETS,
     fit_category_codes,
     structured_features,
 )
-from fraudscope.session import job_dir
+from fraudscope.session import job_dir, stored
 from fraudscope.sources.readers import table_path
 from fraudscope.sources.schemas import CATEGORY_COLUMNS, FLAG_COLUMNS
 from fraudscope.sources.writers import write_table
@@ -48,7 +49,7 @@ def _predict(model, rows: DataFrame) -> DataFrame:
 
 def _split(spark: SparkSession, base_dir: str):
     maps = fit_category_codes(spark, base_dir)
-    features = structured_features(cleaned_postings(spark, base_dir), maps)
+    features = structured_features(cleaned_postings(spark, base_dir, *FEATURE_SOURCES), maps)
     vectors = sampling.train_test_split(structured_vectors(features, maps), "job_id")
     train = vectors.where(F.col("split") == "train").persist()
     test = vectors.where(F.col("split") == "test").persist()
@@ -93,8 +94,10 @@ def gradient_boosting_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _evaluate(predictions: DataFrame, group: list[str]) -> DataFrame:
-    auc = metrics.roc_auc(predictions, "label", "probability", group)
-    labels = metrics.confusion_metrics(predictions, "label", "prediction", group)
+    # Predictions repeat much, so their counts are small; every metric then comes from these.
+    counts = stored(predictions.groupBy(*group, "label", "probability", "prediction").agg(F.count("*").alias("n")), "prediction-counts")
+    auc = metrics.roc_auc(counts, "label", "probability", group, weight="n")
+    labels = metrics.confusion_metrics(counts, "label", "prediction", group, weight="n")
     return labels.join(auc, group)
 
 
@@ -118,7 +121,7 @@ def text_vectors(spark: SparkSession, base_dir: str, rows: DataFrame, maps: enco
     The IDF weights are fitted on all distinct postings, as in the text feature
     table; the vector stays sparse.
     """
-    tokens = text.token_arrays(cleaned_postings(spark, base_dir).select("job_id", "description"))
+    tokens = text.token_arrays(cleaned_postings(spark, base_dir, "description"))
     hashed = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=TEXT_BUCKETS).transform(tokens)
     weights = IDF(inputCol="tf", outputCol="tfidf").fit(hashed).transform(hashed).select("job_id", "tfidf")
     joined = rows.drop("features").join(weights, "job_id")
@@ -175,13 +178,13 @@ def employer_holdout(clean: DataFrame) -> DataFrame:
 
 def employer_temporal_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Position of each posting within its employer by posting time, and the holdout flag."""
-    return employer_holdout(cleaned_postings(spark, base_dir))
+    return employer_holdout(cleaned_postings(spark, base_dir, "employer_id", "posted_at"))
 
 
 def temporal_holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train the five classifiers on employers' earlier postings, test on their later ones."""
     maps = fit_category_codes(spark, base_dir)
-    clean = cleaned_postings(spark, base_dir)
+    clean = cleaned_postings(spark, base_dir, "employer_id", "posted_at", *FEATURE_SOURCES)
     flags = employer_holdout(clean).select("job_id", "holdout")
     vectors = structured_vectors(structured_features(clean, maps), maps).join(flags, "job_id")
     train = vectors.where(~F.col("holdout")).persist()
@@ -237,7 +240,7 @@ def naive_bayes_closed_form(features: DataFrame, slots: list[str], label: str =
 def naive_bayes_parameters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fitted naive Bayes log priors and log feature weights on all postings' eight slots."""
     maps = fit_category_codes(spark, base_dir)
-    features = structured_features(cleaned_postings(spark, base_dir), maps)
+    features = structured_features(cleaned_postings(spark, base_dir, *FEATURE_SOURCES), maps)
     return naive_bayes_closed_form(features, FLAG_COLUMNS + CODE_COLUMNS)
 
 
@@ -250,10 +253,10 @@ def fit_scoring_model(spark: SparkSession, base_dir: str, model_name: str = "ran
     """Fit ``model_name`` on all labelled distinct postings; save it with its encodings."""
     path = scoring_model_dir(spark, base_dir, model_name)
     maps = encode.fit_and_store(
-        cleaned_postings(spark, base_dir), CATEGORY_COLUMNS, os.path.join(path, "encoding"),
+        cleaned_postings(spark, base_dir, *CATEGORY_COLUMNS), CATEGORY_COLUMNS, os.path.join(path, "encoding"),
         collapse=["industry", "function"], min_count=100,
     )
-    vectors = structured_vectors(structured_features(cleaned_postings(spark, base_dir), maps), maps)
+    vectors = structured_vectors(structured_features(cleaned_postings(spark, base_dir, *FEATURE_SOURCES), maps), maps)
     bins = models.max_bins_for(_levels(maps, CATEGORY_COLUMNS), 400)
     model = models.make_estimator(model_name, max_bins=bins).fit(vectors)
     model.write().overwrite().save(os.path.join(path, "model"))
@@ -276,5 +279,5 @@ def score_with_saved(clean: DataFrame, path: str, model_name: str) -> DataFrame:
 def score_postings(spark: SparkSession, base_dir: str, model_name: str = "random_forest") -> DataFrame:
     """Fit the chosen model on all postings, save it, and write a score for every posting."""
     path = fit_scoring_model(spark, base_dir, model_name)
-    scored = score_with_saved(cleaned_postings(spark, base_dir), path, model_name)
+    scored = score_with_saved(cleaned_postings(spark, base_dir, *FEATURE_SOURCES), path, model_name)
     return write_table(scored, os.path.join(path, "scores"))

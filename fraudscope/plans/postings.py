@@ -70,18 +70,18 @@ def category_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rare_category_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Industry and function values held by fewer than 100 distinct postings."""
-    return profile.rare_values(cleaned_postings(spark, base_dir), ["industry", "function"], 100)
+    return profile.rare_values(cleaned_postings(spark, base_dir, "industry", "function"), ["industry", "function"], 100)
 
 
 def class_balance_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class sizes of the cleaned label, the majority and the oversampling ratio."""
-    return profile.class_ratio(cleaned_postings(spark, base_dir), "label")
+    return profile.class_ratio(cleaned_postings(spark, base_dir, "label"), "label")
 
 
 def fraud_rate_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Postings, fraudulent postings and fraud rate per value of each category column."""
-    clean = cleaned_postings(spark, base_dir)
-    long = clean.select("label", *CATEGORY_COLUMNS).unpivot(["label"], CATEGORY_COLUMNS, "column_name", "value")
+    clean = cleaned_postings(spark, base_dir, "label", *CATEGORY_COLUMNS)
+    long = clean.drop("job_id").unpivot(["label"], CATEGORY_COLUMNS, "column_name", "value")
     return long.groupBy("column_name", "value").agg(
         F.count(F.lit(1)).cast("bigint").alias("postings"),
         F.count_if(F.col("label") == 1).cast("bigint").alias("fraudulent"),
@@ -91,7 +91,7 @@ def fraud_rate_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def salary_stats_by_class(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per cleaned label: postings, how many state each salary bound, and their means."""
-    return cleaned_postings(spark, base_dir).groupBy("label").agg(
+    return cleaned_postings(spark, base_dir, "label", "min_salary", "max_salary").groupBy("label").agg(
         F.count(F.lit(1)).cast("bigint").alias("postings"),
         F.count("min_salary").cast("bigint").alias("with_min"),
         F.count("max_salary").cast("bigint").alias("with_max"),
@@ -120,7 +120,7 @@ def standardize(df: DataFrame, columns: dict[str, str]) -> DataFrame:
 
 def salary_standardize(spark: SparkSession, base_dir: str) -> DataFrame:
     """Salary bounds of every distinct posting, NULL as 0, standardised over all postings."""
-    clean = cleaned_postings(spark, base_dir).select("job_id", "min_salary", "max_salary")
+    clean = cleaned_postings(spark, base_dir, "min_salary", "max_salary")
     scaled = standardize(clean, {"min_salary": "scaled_min_salary", "max_salary": "scaled_max_salary"})
     return scaled.select("job_id", "scaled_min_salary", "scaled_max_salary")
 
@@ -131,7 +131,7 @@ def employer_fraud_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     Postings are aggregated per employer before the join, so one employer that
     posts a large share of all postings never becomes a hot join key.
     """
-    per_employer = cleaned_postings(spark, base_dir).groupBy("employer_id").agg(
+    per_employer = cleaned_postings(spark, base_dir, "employer_id", "label").groupBy("employer_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("postings"),
         F.count_if(F.col("label") == 1).cast("bigint").alias("fraudulent"),
     )

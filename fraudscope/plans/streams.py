@@ -73,5 +73,5 @@ def stream_score_log_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every production model's metrics, kept current over the score-log stream."""
     source = table_path(base_dir, "score_log")
     target, checkpoint = _paths(spark, "stream_score_metrics", source, table_path(base_dir, "job_postings"))
-    labels = cleaned_postings(spark, base_dir).select("job_id", "label")
+    labels = cleaned_postings(spark, base_dir, "label")
     return scores.run_score_log_metrics(spark, source, labels, target, checkpoint)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fraudscope.plans import corpus, employers, events, postings, scores
+from fraudscope.plans import corpus, employers, events, features, postings, scores
 
 
 def executed_plan(df) -> str:
@@ -41,3 +41,13 @@ def test_event_filters_and_columns_reach_the_scan(spark, sf_small):
     # Comparing whole rows lets the join key's filter reach the scan as well.
     assert "EqualTo(event_type,report), IsNotNull(job_id)]" in plan
     assert "ReadSchema: struct<event_id:bigint,job_id:bigint,event_type:string>" in plan
+
+
+@pytest.mark.parametrize("job, columns", [
+    (features.train_test_assignment, "job_id:bigint"),
+    (postings.class_balance_ratio, "job_id:bigint,fraudulent:string"),
+    (postings.salary_stats_by_class, "job_id:bigint,salary_range:string,fraudulent:string"),
+    (corpus.title_letter_peaks, "job_id:bigint,title:string"),
+], ids=lambda x: getattr(x, "__name__", ""))
+def test_only_needed_columns_are_read(spark, sf_small, job, columns):
+    assert f"ReadSchema: struct<{columns}>" in executed_plan(job(spark, sf_small))
