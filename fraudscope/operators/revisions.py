@@ -9,7 +9,7 @@ repeating a revision changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudscope.operators.clean import distinct_by_key
@@ -84,3 +84,18 @@ def merge_revisions(state: DataFrame, revisions: DataFrame, columns: list[str])
 def live_rows(state: DataFrame, columns: list[str]) -> DataFrame:
     """The postings visible in a stateful table: no tombstones, posting columns only."""
     return state.where(~F.col("deleted")).select(*columns)
+
+
+def revision_history(postings: DataFrame, revisions: DataFrame) -> DataFrame:
+    """``(job_id, valid_from, valid_to, *REVISED)``: what every posting said, and from when until when.
+
+    The posting as first known has no ``valid_from``, the current version no ``valid_to``
+    (which is exclusive). A delete ends a version without starting one. Of revisions of a
+    posting at one moment only the one with the largest id counts.
+    """
+    decided = counted_revisions(revisions).groupBy("job_id", F.col("changed_at").alias("valid_from")).agg(
+        F.max(F.struct("revision_id", "op", *REVISED)).alias("r")).select("job_id", "valid_from", "r.op", *[f"r.{c}" for c in REVISED])
+    first = postings.select("job_id", F.lit(None).cast("timestamp").alias("valid_from"), F.lit("upsert").alias("op"), *REVISED)
+    following = Window.partitionBy("job_id").orderBy(F.asc_nulls_first("valid_from"))
+    versions = first.unionByName(decided).withColumn("valid_to", F.lead("valid_from").over(following))
+    return versions.where(F.col("op") == "upsert").select("job_id", "valid_from", "valid_to", *REVISED)

@@ -108,7 +108,7 @@ def longest_distinct_run(df: DataFrame, key: str, order: Sequence[str], symbol:
 
 
 def nesting_validate(
-    df: DataFrame, key: str, order: Sequence[str], kind: str, is_open: str
+    df: DataFrame, key: str | Sequence[str], order: Sequence[str], kind: str, is_open: str, keys: DataFrame | None = None
 ) -> DataFrame:
     """Per key: marker count and whether open/close markers nest with matching kinds.
 
@@ -117,14 +117,18 @@ def nesting_validate(
     close on the same level is the open it closes. Valid when d never drops
     below 0, ends at 0 and every close's kind equals that open's kind. A NULL
     kind or flag is invalid.
+
+    A key without markers gives no row, unless ``keys`` lists it: an empty sequence has 0
+    markers and is not valid.
     """
+    by = [key] if isinstance(key, str) else list(key)
     order = list(order)
-    numbered = df.withColumn("__pos", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    numbered = df.withColumn("__pos", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     step = F.when(F.col(is_open), 1).otherwise(-1)
-    running = Window.partitionBy(key).orderBy("__pos").rowsBetween(Window.unboundedPreceding, 0)
+    running = Window.partitionBy(*by).orderBy("__pos").rowsBetween(Window.unboundedPreceding, 0)
     depth = numbered.withColumn("__d", F.sum(step).over(running))
     level = depth.withColumn("__level", F.when(F.col(is_open), F.col("__d")).otherwise(F.col("__d") + 1))
-    same_level = Window.partitionBy(key, "__level").orderBy("__pos")
+    same_level = Window.partitionBy(*by, "__level").orderBy("__pos")
     matched = level.withColumn(
         "__ok",
         F.when(
@@ -135,7 +139,7 @@ def nesting_validate(
         & F.col(kind).isNotNull()
         & F.col(is_open).isNotNull(),
     )
-    return matched.groupBy(key).agg(
+    judged = matched.groupBy(*by).agg(
         F.count(F.lit(1)).cast("int").alias("markers"),
         (
             (F.min("__d") >= 0)
@@ -143,6 +147,9 @@ def nesting_validate(
             & F.bool_and("__ok")
         ).alias("valid"),
     )
+    if keys is None:
+        return judged
+    return keys.select(*by).distinct().join(judged, by, "left").fillna({"markers": 0, "valid": False})
 
 
 def near_group_max(df: DataFrame, key: str, value: str, margin: float, out: str = "near_top") -> DataFrame:

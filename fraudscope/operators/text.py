@@ -9,34 +9,58 @@ bucket count), which SQL ``hash`` does not reproduce. Everything runs in the JVM
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: What survives cleaning: ASCII letters and white space.
+#: What cleaning deletes: all but ASCII letters and white space ...
 NON_LETTERS = r"[^a-zA-Z\s]"
+#: ... or all but letters of any script, their combining marks and white space.
+NON_UNICODE_LETTERS = r"[^\p{L}\p{M}\s]"
 
 
-def clean_letters(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
-    """Delete every character that is not an ASCII letter or white space.
+def clean_letters(df: DataFrame, col: str, out: str | None = None, unicode: bool = False) -> DataFrame:
+    """Delete every character that is not a letter or white space, so ``'e-mail'`` becomes ``'email'``; case is kept.
 
-    Accents, digits, apostrophes and hyphens go, so ``'e-mail'`` becomes
-    ``'email'``; case is kept.
+    With ``unicode`` letters of all scripts stay, accents included; else only A-Z and a-z do.
     """
-    return df.withColumn(out or col, F.regexp_replace(F.coalesce(F.col(col), F.lit("")), NON_LETTERS, ""))
+    pattern = NON_UNICODE_LETTERS if unicode else NON_LETTERS
+    return df.withColumn(out or col, F.regexp_replace(F.coalesce(F.col(col), F.lit("")), pattern, ""))
 
 
-def token_arrays(df: DataFrame, text_col: str = "description", out: str = "tokens") -> DataFrame:
-    """Add ``out``: the cleaned, lower-cased, stop-word-free tokens of ``text_col``.
+def token_arrays(
+    df: DataFrame, text_col: str = "description", out: str = "tokens", unicode: bool = False, drop_empty: bool = False, words: Sequence[str] | None = None,
+) -> DataFrame:
+    """Add ``out``: the cleaned, lower-cased tokens of ``text_col`` without stop words.
 
-    A NULL text counts as ``''``, which gives one empty token.
+    ``words`` are the stop words, MLlib's English ones by default. A NULL text counts as
+    ``''``. Neighbouring white space, and an empty text, give empty tokens, unless ``drop_empty``.
     """
-    cleaned = clean_letters(df, text_col, "__clean")
-    words = Tokenizer(inputCol="__clean", outputCol="__words").transform(cleaned)
-    kept = StopWordsRemover(inputCol="__words", outputCol=out).transform(words)
+    cleaned = clean_letters(df, text_col, "__clean", unicode)
+    split = Tokenizer(inputCol="__clean", outputCol="__words").transform(cleaned)
+    options = {} if words is None else {"stopWords": list(words)}
+    kept = StopWordsRemover(inputCol="__words", outputCol=out, **options).transform(split)
+    if drop_empty:
+        kept = kept.withColumn(out, F.array_remove(out, ""))
     return kept.drop("__clean", "__words")
 
 
+def top_keywords(tokens: DataFrame, documents: DataFrame, key: str = "job_id", k: int = 10) -> DataFrame:
+    """``(key, rank, word, tf, postings, weight)``: the ``k`` words of each document that weigh most.
+
+    ``weight = tf * ln((N + 1) / (postings + 1))`` with N the rows of ``documents`` and ``postings``
+    those that hold the word. Weights are compared to nine decimals; ties go by the word.
+    """
+    counts = tokens.select(key, F.explode("tokens").alias("word")).groupBy(key, "word").agg(F.count("*").alias("tf"))
+    frequencies = counts.groupBy("word").agg(F.count("*").alias("postings"))
+    total = documents.agg(F.count("*").cast("double")).scalar()
+    weighed = counts.join(frequencies, "word").withColumn("weight", F.col("tf") * F.log((total + 1) / (F.col("postings") + 1)))
+    order = Window.partitionBy(key).orderBy(F.desc(F.round("weight", 9)), "word")
+    return weighed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(key, "rank", "word", "tf", "postings", "weight")
+
+
 def token_rows(df: DataFrame, key: str = "job_id", tokens: str = "tokens") -> DataFrame:
     """One row per kept token: ``key``, ``pos`` (0-based among kept tokens), ``token``."""
     return df.select(key, F.posexplode(tokens).alias("pos", "token")).withColumn("pos", F.col("pos").cast("int"))

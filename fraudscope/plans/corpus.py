@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudscope.operators import corpus
+from fraudscope.operators import corpus, neighbours, text
 from fraudscope.operators.clean import binarize_label
 from fraudscope.plans.common import cleaned_postings, distinct_postings, load
+from fraudscope.plans.features import description_words
 
 
 def watch_term_fraud_lift(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,3 +56,10 @@ def title_letter_peaks(spark: SparkSession, base_dir: str) -> DataFrame:
         "job_id", vowel.cast("int").alias("top_vowel"), consonant.cast("int").alias("top_consonant"),
         (vowel + consonant).cast("int").alias("peak_sum"),
     )
+
+
+def watch_term_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each watch term the ten description words that are used most like it, as candidates for the list."""
+    cleaned = text.token_arrays(load(spark, base_dir, "watch_terms"), "term", unicode=True, drop_empty=True)
+    terms = cleaned.where(F.size("tokens") == 1).select(F.col("tokens")[0].alias("term")).distinct()
+    return neighbours.nearest_words(neighbours.word_vectors(description_words(spark, base_dir)), terms)

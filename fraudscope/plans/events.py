@@ -9,7 +9,7 @@ from fraudscope.functions.calendar import utc_day
 from fraudscope.operators import sequences
 from fraudscope.operators.approx import approx_distinct
 from fraudscope.operators.clean import distinct_by_key
-from fraudscope.plans.common import cleaned_postings, distinct_events, load
+from fraudscope.plans.common import cleaned_postings, distinct_events, distinct_postings, load
 from fraudscope.session import job_dir
 from fraudscope.sources.readers import table_path
 from fraudscope.sources.schemas import BOARD_EVENTS
@@ -107,17 +107,37 @@ def longest_distinct_session_stretch(spark: SparkSession, base_dir: str) -> Data
     return sequences.longest_distinct_run(events, "session_id", ["ts", "event_id"], "event_type")
 
 
-def apply_flow_validate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per session with markers: whether application and upload markers nest in matching pairs."""
-    markers = distinct_events(
-        spark, base_dir, where=F.col("event_type").isin(MARKERS), columns=["session_id", "ts", "event_type"]
-    )
-    shaped = markers.select(
-        "session_id", "ts", "event_id",
+def _markers(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Application and upload markers with ``columns``, their kind and whether they open."""
+    events = distinct_events(spark, base_dir, where=F.col("event_type").isin(MARKERS), columns=["ts", "event_type", *columns])
+    return events.select(
+        *columns, "ts", "event_id",
         F.substring_index("event_type", "_", 1).alias("kind"),
         F.col("event_type").endswith("_open").alias("is_open"),
     )
-    return sequences.nesting_validate(shaped, "session_id", ["ts", "event_id"], "kind", "is_open")
+
+
+def apply_flow_validate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per session with markers: whether application and upload markers nest in matching pairs."""
+    return sequences.nesting_validate(_markers(spark, base_dir, "session_id"), "session_id", ["ts", "event_id"], "kind", "is_open")
+
+
+def posting_application_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per posting: visits with a well-formed application, with a broken one and without any.
+
+    A visit is what one session did on one posting. A form that often leaves broken
+    applications is probably faulty.
+    """
+    visit = ["session_id", "job_id"]
+    on_postings = F.col("job_id").isNotNull()
+    markers = _markers(spark, base_dir, *visit).where(on_postings)
+    visits = load(spark, base_dir, "board_events").where(on_postings)
+    judged = sequences.nesting_validate(markers, visit, ["ts", "event_id"], "kind", "is_open", keys=visits)
+    counts = judged.groupBy("job_id").agg(
+        F.count("*").alias("visits"), F.count_if("valid").alias("valid"),
+        F.count_if(~F.col("valid") & (F.col("markers") > 0)).alias("broken"), F.count_if(F.col("markers") == 0).alias("empty"))
+    return distinct_postings(spark, base_dir, "job_id").join(counts, "job_id", "left").fillna(0).withColumn(
+        "valid_rate", F.when(F.col("visits") > 0, F.col("valid") / F.col("visits")))
 
 
 def approx_seekers_per_posting(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -81,25 +81,45 @@ SELECT session_id, CAST(max(t) AS INTEGER) AS events, CAST(max(t - s + 1) AS INT
 GROUP BY session_id
 """
 
-#: apply_flow_validate: replay each session's markers on a stack.
-APPLY_FLOW_VALIDATE_SQL = f"""
-WITH RECURSIVE m AS (
-  SELECT session_id, row_number() OVER (PARTITION BY session_id ORDER BY ts, event_id) AS i,
+
+
+def _replayed(keys: str) -> str:
+    """Markers replayed on a stack for every value of ``keys``."""
+    return f"""
+m AS (
+  SELECT {keys}, row_number() OVER (PARTITION BY {keys} ORDER BY ts, event_id) AS i,
     split_part(event_type, '_', 1) AS kind, event_type LIKE '%\\_open' ESCAPE '\\' AS is_open
   FROM {_EVENTS} WHERE event_type IN ('apply_open', 'apply_close', 'upload_open', 'upload_close')),
-walk(session_id, i, stack, ok) AS (
-  SELECT DISTINCT session_id, CAST(0 AS BIGINT), CAST([] AS VARCHAR[]), true FROM m
+walk AS (
+  SELECT DISTINCT {keys}, CAST(0 AS BIGINT) AS i, CAST([] AS VARCHAR[]) AS stack, true AS ok FROM m
   UNION ALL
-  SELECT w.session_id, w.i + 1,
+  SELECT {", ".join("w." + k.strip() for k in keys.split(","))}, w.i + 1,
     CASE WHEN m.is_open THEN list_append(w.stack, m.kind)
          WHEN len(w.stack) = 0 THEN w.stack
          ELSE list_slice(w.stack, 1, len(w.stack) - 1) END,
     w.ok AND (m.is_open OR (len(w.stack) > 0 AND w.stack[len(w.stack)] = m.kind))
-  FROM walk w JOIN m ON m.session_id = w.session_id AND m.i = w.i + 1)
+  FROM walk w JOIN m ON {" AND ".join(f"m.{k.strip()} = w.{k.strip()}" for k in keys.split(","))} AND m.i = w.i + 1)"""
+
+
+#: apply_flow_validate: replay each session's markers on a stack.
+APPLY_FLOW_VALIDATE_SQL = f"""
+WITH RECURSIVE {_replayed("session_id")}
 SELECT session_id, CAST(max(i) AS INTEGER) AS markers, arg_max(ok AND len(stack) = 0, i) AS valid
 FROM walk WHERE i > 0 GROUP BY session_id
 """
 
+#: posting_application_outcomes: visits of each posting by what a replay of their markers leaves.
+POSTING_APPLICATION_OUTCOMES_SQL = f"""
+WITH RECURSIVE {_replayed("session_id, job_id")},
+j AS (SELECT session_id, job_id, arg_max(ok AND len(stack) = 0, i) AS valid FROM walk WHERE i > 0 GROUP BY ALL),
+v AS (SELECT DISTINCT session_id, job_id FROM board_events WHERE job_id IS NOT NULL),
+c AS (SELECT job_id, count(*) AS visits, count_if(valid) AS valid, count_if(NOT valid) AS broken, count_if(valid IS NULL) AS empty
+      FROM v LEFT JOIN j USING (session_id, job_id) GROUP BY job_id)
+SELECT job_id, coalesce(visits, 0) AS visits, coalesce(valid, 0) AS valid, coalesce(broken, 0) AS broken, coalesce(empty, 0) AS empty,
+  coalesce(valid, 0) / visits AS valid_rate
+FROM (SELECT DISTINCT job_id FROM job_postings) LEFT JOIN c USING (job_id)
+"""
+
 
 def _step(kind: str, before: str) -> str:
     return (f"SELECT p.session_id, min(pos) AS start, count(*) AS n FROM p JOIN {before} b ON p.session_id = b.session_id "

@@ -21,10 +21,10 @@ TEXT_BUCKETS = 1000
 FEATURE_SOURCES = [*FLAG_COLUMNS, *CATEGORY_COLUMNS, "label"]
 
 
-def fit_category_codes(spark: SparkSession, base_dir: str) -> encode.CodeMaps:
-    """Fit the category encoding on all distinct cleaned postings and store it."""
+def fit_category_codes(spark: SparkSession, base_dir: str, path: str | None = None) -> encode.CodeMaps:
+    """Fit the category encoding on all distinct cleaned postings and store it, at ``path`` if given."""
     return encode.fit_and_store(
-        cleaned_postings(spark, base_dir, *CATEGORY_COLUMNS), CATEGORY_COLUMNS, run_dir(spark, "code-maps"), collapse=COLLAPSED, min_count=RARE_BELOW
+        cleaned_postings(spark, base_dir, *CATEGORY_COLUMNS), CATEGORY_COLUMNS, path or run_dir(spark, "code-maps"), collapse=COLLAPSED, min_count=RARE_BELOW
     )
 
 
@@ -92,6 +92,16 @@ def top_terms_by_class(spark: SparkSession, base_dir: str, k: int = 20) -> DataF
     )
 
 
+def description_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The words of every distinct posting's description, in order and in any script, without stop words."""
+    return text.token_arrays(distinct_postings(spark, base_dir, "description"), unicode=True, drop_empty=True).select("job_id", "tokens")
+
+
+def posting_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most telling words of every description: frequent there, rare elsewhere."""
+    return text.top_keywords(description_words(spark, base_dir), distinct_postings(spark, base_dir, "job_id"))
+
+
 def train_test_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reproducible 80/20 train/test assignment of distinct postings, seed 6944."""
     ids = distinct_postings(spark, base_dir, "job_id")

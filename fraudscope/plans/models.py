@@ -22,26 +22,29 @@ from fraudscope.plans.features import (
 from fraudscope.session import job_dir, stored
 from fraudscope.sources.readers import table_path
 from fraudscope.sources.schemas import CATEGORY_COLUMNS, FLAG_COLUMNS
-from fraudscope.sources.writers import write_table
+from fraudscope.sources.writers import new_version, newest_version, write_table
 
 TEXT_CODES = ["employment_type_code", "required_experience_code", "required_education_code"]
 PREDICTION_COLUMNS = ["job_id", "label", "probability", "prediction"]
+#: The part of a saved model that is written last.
+MODEL_DATA = "model/data"
 #: Classifier fits run side by side.
 FIT_PARALLELISM = 5
 
 
-def _levels(maps: encode.CodeMaps, columns) -> dict[str, int]:
-    # Every code column has k fitted levels plus the code k for unseen values.
+def slot_levels(maps: encode.CodeMaps, columns) -> dict[str, int]:
+    """Levels of each code column: those fitted, and one more for unseen values."""
     return {f"{c}_code": maps.sizes.get(c, 0) + 1 for c in columns}
 
 
 def structured_vectors(features: DataFrame, maps: encode.CodeMaps) -> DataFrame:
     """Assemble the eight slots into ``features`` with nominal code metadata."""
     prepared = features.withColumn("label_d", F.col("label").cast("double"))
-    return models.assemble(prepared, FLAG_COLUMNS, _levels(maps, CATEGORY_COLUMNS))
+    return models.assemble(prepared, FLAG_COLUMNS, slot_levels(maps, CATEGORY_COLUMNS))
 
 
-def _predict(model, rows: DataFrame) -> DataFrame:
+def predictions_of(model, rows: DataFrame) -> DataFrame:
+    """``(job_id, label, probability, prediction)`` of a fitted classifier."""
     scored = models.class_one_probability(model.transform(rows))
     return scored.select("job_id", "label", F.col("probability_1").alias("probability"),
                          F.col("decision").alias("prediction"))
@@ -59,10 +62,10 @@ def _split(spark: SparkSession, base_dir: str):
 def predict_held_out(spark: SparkSession, base_dir: str, model_name: str) -> DataFrame:
     """Fit ``model_name`` on the training postings' eight slots and predict the test postings."""
     maps, train, test = _split(spark, base_dir)
-    bins = models.max_bins_for(_levels(maps, CATEGORY_COLUMNS), 400)
+    bins = models.max_bins_for(slot_levels(maps, CATEGORY_COLUMNS), 400)
     model = models.make_estimator(model_name, max_bins=bins).fit(train)
     out = job_dir(spark, f"held_out_{model_name}", table_path(base_dir, "job_postings"))
-    result = write_table(_predict(model, test), out)
+    result = write_table(predictions_of(model, test), out)
     train.unpersist()
     test.unpersist()
     return result
@@ -125,7 +128,7 @@ def text_vectors(spark: SparkSession, base_dir: str, rows: DataFrame, maps: enco
     hashed = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=TEXT_BUCKETS).transform(tokens)
     weights = IDF(inputCol="tf", outputCol="tfidf").fit(hashed).transform(hashed).select("job_id", "tfidf")
     joined = rows.drop("features").join(weights, "job_id")
-    return models.assemble(joined, FLAG_COLUMNS, _levels(maps, CATEGORY_COLUMNS[:3]), ["tfidf"])
+    return models.assemble(joined, FLAG_COLUMNS, slot_levels(maps, CATEGORY_COLUMNS[:3]), ["tfidf"])
 
 
 def fraud_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -139,10 +142,10 @@ def fraud_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     maps, train, test = _split(spark, base_dir)
     balanced = sampling.expand_copies(sampling.oversample_copies(train, "label", "job_id")).persist()
-    structured_bins = models.max_bins_for(_levels(maps, CATEGORY_COLUMNS), 400)
+    structured_bins = models.max_bins_for(slot_levels(maps, CATEGORY_COLUMNS), 400)
     text_train = text_vectors(spark, base_dir, balanced, maps).persist()
     text_test = text_vectors(spark, base_dir, test, maps).persist()
-    text_bins = models.max_bins_for(_levels(maps, CATEGORY_COLUMNS[:3]), 500)
+    text_bins = models.max_bins_for(slot_levels(maps, CATEGORY_COLUMNS[:3]), 500)
     regimes = [
         ("unbalanced", train, test, structured_bins),
         ("balanced", balanced, test, structured_bins),
@@ -155,7 +158,7 @@ def fraud_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
             plan.append(({"regime": regime, "model": name}, models.make_estimator(name, max_bins=bins), rows, held_out, n))
     fitted = models.fit_many([(estimator, rows) for _, estimator, rows, _, _ in plan], FIT_PARALLELISM)
     fits = [
-        (tags, _predict(model, held_out), seconds, n)
+        (tags, predictions_of(model, held_out), seconds, n)
         for (tags, _, _, held_out, n), (model, seconds) in zip(plan, fitted)
     ]
     table = _compare(fits, ["regime", "model"]).select(
@@ -189,12 +192,12 @@ def temporal_holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame
     vectors = structured_vectors(structured_features(clean, maps), maps).join(flags, "job_id")
     train = vectors.where(~F.col("holdout")).persist()
     test = vectors.where(F.col("holdout")).persist()
-    bins = models.max_bins_for(_levels(maps, CATEGORY_COLUMNS), 400)
+    bins = models.max_bins_for(slot_levels(maps, CATEGORY_COLUMNS), 400)
     n = train.count()
     estimators = [models.make_estimator(name, max_bins=bins) for name in models.MODEL_NAMES]
     fitted = models.fit_many([(e, train) for e in estimators], FIT_PARALLELISM)
     fits = [
-        ({"model": name}, _predict(model, test), seconds, n)
+        ({"model": name}, predictions_of(model, test), seconds, n)
         for name, (model, seconds) in zip(models.MODEL_NAMES, fitted)
     ]
     table = _compare(fits, ["model"]).select(
@@ -244,22 +247,26 @@ def naive_bayes_parameters(spark: SparkSession, base_dir: str) -> DataFrame:
     return naive_bayes_closed_form(features, FLAG_COLUMNS + CODE_COLUMNS)
 
 
-def scoring_model_dir(spark: SparkSession, base_dir: str, model_name: str) -> str:
-    """Where ``score_postings`` keeps a fitted model and its encodings."""
+def _scoring_models(spark: SparkSession, base_dir: str, model_name: str) -> str:
     return job_dir(spark, f"scoring_model_{model_name}", table_path(base_dir, "job_postings"))
 
 
+def saved_scoring_model(spark: SparkSession, base_dir: str, model_name: str = "random_forest") -> str | None:
+    """Folder of the newest completely saved model and its encodings, or None."""
+    return newest_version(spark, _scoring_models(spark, base_dir, model_name), MODEL_DATA)
+
+
 def fit_scoring_model(spark: SparkSession, base_dir: str, model_name: str = "random_forest") -> str:
-    """Fit ``model_name`` on all labelled distinct postings; save it with its encodings."""
-    path = scoring_model_dir(spark, base_dir, model_name)
+    """Fit ``model_name`` on all labelled distinct postings; save it with its encodings in a folder of its own."""
+    path = new_version(_scoring_models(spark, base_dir, model_name))
     maps = encode.fit_and_store(
         cleaned_postings(spark, base_dir, *CATEGORY_COLUMNS), CATEGORY_COLUMNS, os.path.join(path, "encoding"),
         collapse=["industry", "function"], min_count=100,
     )
     vectors = structured_vectors(structured_features(cleaned_postings(spark, base_dir, *FEATURE_SOURCES), maps), maps)
-    bins = models.max_bins_for(_levels(maps, CATEGORY_COLUMNS), 400)
+    bins = models.max_bins_for(slot_levels(maps, CATEGORY_COLUMNS), 400)
     model = models.make_estimator(model_name, max_bins=bins).fit(vectors)
-    model.write().overwrite().save(os.path.join(path, "model"))
+    model.save(os.path.join(path, "model"))
     return path
 
 

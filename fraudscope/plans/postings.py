@@ -151,8 +151,8 @@ def posting_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     Sections: ``summary`` (count, mean, stddev, min, max of the id, flag and
     label columns), ``class_counts`` (rows per raw label), ``nulls`` (NULLs per
     column), ``top_values`` (five most frequent values per category) and
-    ``sample`` (the ten smallest posting ids). Columns: section, column_name,
-    item, value.
+    ``sample`` (every column of the ten postings with the smallest ids; ``value`` is the
+    posting's id). Columns: section, column_name, item, value.
     """
     raw = load(spark, base_dir, "job_postings")
     stats = profile.summary_stats(raw, SUMMARY_COLUMNS)
@@ -172,10 +172,8 @@ def posting_profile(spark: SparkSession, base_dir: str) -> DataFrame:
         F.concat(F.col("rank").cast("string"), F.lit(": "), F.coalesce("value", F.lit("NULL"))).alias("item"),
         F.col("rows").cast("double").alias("value"),
     )
-    sample = profile.preview(raw.select("job_id"), "job_id", 10).select(
-        F.lit("sample").alias("section"), F.lit("job_id").alias("column_name"),
-        F.col("job_id").cast("string").alias("item"), F.lit(None).cast("double").alias("value"),
-    )
+    rows = profile.preview(raw, "job_id", 10).select(F.col("job_id").cast("double").alias("value"), *[F.col(c).cast("string") for c in POSTING_COLUMNS])
+    sample = rows.unpivot("value", POSTING_COLUMNS, "column_name", "item").select(F.lit("sample").alias("section"), "column_name", "item", "value")
     return summary.unionByName(classes).unionByName(nulls).unionByName(tops).unionByName(sample)
 
 

@@ -24,3 +24,15 @@ SELECT {_SELECT}
 FROM p FULL OUTER JOIN l ON p.job_id = l.job_id
 WHERE l.o IS NULL OR l.o = 'upsert'
 """
+
+#: posting_history: for each version the earliest later revision of the posting ends it.
+POSTING_HISTORY_SQL = """
+WITH c AS (SELECT *, lower(trim(op)) AS o FROM (SELECT DISTINCT * FROM posting_revisions)
+           WHERE lower(trim(op)) IN ('upsert', 'delete')),
+r AS (SELECT * FROM c WHERE NOT EXISTS (SELECT 1 FROM c d WHERE d.job_id = c.job_id AND d.changed_at = c.changed_at AND d.revision_id > c.revision_id)),
+v AS (SELECT DISTINCT job_id, CAST(NULL AS TIMESTAMP) AS valid_from, title, salary_range, employment_type, fraudulent FROM job_postings
+      UNION ALL SELECT job_id, changed_at, title, salary_range, employment_type, fraudulent FROM r WHERE o = 'upsert')
+SELECT v.job_id, valid_from, (SELECT min(changed_at) FROM r WHERE r.job_id = v.job_id AND (valid_from IS NULL OR changed_at > valid_from)) AS valid_to,
+  title, salary_range, employment_type, fraudulent
+FROM v
+"""

@@ -28,3 +28,19 @@ SELECT c.model_name, CAST(rows AS BIGINT) AS rows, CAST(positives AS BIGINT) AS
   CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp, CAST(tn AS BIGINT) AS tn, CAST(fn AS BIGINT) AS fn
 FROM c LEFT JOIN a USING (model_name)
 """
+
+#: decision_thresholds: every distinct score of a model against all of the model's rows.
+DECISION_THRESHOLDS_SQL = f"""
+WITH clean AS ({POSTING_CLEAN_SQL}),
+r AS (SELECT s.model_name, s.score, c.label
+      FROM (SELECT DISTINCT * FROM score_log WHERE score IS NOT NULL AND NOT isnan(score)) s JOIN clean c USING (job_id)),
+t AS (SELECT DISTINCT model_name, score AS threshold FROM r),
+k AS (SELECT t.model_name, threshold, sum(CASE WHEN score >= threshold THEN 1 ELSE 0 END) AS flagged,
+        sum(CASE WHEN score >= threshold THEN label ELSE 0 END) AS caught, sum(label) AS p
+      FROM t JOIN r USING (model_name) GROUP BY ALL),
+f AS (SELECT *, 2 * caught / (flagged + p) AS f1 FROM k)
+SELECT model_name, threshold, CAST(flagged AS BIGINT) AS flagged, CAST(caught AS BIGINT) AS caught, caught / flagged AS precision,
+  CASE WHEN p > 0 THEN caught / p END AS recall, f1,
+  row_number() OVER (PARTITION BY model_name ORDER BY f1 DESC, threshold DESC) = 1 AS best
+FROM f
+"""

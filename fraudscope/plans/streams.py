@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudscope.plans.common import cleaned_postings, distinct_postings, load
-from fraudscope.plans.models import fit_scoring_model, scoring_model_dir
+from fraudscope.plans.models import fit_scoring_model, saved_scoring_model
 from fraudscope.session import job_dir
 from fraudscope.sources.readers import table_path
 from fraudscope.streaming import events, postings, revisions, scores
@@ -47,9 +47,7 @@ def stream_event_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_score_postings(spark: SparkSession, base_dir: str, model_name: str = "random_forest") -> DataFrame:
     """Score arriving postings with the model saved by batch scoring (fitted first if absent)."""
     source = table_path(base_dir, "job_postings")
-    model_dir = scoring_model_dir(spark, base_dir, model_name)
-    if not postings.model_ready(spark, model_dir):
-        fit_scoring_model(spark, base_dir, model_name)
+    model_dir = saved_scoring_model(spark, base_dir, model_name) or fit_scoring_model(spark, base_dir, model_name)
     target, checkpoint = _paths(spark, f"stream_scores_{model_name}", source)
     return postings.run_posting_scoring(spark, source, model_dir, model_name, target, checkpoint)
 

@@ -7,8 +7,6 @@ expire). On a large cluster, configure the RocksDB state store provider.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,9 +85,3 @@ def run_watch_term_alerts(spark: SparkSession, source: str, terms: DataFrame, ta
     alerts = term_alerts(posting_stream(spark, source, max_files_per_trigger), sorted(listed))
     start(alerts.writeStream.format("parquet").option("path", target).outputMode("append"), checkpoint, until_done)
     return spark.read.parquet(target)
-
-
-def model_ready(spark: SparkSession, model_dir: str) -> bool:
-    from fraudscope.sources.readers import table_exists
-
-    return table_exists(spark, os.path.join(model_dir, "encoding", "codes"))

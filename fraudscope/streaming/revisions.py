@@ -5,26 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudscope.operators import revisions
-from fraudscope.sources.readers import stream_table, table_exists
+from fraudscope.sources.readers import stream_table
 from fraudscope.sources.schemas import POSTING_COLUMNS, POSTING_REVISIONS
+from fraudscope.sources.writers import newest_table, write_table
 from fraudscope.streaming.common import start
 
 
 def run_revision_merge(spark: SparkSession, postings: DataFrame, source: str, table: str, checkpoint: str,
                        until_done: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge the revisions that have arrived into ``postings``.
+    """Merge each batch of revisions into the table at ``table``, which starts from ``postings``.
 
-    Each batch's revisions are kept in a folder of their own below ``table``, so a batch
-    replayed after a failure overwrites only itself and nothing else is ever deleted.
-    Reading merges them all with the postings as they are now; the latest revision of
-    a posting decides, whatever the arrival order.
+    The table keeps the time and id of the revision that decided each posting, deleted
+    ones included, so an older revision that arrives later changes nothing, and neither
+    does a batch that is replayed after a failure. Each batch writes the newest version of
+    the table; one that dies while writing leaves the version before it in force. As every
+    batch writes all postings, triggers should be minutes apart on a large table.
     """
+    if newest_table(spark, table) is None:
+        write_table(revisions.initial_state(postings.select(*POSTING_COLUMNS)), table)
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        write_table(revisions.merge_revisions(newest_table(batch.sparkSession, table), batch, POSTING_COLUMNS), table)
 
-    start(stream_table(spark, source, POSTING_REVISIONS, max_files_per_trigger).writeStream.foreachBatch(land), checkpoint, until_done)
-    state = revisions.initial_state(postings.select(*POSTING_COLUMNS))
-    if table_exists(spark, f"{table}/batch=0"):
-        state = revisions.merge_revisions(state, spark.read.parquet(table).drop("batch"), POSTING_COLUMNS)
-    return revisions.live_rows(state, POSTING_COLUMNS)
+    start(stream_table(spark, source, POSTING_REVISIONS, max_files_per_trigger).writeStream.foreachBatch(merge), checkpoint, until_done)
+    return revisions.live_rows(newest_table(spark, table), POSTING_COLUMNS)

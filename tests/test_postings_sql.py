@@ -34,3 +34,12 @@ def test_job_matches_reference_sql(spark, folder, job, sql):
     actual = rows_of_spark(getattr(postings, job)(spark, base))
     expected = rows_of_duck(duck(base), getattr(postings_sql, sql))
     assert_same_rows(actual, expected)
+
+
+def test_profile_shows_whole_sample_rows(spark, sf_small):
+    shown = postings.posting_profile(spark, sf_small)
+    assert {r.section for r in shown.select("section").distinct().collect()} == {"summary", "class_counts", "nulls", "top_values", "sample"}
+    sample = {(int(r.value), r.column_name): r.item for r in shown.where("section = 'sample'").collect()}
+    rows = postings.posting_preview(spark, sf_small).collect()
+    assert len(rows) == 10 and len(sample) == 200
+    assert all(sample[r.job_id, c] == r[c] for r in rows for c in ("title", "description", "fraudulent"))

@@ -41,3 +41,16 @@ def test_csv_keeps_quotes_and_newlines(spark):
         out.write('id,text,tail\n1,"say ""hi"", ok",x\n2,"two\nlines",y\n')
     rows = sorted(map(tuple, read_csv(spark, path, schema).collect()))
     assert rows == [(1, 'say "hi", ok', "x"), (2, "two\nlines", "y")]
+
+
+def test_newest_finished_version_is_found(spark, tmp_path):
+    from fraudscope.sources.writers import new_version, newest_table, newest_version, write_table
+
+    path = str(tmp_path / "table")
+    assert newest_table(spark, path) is None
+    first = write_table(spark.range(3), path)
+    write_table(spark.range(5), path)
+    unfinished = new_version(path)
+    spark.range(9).write.parquet(unfinished + "/part/data")  # as a failed run leaves it
+    assert newest_table(spark, path).count() == 5 and first.count() == 3
+    assert newest_version(spark, path, "part/data").endswith(unfinished.rsplit("/", 1)[1])
