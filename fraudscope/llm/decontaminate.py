@@ -1,12 +1,12 @@
-"""Benchmark passages inside documents, found by shared n-grams and verified exactly.
+"""Benchmark passages inside documents, found by SimHash and verified exactly.
 
-A passage can only be similar to a benchmark item if it shares a word n-gram with
-it. A filter of fixed size over the items' n-grams therefore leaves the few
-documents and positions worth a look, whatever the number of documents. A document
-is compared with an item only if it holds as large a part of the item's n-grams as the
-similarity asks for, which every similar window does. Windows of the items' lengths are
-then cut out at the shared n-grams and compared by the weighted Jaccard similarity of
-their n-grams, repeats counted.
+A passage can only be similar to a benchmark item if it shares word n-grams with it. A
+filter of fixed size over the items' n-grams therefore leaves the few documents
+and positions worth a look, whatever the number of documents. There, windows of the
+items' lengths are cut out and fingerprinted with SimHash. Fingerprints are indexed in
+one more block of bits than the largest accepted Hamming distance, so any two within
+it agree in at least one block. Candidates are verified by the weighted Jaccard
+similarity of their n-grams, repeats counted.
 
 All steps are Spark SQL functions.
 """
@@ -22,6 +22,12 @@ from fraudscope.session import stored
 FILTER_WORDS = 1 << 13
 FILTER_PROBES = 4
 
+#: Largest Hamming distance of 64-bit fingerprints that is looked at. Of two passages whose similarity is just
+#: enough, about 10 bits differ, with a standard deviation of 3; of unrelated ones 32.
+RADIUS = 24
+_CUTS = [64 * b // (RADIUS + 1) for b in range(RADIUS + 2)]
+
+_BLANKS = r"' \t\n\u000B\u000C\r'"
 _SPACES = r"'[ \\t\\n\\x0B\\f\\r]+'"
 
 
@@ -35,13 +41,15 @@ def _let(value: str, name: str, body: str) -> str:
 
 
 def _words(text: str) -> str:
-    return f"split(lower({text}), {_SPACES})"
+    return f"split(trim(both {_BLANKS} from lower({text})), {_SPACES})"
 
 
-def _ngrams(words: str, ngram: int) -> str:
-    """SQL for the hashes of all n-grams of a bound array of words; none if it is too short."""
-    picks = ", ".join(f"{words}[i + {k}]" for k in range(ngram))
-    return f"transform(if(size({words}) >= {ngram}, sequence(0, size({words}) - {ngram}), array()), i -> xxhash64({picks}))"
+def _ngrams(words: str, ngram: int, whole: bool = True) -> str:
+    """SQL for the hashes of all n-grams of a bound array of words; with ``whole`` a shorter one is a single n-gram."""
+    # A null past the end leaves the hash as it is.
+    picks = ", ".join(f"get({words}, i + {k})" if whole else f"{words}[i + {k}]" for k in range(ngram))
+    short = "array(0)" if whole else "array()"
+    return f"transform(if(size({words}) >= {ngram}, sequence(0, size({words}) - {ngram}), {short}), i -> xxhash64({picks}))"
 
 
 def _counted(ngrams: str) -> str:
@@ -65,50 +73,79 @@ def _filter_bits(grams: DataFrame) -> DataFrame:
     return filled.agg(F.expr("transform(array_sort(collect_list(w)), w -> w.bits)").alias("bits"))
 
 
+def _fingerprint(words: str) -> str:
+    """SQL for the SimHash of a bound array of words: each bit is what the hashes of most words have there."""
+    bit = "if(2 * size(filter(hs, h -> getbit(h, b) = 1)) > size(hs), shiftleft(1L, b), 0L)"
+    return _let(f"transform({words}, w -> xxhash64(w))", "hs", f"aggregate(sequence(0, 63), 0L, (found, b) -> found | {bit})")
+
+
+def _block(value: str, b: int) -> str:
+    """SQL for the given block of bits of a fingerprint."""
+    return f"shiftrightunsigned({value}, {_CUTS[b]}) & {(1 << _CUTS[b + 1] - _CUTS[b]) - 1}"
+
+
+def near_fingerprints(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Rows of both whose ``length`` is equal and whose fingerprints, ``print`` and ``item_print``, lie within ``RADIUS``.
+
+    A pair that agrees in several blocks is taken at the first of them.
+    """
+    indexed = lambda df, name: df.select("*", F.posexplode(F.array(*[F.expr(_block(name, b)) for b in range(RADIUS + 1)])).alias("block", "value"))
+    differ = "(print ^ item_print)"
+    first = "case " + " ".join(f"when {_block(differ, b)} = 0 then {b}" for b in range(RADIUS + 1)) + " end"
+    pairs = indexed(left, "print").join(indexed(right, "item_print"), ["length", "block", "value"])
+    return pairs.where(f"bit_count({differ}) <= {RADIUS} and block = {first}").drop("block", "value")
+
+
 def benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     item_col: str = "item_id", item_text_col: str = "text", ngram: int = 5, similarity: float = 0.75,
 ) -> DataFrame:
     """Per contaminated document and benchmark item ``(id_col, item_col, start, similarity)``.
 
-    ``start`` is the word at which the document's most similar window begins (from 0)
-    and ``similarity`` its weighted Jaccard similarity to the item on word ``ngram``s.
-    Documents without such a window have no row, as have null and empty texts. Items
-    with fewer words than ``ngram`` are not looked for.
+    ``start`` is the word at which the document's most similar window begins (from 0), one
+    of equally similar ones, and ``similarity`` its weighted Jaccard similarity to the
+    item on word ``ngram``s. An item with fewer words is one n-gram, found where all its
+    words stand in a row. Documents without such a window have no row, as have null and
+    empty texts; null and empty items are found nowhere. Repeated ids count as one document.
     """
     items = stored(
-        benchmark.select(F.col(item_col).alias("item"), F.expr(_words(f"trim(regexp_replace({item_text_col}, {_SPACES}, ' '))")).alias("words"))
-        .dropDuplicates().where(F.size("words") >= ngram)
-        .withColumn("grams", F.expr(_let("words", "w", _ngrams("w", ngram)))), "benchmark-items")
-    at = items.select("item", F.size("words").alias("length"), F.posexplode("grams").alias("offset", "h"))
+        benchmark.select(F.col(item_col).alias("item"), F.expr(_words(item_text_col)).alias("words"))
+        .dropDuplicates().where("words[0] <> ''")
+        .select("item", "words", F.size("words").alias("length"), F.expr(_let("words", "w", _ngrams("w", ngram))).alias("grams")), "benchmark-items")
+    at = items.select("item", "length", F.posexplode("grams").alias("offset", "h"))
     bits = stored(_filter_bits(at.select("h")), "benchmark-filter")
+    short = [r.length for r in items.where(F.col("length") < ngram).select("length").distinct().collect()]  # fewer than ngram
 
     tests = " and ".join(f"(shiftrightunsigned(bits[{w}], {b}) & 1) = 1" for w, b in (_bit("g", p) for p in range(FILTER_PROBES)))
-    hits = f"filter(transform({_ngrams('w', ngram)}, (g, k) -> if({tests}, named_struct('place', k, 'h', g), null)), x -> x is not null)"
-    kept = _let(_words("text"), "w", _let(hits, "hits", "filter(array(named_struct('words', w, 'hits', hits)), r -> size(r.hits) > 0)"))
+    hits = [f"filter(transform({_ngrams('w', n, whole=False)}, (g, k) -> if({tests}, named_struct('place', k, 'h', g), null)), x -> x is not null)" for n in (ngram, *short)]
+    kept = _let(_words("text"), "w", _let(f"concat({', '.join(hits)})", "hits", "filter(array(named_struct('words', w, 'hits', hits)), r -> size(r.hits) > 0)"))
     found = stored(
         docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"), bits.scalar().alias("bits"))
         .select("doc", F.explode(F.expr(kept)).alias("r")).select("doc", "r.words", "r.hits"), "benchmark-hits")
 
     shared = found.select("doc", F.explode("hits").alias("hit")).select("doc", "hit.place", "hit.h").join(at, "h")
     # Similar n-gram sets have at least this part of the item's n-grams in common.
-    near = stored(
+    near = (
         shared.select("doc", "item", "length", "offset").distinct().groupBy("doc", "item", "length").count()
-        .where(F.col("count") >= similarity * (F.col("length") - ngram + 1) - 1e-6).select("doc", "item"), "benchmark-candidates")
+        .where(F.col("count") >= similarity * F.greatest(F.col("length") - ngram + 1, F.lit(1)) - 1e-6))
     spots = (
-        shared.join(near.select("doc").distinct(), "doc", "left_semi")
+        shared.join(near.select("doc", "item"), ["doc", "item"], "left_semi")
         .select("doc", F.greatest(F.col("place") - F.col("offset"), F.lit(0)).alias("start"), "length").distinct()
     )
     windows = stored(
         found.select("doc", "words").join(spots, "doc")
-        .select("doc", "start", F.slice("words", F.col("start") + 1, F.col("length")).alias("words"))
-        .select("doc", "start", F.expr(_let("words", "w", _let(_ngrams("w", ngram), "g", _counted("g")))).alias("grams")), "benchmark-windows")
+        .select("doc", "start", "length", F.slice("words", F.col("start") + 1, F.col("length")).alias("words"))
+        .select(
+            "doc", "start", "length", F.expr(_let("words", "w", _fingerprint("w"))).alias("print"),
+            F.expr(_let("words", "w", _let(_ngrams("w", ngram), "g", _counted("g")))).alias("grams")), "benchmark-windows")
+    theirs = stored(
+        items.select("item", "length", F.expr(_let("words", "w", _fingerprint("w"))).alias("item_print"), F.expr(_let("grams", "g", _counted("g"))).alias("theirs")),
+        "benchmark-fingerprints")
 
-    theirs = stored(items.select("item", F.expr(_let("grams", "g", _counted("g"))).alias("theirs")), "benchmark-ngrams")
     both = F.size(F.array_intersect("grams", "theirs"))
     pairs = (
-        near.join(windows, "doc").join(theirs, "item")
-        .where(F.least(F.size("grams"), F.size("theirs")) >= similarity * F.greatest(F.size("grams"), F.size("theirs")) - 1e-6)
+        near_fingerprints(windows.select("doc", "start", "length", "print"), theirs.drop("theirs"))
+        .select("doc", "start", "length", "item").join(windows.drop("print"), ["doc", "start", "length"]).join(theirs.select("item", "theirs"), "item")
         .select("doc", "start", "item", (both / (F.size("grams") + F.size("theirs") - both)).alias("similarity"))
         .where(F.col("similarity") >= similarity)
     )
