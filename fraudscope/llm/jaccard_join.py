@@ -103,25 +103,22 @@ def _survey(docs: DataFrame, id_col: str, text_col: str, ngram: int) -> DataFram
         run, "doc long, size long, set long, slice int, counts binary")
 
 
-def _frequency_ranks(slices: DataFrame) -> np.ndarray:
-    """A rank from 0 (rare) to 255 for each counter, on a logarithmic scale above the median count."""
+def _frequency_ranks(slices: DataFrame, total: int) -> np.ndarray:
+    """A rank from 0 (rare) to 255 for each counter, on a logarithmic scale above the mean count of ``total`` n-grams."""
+    mean = max(1.0, total / (1 << FREQUENCY_BITS))
 
-    def total(batches):
+    def ranked(batches):
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for at, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
-                part = np.frombuffer(zlib.decompress(raw.as_buffer()), dtype=np.uint8)
-                sums[at] = sums.get(at, 0) + part.astype(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["slice", "counts"])
+                sums[at] = sums.get(at, 0) + np.frombuffer(zlib.decompress(raw.as_buffer()), dtype=np.uint8).astype(np.int64)
+        ranks = [np.clip(np.floor(16 * np.log2(np.maximum(s, 1) / mean)), 0, 255).astype(np.uint8).tobytes() for s in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(ranks, pa.binary())], ["slice", "ranks"])
 
-    rows = slices.repartition("slice").mapInArrow(total, "slice int, counts binary").collect()  # 32 MB at any input size
-    counts = np.zeros((1 << FREQUENCY_BITS) // _SLICE * _SLICE, dtype=np.int64).reshape(-1, _SLICE)
-    for r in rows:
-        counts[r.slice] = np.frombuffer(r.counts, dtype=np.int64)
-    del rows
-    middle = max(1.0, float(np.median(counts)))
-    return np.concatenate([np.clip(np.floor(16 * np.log2(np.maximum(c, 1) / middle)), 0, 255).astype(np.uint8) for c in counts])
+    out = np.zeros(((1 << FREQUENCY_BITS) // _SLICE, _SLICE), dtype=np.uint8)
+    for r in slices.repartition("slice").mapInArrow(ranked, "slice int, ranks binary").toLocalIterator():  # 4 MB at any input size
+        out[r.slice] = np.frombuffer(r.ranks, dtype=np.uint8)
+    return out.reshape(-1)
 
 
 def _ordered(grams: np.ndarray, ranks: np.ndarray) -> np.ndarray:
@@ -200,17 +197,19 @@ def live_postings(rows: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarra
         cuts = np.arange(a, b, BLOCK)
         most = np.maximum.reduceat(left[a:b], cuts - a)
         small, large = size[cuts], size[np.r_[cuts[1:], b] - 1]
+        is_open = np.ones(len(cuts), dtype=bool)  # blocks with sets that have no partner yet
         for k, cut in enumerate(cuts):
             need = -(-percent * (small[k] + small[k:]) // (100 + percent))
             near = (100 * large[k] >= percent * small[k:]) & (np.minimum(most[k], most[k:]) >= need)
             i = np.arange(cut, min(cut + BLOCK, b))[:, None]
-            for other in cuts[k:][near]:
-                j = np.arange(other, min(other + BLOCK, b))
-                if other != cut and keep[i].all() and keep[j].all():
-                    continue
+            for other in (k + np.flatnonzero(near & (is_open[k] | is_open[k:]))).tolist():
+                if not (is_open[k] or is_open[other]):
+                    continue  # so a list of near copies takes one comparison a block
+                j = np.arange(cuts[other], min(cuts[other] + BLOCK, b))
                 pairs = similar(i, j) & (i < j)
                 keep[i[:, 0]] |= pairs.any(axis=1)
                 keep[j] |= pairs.any(axis=0)
+                is_open[k], is_open[other] = not keep[i].all(), not keep[j].all()
     lists = np.repeat(starts, ends - starts)
     return rows[keep], lists[keep]
 
@@ -231,14 +230,25 @@ def _gatherings(percent: int):
 
 
 def _set_filter(sets: DataFrame) -> np.ndarray:
-    """Bits of the wanted sets' ids. Its size is fixed; a full filter lets through all, which costs time only."""
+    """A byte for eight low values of a set's id, with the bits of wanted sets set. A full filter lets through all, which costs time only."""
+    width = 1 << FILTER_BITS - 6
     low = F.col("set").bitwiseAND((1 << FILTER_BITS) - 1)
-    words = sets.groupBy(F.shiftright(low, 5).cast("int").alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(set & 31 as int))")).alias("bits")).collect()
-    out = np.zeros(1 << (FILTER_BITS - 5), dtype=np.uint32)
-    for r in words:
-        out[r.word] = r.bits
-    return out
+
+    def marked(batches):
+        found: dict[int, np.ndarray] = {}
+        for batch in batches:
+            at = batch.column(0).to_numpy()
+            for k in np.unique(at // width).tolist():
+                found.setdefault(k, np.zeros(width, dtype=bool))[at[at // width == k] % width] = True
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(found), pa.int32()), pa.array([np.packbits(f).tobytes() for f in found.values()], pa.binary())], ["slice", "bits"])
+
+    out = np.zeros((64, width // 8), dtype=np.uint8)
+    lows = sets.select(low.alias("low")).distinct()
+    slices = lows.repartition(64, F.floor(F.col("low") / width)).mapInArrow(marked, "slice int, bits binary")
+    for r in slices.toLocalIterator():  # 2 MB at any input size
+        out[r.slice] = np.frombuffer(r.bits, dtype=np.uint8)
+    return out.reshape(-1)
 
 
 def _wanted_sets(docs: DataFrame, text_col: str, ngram: int, ranks: np.ndarray, wanted: np.ndarray) -> DataFrame:
@@ -248,7 +258,7 @@ def _wanted_sets(docs: DataFrame, text_col: str, ngram: int, ranks: np.ndarray,
             keys, grams_of = [], []
             for _, grams, key in _distinct_sets(batch.column(0), ngram):
                 low = key & ((1 << FILTER_BITS) - 1)
-                if len(grams) and key not in seen and int(wanted[low >> 5]) >> (low & 31) & 1:
+                if len(grams) and key not in seen and int(wanted[low >> 3]) >> (7 - (low & 7)) & 1:
                     seen.add(key)
                     keys.append(key)
                     grams_of.append(_packed(_ordered(grams, ranks)))
@@ -341,7 +351,7 @@ def _compare(percent: int):
 def jaccard_components(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ngram: int = 5, percent: int = 75
 ) -> DataFrame:
-    """Per document ``(id_col, n_shingles, n_links, component_id)``.
+    """Per document ``(id_col, n_shingles, component_id, n_links)``.
 
     Two documents are linked when their sets of distinct word ``ngram``s have a
     Jaccard similarity of ``percent`` / 100 or more. ``n_links`` is the number of
@@ -354,8 +364,8 @@ def jaccard_components(
     spark = docs.sparkSession
     surveyed = stored(_survey(docs, id_col, text_col, ngram), "ngram-sets")
     sets = surveyed.where("slice is null").select("doc", "size", "set")
-    ranks = _frequency_ranks(surveyed.where("slice is not null").select("slice", "counts"))
     total = sets.agg(F.sum("size")).first()[0] or 0
+    ranks = _frequency_ranks(surveyed.where("slice is not null").select("slice", "counts"), total)
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total * (100 - percent) // 100 // POSTINGS_PER_PART + 1)
 
     gathered = stored(
@@ -386,5 +396,5 @@ def jaccard_components(
     groups = first.join(labels, F.col("first") == F.col("id"), "left").join(linked, "set", "left").select(
         "set", F.coalesce("component", "first").alias("component"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("links"))
     return sets.join(groups, "set", "left").select(
-        F.col("doc").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("links", F.lit(0)).alias("n_links"),
-        F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("doc")).alias("component_id"))
+        F.col("doc").alias(id_col), F.col("size").alias("n_shingles"),
+        F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("doc")).alias("component_id"), F.coalesce("links", F.lit(0)).alias("n_links"))
