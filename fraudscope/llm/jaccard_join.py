@@ -103,16 +103,15 @@ def _survey(docs: DataFrame, id_col: str, text_col: str, ngram: int) -> DataFram
         run, "doc long, size long, set long, slice int, counts binary")
 
 
-def _frequency_ranks(slices: DataFrame, total: int) -> np.ndarray:
-    """A rank from 0 (rare) to 255 for each counter, on a logarithmic scale above the mean count of ``total`` n-grams."""
-    mean = max(1.0, total / (1 << FREQUENCY_BITS))
+def _frequency_ranks(slices: DataFrame) -> np.ndarray:
+    """A rank from 0 (rare) to 255 for each counter, on a logarithmic scale."""
 
     def ranked(batches):
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for at, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
                 sums[at] = sums.get(at, 0) + np.frombuffer(zlib.decompress(raw.as_buffer()), dtype=np.uint8).astype(np.int64)
-        ranks = [np.clip(np.floor(16 * np.log2(np.maximum(s, 1) / mean)), 0, 255).astype(np.uint8).tobytes() for s in sums.values()]
+        ranks = [np.minimum(8 * np.log2(np.maximum(s, 1)), 255).astype(np.uint8).tobytes() for s in sums.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(ranks, pa.binary())], ["slice", "ranks"])
 
     out = np.zeros(((1 << FREQUENCY_BITS) // _SLICE, _SLICE), dtype=np.uint8)
@@ -121,10 +120,15 @@ def _frequency_ranks(slices: DataFrame, total: int) -> np.ndarray:
     return out.reshape(-1)
 
 
+def _named(grams: np.ndarray) -> np.ndarray:
+    """The set's n-grams as sorted 48-bit hashes, whose upper bytes compress well."""
+    return np.sort(mixed(grams) >> np.uint64(16))
+
+
 def _ordered(grams: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """The set with each n-gram renamed so that the global order is that of the numbers: 8 bits of rank, 48 of hash."""
-    named = (ranks[_bucket(grams)].astype(np.uint64) << np.uint64(56)) | (mixed(grams) >> np.uint64(16) << np.uint64(8))
-    return np.unique(named)
+    """The set's 48-bit hashes in the global order, rare n-grams first."""
+    by_rank = (ranks[_bucket(grams)].astype(np.uint64) << np.uint64(48)) | (mixed(grams) >> np.uint64(16))
+    return np.sort(by_rank) & np.uint64((1 << 48) - 1)
 
 
 def _postings(docs: DataFrame, text_col: str, ngram: int, percent: int, ranks: np.ndarray, parts: int) -> DataFrame:
@@ -251,7 +255,7 @@ def _set_filter(sets: DataFrame) -> np.ndarray:
     return out.reshape(-1)
 
 
-def _wanted_sets(docs: DataFrame, text_col: str, ngram: int, ranks: np.ndarray, wanted: np.ndarray) -> DataFrame:
+def _wanted_sets(docs: DataFrame, text_col: str, ngram: int, wanted: np.ndarray) -> DataFrame:
     def run(batches):
         seen = set()
         for batch in batches:
@@ -261,7 +265,7 @@ def _wanted_sets(docs: DataFrame, text_col: str, ngram: int, ranks: np.ndarray,
                 if len(grams) and key not in seen and int(wanted[low >> 3]) >> (7 - (low & 7)) & 1:
                     seen.add(key)
                     keys.append(key)
-                    grams_of.append(_packed(_ordered(grams, ranks)))
+                    grams_of.append(_packed(_named(grams)))
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(grams_of, pa.binary())], ["set", "grams"])
 
     return docs.select(text_col).mapInArrow(run, "set long, grams binary").dropDuplicates(["set"])
@@ -364,15 +368,15 @@ def jaccard_components(
     spark = docs.sparkSession
     surveyed = stored(_survey(docs, id_col, text_col, ngram), "ngram-sets")
     sets = surveyed.where("slice is null").select("doc", "size", "set")
+    ranks = _frequency_ranks(surveyed.where("slice is not null").select("slice", "counts"))
     total = sets.agg(F.sum("size")).first()[0] or 0
-    ranks = _frequency_ranks(surveyed.where("slice is not null").select("slice", "counts"), total)
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total * (100 - percent) // 100 // POSTINGS_PER_PART + 1)
 
     gathered = stored(
         _postings(docs, text_col, ngram, percent, ranks, parts)
         .groupBy("part").applyInArrow(_gatherings(percent), "center long, set long, size long").distinct(),
         "ngram-gatherings")
-    grams = _wanted_sets(docs, text_col, ngram, ranks, _set_filter(gathered))
+    grams = _wanted_sets(docs, text_col, ngram, _set_filter(gathered))
 
     pieces = gathered.groupBy("center").agg(F.ceil(F.sum("size") / GATHERED_NGRAMS).cast("int").alias("pieces"))
     own = F.pmod(F.xxhash64("set"), F.col("pieces")).cast("int")
