@@ -19,14 +19,14 @@ from fraudscope.llm.labelled import fitted, labelled_sample, scored
 from fraudscope.llm.words import _BASE, _BASE_INVERSE, _BYTE_HASH, Words, _power, mixed, word_pieces
 
 #: Labelled documents that the network learns from.
-SAMPLE_ROWS = 4000
+SAMPLE_ROWS = 8000
 BITS = 18
 #: Bytes of the character n-grams inside a word, whose start is marked.
 CHARS = (4, 6, 8)
 WINDOW, STRIDE = 24, 12
 HIDDEN = 8
 INPUTS = 1 + len(CHARS)
-ROUNDS, BATCH, RATE = 5, 256, 0.03
+ROUNDS, BATCH, RATE = 8, 64, 0.03
 #: Documents' worth of prior belief in an n-gram's evidence.
 PRIOR = 3.0
 
@@ -150,7 +150,7 @@ def _laid_out(inputs: np.ndarray, start: np.ndarray, length: np.ndarray) -> tupl
     return inputs[np.minimum(start + steps, len(inputs) - 1)] * mask[:, :, None], mask
 
 
-def _fit(texts: pa.Array, labels: np.ndarray) -> bytes:
+def _fit(texts: pa.Array, labels: np.ndarray, rounds: int = ROUNDS, size: int = BATCH) -> bytes:
     pieces = [(w, _grams(w)) for w in word_pieces(texts)]
     base = min(0.9, max(0.01, float(labels.mean())))
     counts = np.zeros((2, INPUTS, 1 << BITS), dtype=np.float32)
@@ -181,24 +181,28 @@ def _fit(texts: pa.Array, labels: np.ndarray) -> bytes:
 
     p = start_weights()
     first, second = {k: np.zeros_like(v) for k, v in p.items()}, {k: np.zeros_like(v) for k, v in p.items()}
-    step = 0
+    step, steady = 0, {k: np.zeros(v.shape) for k, v in p.items()}
     worst = inputs.max(axis=1)
     worst = np.array([worst[a : a + n].max() for a, n in zip(start, length)])
-    for round_ in range(ROUNDS):
+    last = 0
+    for round_ in range(rounds):
         if round_:
             worst = np.concatenate([_forward(p, *_laid_out(inputs, start[i : i + 8192], length[i : i + 8192])) for i in range(0, len(start), 8192)])
         order = np.lexsort((-worst, row))
         top = order[np.r_[True, row[order][1:] != row[order][:-1]]]
         for _ in range(3):
             shuffled = np.random.default_rng(step).permutation(top)
-            for at in range(0, len(shuffled), BATCH):
-                some = shuffled[at : at + BATCH]
+            for at in range(0, len(shuffled), size):
+                some = shuffled[at : at + size]
                 g = gradients(p, *_laid_out(inputs, start[some], length[some]), labels[row[some]])
                 step += 1
                 for k in p:
                     first[k] = 0.9 * first[k] + 0.1 * g[k]
                     second[k] = 0.99 * second[k] + 0.01 * g[k] ** 2
                     p[k] = (p[k] - RATE * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-7)).astype(np.float32)
+                    steady[k] += p[k] if round_ == rounds - 1 else 0.0
+                last += round_ == rounds - 1
+    p = {k: (v / max(1, last)).astype(np.float32) for k, v in steady.items()}  # the last round's mean is steadier than its end
     out = io.BytesIO()
     np.savez(out, evidence=np.stack([_evidence(counts[1, c], counts[0, c], base) for c in range(INPUTS)]), **p)
     return out.getvalue()
