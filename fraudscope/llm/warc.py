@@ -27,6 +27,8 @@ from fraudscope.session import run_dir
 #: Bytes between two wanted records that are read along rather than skipped, and the most that one read fetches.
 READ_GAP = 1 << 16
 READ_BYTES = 1 << 23
+#: Bytes of archives that one task reads: about so many, or fewer while tasks are not enough for all cores.
+TASK_BYTES, LEAST_TASK_BYTES = 1 << 26, 1 << 20
 #: Bytes after which a task begins another archive.
 ARCHIVE_BYTES = 1 << 30
 
@@ -75,12 +77,14 @@ def with_revisits(pages: DataFrame, id_col: str = "page_id", body_col: str = "ht
     """``pages`` with ``refers_to``: null for a response, else the largest id with an equal payload.
 
     Payloads under ``min_bytes`` are always responses. Only ids and digests are grouped.
+    Repeated rows stay as many rows: all responses or all revisits of the same page.
     """
     content = F.coalesce(F.col(body_col).cast("binary"), F.lit(b""))
-    prints = pages.select(F.col(id_col).alias("__page"), F.sha2(content, 256).alias("__print")).where(F.octet_length(content) >= min_bytes)
-    last = prints.groupBy("__print").agg(F.max("__page").alias("__last"), F.count("*").alias("__n")).where("__n > 1")
-    revisits = prints.join(last, "__print").where("__page <> __last").select("__page", F.col("__last").alias("refers_to"))
-    return pages.join(revisits, F.col(id_col) == F.col("__page"), "left").drop("__page")
+    key = [F.col(id_col).alias("__page"), F.sha2(content, 256).alias("__print")]
+    prints = pages.where(F.octet_length(content) >= min_bytes).select(*key).distinct()
+    last = prints.groupBy("__print").agg(F.max("__page").alias("refers_to"), F.count("*").alias("__n")).where("__n > 1").drop("__n")
+    revisits = prints.join(last, "__print").where("__page <> refers_to")
+    return pages.select("*", *key).join(revisits, ["__page", "__print"], "left").drop("__page", "__print")
 
 
 def write_archives(
@@ -163,7 +167,10 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
         return pa.RecordBatch.from_arrays(
             [pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["page", "url", "type", "digest", "refers_to", "payload_bytes", "payload"])
 
-    ranges = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # The index is small, but what it lists is not: its lengths decide the number of tasks.
+    total = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(total // TASK_BYTES, min(total // LEAST_TASK_BYTES, index.sparkSession.sparkContext.defaultParallelism)) + 1
+    ranges = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return ranges.mapInArrow(run, "page long, url string, type string, digest string, refers_to long, payload_bytes long, payload binary")
 
 
@@ -171,8 +178,10 @@ def archived_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
     """Archive every page, read all records back and describe them.
 
     Returns ``(id_col, payload_bytes, payload_digest, record_type, refers_to)`` per row
-    with an id. A null body is an empty payload, a null URL an empty one.
+    with an id. A null body is an empty payload, a null URL an empty one. Repeated rows are
+    records of their own; an empty table gives no rows.
     """
+    pages = pages.select(F.col(id_col), F.col(url_col), F.col(body_col))
     folder = run_dir(pages.sparkSession, "warc")
     index = write_archives(with_revisits(pages.where(F.col(id_col).isNotNull()), id_col, body_col), folder, id_col, url_col, body_col)
     return read_records(index, folder).select(
