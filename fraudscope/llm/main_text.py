@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea)(?=[\s/>]).*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>|<(script|style|noscript|template|iframe|svg|textarea)(?=[\s/>]).*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 #: Elements and whole names in class, id or role that mark what isn't part of an article; "_" counts as "-".
@@ -51,7 +51,7 @@ _CONTAINERS = frozenset("html body article section main div table ul ol dl td th
 
 
 class Node:
-    __slots__ = ("tag", "parts", "out", "chars", "tags", "link_chars", "link_tags", "density", "total", "least")
+    __slots__ = ("tag", "parts", "out", "chars", "tags", "link_chars", "link_tags", "density", "total", "least", "best")
 
     def __init__(self, tag: str, out: bool = False, least: float = 0.0):
         self.tag, self.parts, self.out = tag, [], out  # parts: texts and nodes in order of the page
@@ -171,13 +171,18 @@ def _measure(root: Node) -> None:
         node.density = c / t * math.log(max(1.0, c / max(1, lc) * t / lt), base) if c and base > 1 else 0.0
         if c and not lc:
             node.density = max(node.density, c / t)  # without links, plain characters per tag
-        node.total = sum(p.density for p in node.parts if isinstance(p, Node) and not p.out)
+        node.best = node  # best: the node with the largest sum in the subtree, the first of equal ones
+        children = [p for p in node.parts if isinstance(p, Node) and not p.out]
+        node.total = sum(c.density for c in children)
+        for child in children:
+            if child.best.total > node.best.total:
+                node.best = child.best
 
 
 def _chosen(body: Node) -> set[int]:
     """Ids of the nodes whose whole subtrees are the main text."""
     nodes = _preorder(body)
-    best = max(nodes, key=lambda n: n.total)
+    best = body.best
     if not best.total:
         return {id(body)}
     parent = {id(p): n for n in nodes for p in n.parts if isinstance(p, Node)}
@@ -192,7 +197,7 @@ def _chosen(body: Node) -> set[int]:
             continue
         for child in (p for p in node.parts if isinstance(p, Node) and not p.out):
             if child.density >= threshold:
-                inside = max(_preorder(child), key=lambda n: n.total)
+                inside = child.best
                 chosen.add(id(inside if inside.total > child.density else child))
             todo.append(child)
     return chosen
