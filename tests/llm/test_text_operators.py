@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import math
 import os
 import random
+import time
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from conftest import data_root
 from fraudscope.llm import decontaminate, domain_score, jaccard_join, main_text, near_vectors, pieces, quality, shards, toxicity, warc
 
 ODD_TEXTS = [None, "", "  \n\t ", "one", "Ünï cödé 漢字 🎉", "a b c d e", "A B C D E", "x " * 30_000]
@@ -66,14 +72,22 @@ def test_empty_tables(spark, docs):
     assert domain_score.domain_scores(none, labels).count() == 0
 
 
-def test_shards_are_contiguous_and_even(docs):
-    rows = shards.byte_balanced_shards(docs, shards=3).collect()
-    texts = _rows(docs)
-    assert {r.doc_id: r["size"] for r in rows} == {i: len(t.encode()) + 8 for i, t in texts.items()}
-    order = [r.shard for r in sorted(rows, key=lambda r: r.doc_id)]
-    assert order == sorted(order)
-    for s in set(order):
-        assert sorted(r.slot for r in rows if r.shard == s) == list(range(order.count(s)))
+def test_shards_are_even_and_keep_equal_texts_together(spark):
+    r = random.Random(9)
+    texts = [None, "", *ODD_TEXTS[4:6]] + ["x" * r.randrange(900) for _ in range(1500)] + ["twice " * r.randrange(99) for _ in range(300)] * 2 + ["copied " * 30] * 900
+    docs = spark.createDataFrame([(i, t, 1, 2) for i, t in enumerate(texts)], "doc_id long, text string, size int, place int")
+    rows = shards.byte_balanced_shards(docs, shards=5).collect()
+    sizes = {i: len((t or "").encode()) + 8 for i, t in enumerate(texts)}
+    assert {q.doc_id: (q["size"], q.text_crc32) for q in rows} == {i: (n, zlib.crc32((texts[i] or "").encode())) for i, n in sizes.items()}
+    bytes_of, share = Counter(), sum(sizes.values()) / 5
+    homes = {}
+    for q in rows:
+        bytes_of[q.shard] += q["size"]
+        homes.setdefault(texts[q.doc_id] or "", set()).add(q.shard)
+    assert set(bytes_of) == set(range(5)) and all(abs(n - share) <= (shards.KEPT_TOGETHER + 0.01) * share for n in bytes_of.values())
+    assert {t for t, at in homes.items() if len(at) > 1} == {"copied " * 30}  # more than a shard's worth
+    for s in range(5):
+        assert sorted(q.slot for q in rows if q.shard == s) == list(range(sum(q.shard == s for q in rows)))
 
 
 def test_benchmark_passages_are_found_and_others_left(spark):
@@ -108,12 +122,20 @@ def test_pieces_equal_the_library(docs):
 
 
 def test_archives_round_trip(spark):
-    pages = [(1, "http://a", "<p>same</p>"), (2, None, "<p>same</p>"), (3, "http://c", None), (4, "http://d", "é")]
-    got = {r.page_id: r for r in warc.archived_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
-    assert {i: (r.record_type, r.refers_to) for i, r in got.items()} == {
-        1: ("revisit", 2), 2: ("response", None), 3: ("response", None), 4: ("response", None)}
-    assert [got[i].payload_bytes for i in (1, 2, 3, 4)] == [11, 11, 0, 2]
-    assert got[1].payload_digest == warc.sha1_base32(b"<p>same</p>")
+    pages = [(1, "http://a", "<p>same</p>"), (2, None, "<p>same</p>"), (3, "http://c", None), (4, "http://d", "é"), (1, "http://a", "<p>same</p>"),
+             (5, "http://e", ""), (6, "http://f x\ny", "long " * 200_000), (4, "http://d", "another"), (None, "http://n", "no id")]
+    docs = spark.createDataFrame([(*p, 7, "x") for p in pages], "page_id long, url string, html string, refers_to int, type string")
+    got = Counter(tuple(r) for r in warc.archived_pages(docs).collect())
+    last = {}
+    for page, _, body in pages[:-1]:
+        last[body or ""] = max(page, last.get(body or "", 0))
+    expected = Counter()
+    for page, _, body in pages[:-1]:
+        raw, first = (body or "").encode(), last[body or ""]
+        digest = base64.b32encode(hashlib.sha1(raw).digest()).decode()
+        expected[page, len(raw), digest, *(("response", None) if page == first else ("revisit", first))] += 1
+    assert got == expected
+    assert warc.archived_pages(docs.limit(0)).count() == 0
 
 
 def test_neighbouring_ranges_are_read_at_once():
@@ -128,6 +150,29 @@ def test_main_text_leaves_out_what_is_around_the_article():
     assert main_text.main_text("") == "" and main_text.main_text("<p>a  b<p>c") == "a b\n\nc"
 
 
+@pytest.mark.parametrize("icon", ["<svg class='i'/>", "<svg/>", "<svg a='>' />", "<svg viewBox='0 0 1 1'><path d='M0'/><text>no</text></svg>"])
+def test_main_text_goes_on_after_an_icon(icon):
+    assert main_text.main_text(f"<body>{icon}<article><p>One sentence.</p>{icon}<p>Another one.</p></article></body>") == "One sentence.\n\nAnother one."
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    def seconds(depth, tag):
+        page = tag * depth + "<p>Some text of the page.</p>" + "</div>" * depth
+        start = time.process_time()
+        assert main_text.main_text(page) == "Some text of the page."
+        return time.process_time() - start
+
+    assert seconds(20_000, "<div>") < 2
+
+
+def test_page_texts_on_a_table(spark):
+    rows = [(1, "http://a", "<p>a</p><p>b", 5), (2, None, None, 5), (3, "c", "", 5), (1, "http://a", "<p>a</p><p>b", 5), (None, "d", "<b>é🎉</b>", 5)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
+    got = Counter(tuple(r) for r in main_text.page_texts(pages).collect())
+    assert got == Counter({(1, "http://a", "a\n\nb", 4): 2, (2, None, "", 0): 1, (3, "c", "", 0): 1, (None, "d", "é🎉", 2): 1})
+    assert main_text.page_texts(pages.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("start, end", [
     ("<div class='content has-sidebar'>", "</div>"), ("<div class='no-sidebar'>", "</div>"), ("<div id='search-results'>", "</div>"),
     ("<div class='search'>", "</div>"), ("<div class=banner><article>", "</article></div>"), ("<form action='/'>", "</form>"),
@@ -164,12 +209,23 @@ def test_near_vectors_lose_no_pair_between_many_lists(spark, monkeypatch):
     assert {q.vec_id: q.n_links for q in near_vectors.near_vector_groups(rows).collect()} == dict(enumerate(links))
 
 
-def test_classifiers_on_held_out_rows(spark, sf_mid):
-    docs, labels = (spark.read.parquet(os.path.join(sf_mid, f"{t}.parquet")) for t in ("documents", "labels"))
-    for scores, label, least in ((quality.quality_scores(docs, labels), "quality", 0.95), (toxicity.toxicity_scores(docs, labels), "toxic", 0.88)):
+def test_classifiers_on_held_out_rows(spark):
+    base = os.path.join(data_root(), "sf0.1")
+    docs, labels = (spark.read.parquet(os.path.join(base, f"{t}.parquet")) for t in ("documents", "labels"))
+    for scores, label, bad in ((quality.quality_scores(docs, labels), "quality", 0), (toxicity.toxicity_scores(docs, labels), "toxic", 1)):
         rows = scores.join(labels, "doc_id").where("held_out").collect()
-        assert np.mean([r.predicted == r[label] for r in rows]) >= least
         assert all(0 <= r.score <= 1 for r in rows)
+        share = lambda value: np.mean([r.predicted == value for r in rows if r[label] == value])
+        assert share(bad) >= 0.9 and share(1 - bad) >= 0.97
+
+
+def test_classifiers_on_odd_rows(spark, docs):
+    labels = spark.createDataFrame([(i, i % 2, i % 2, "x") for i in range(8, 60)] + [(9, None, None, "x"), (None, 1, 1, "x"), (10, 7, 7, "x")], "doc_id long, quality int, toxic int, text string")
+    odd = docs.withColumns({"label": F.lit(1), "score": F.lit(0.5), "held_out": F.lit("x")}).unionByName(docs.limit(3).withColumns({"label": F.lit(1), "score": F.lit(0.5), "held_out": F.lit("x")}))
+    for scores in (quality.quality_scores(odd, labels), toxicity.toxicity_scores(odd, labels)):
+        rows = scores.collect()
+        assert len(rows) == odd.count() and all(0 <= r.score <= 1 and r.predicted == int(r.score >= 0.3) for r in rows)
+        assert len({r.score for r in rows if r.doc_id in (0, 1, 2)}) == 1  # null, empty and blank
 
 
 def test_network_gradients_match_differences():
