@@ -46,8 +46,9 @@ def byte_balanced_shards(docs: DataFrame, shards: int = 24, id_col: str = "doc_i
     start = F.col("bytes_before") + F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     placed = stored(
         ranged.join(before, "part").select("id", *text, start.alias("start"), (F.col("rows_before") + F.row_number().over(within) - 1).alias("place")), "shard-places")
-    together = placed.groupBy(*text).agg(F.min("start").alias("first"), (F.count("*") * F.col("size")).alias("bytes")).where(
-        (F.col("bytes") > F.col("size")) & (F.col("bytes") <= KEPT_TOGETHER * total / shards))
+    # A table of its own, so that the join can deal the rows of one very common text to many tasks.
+    together = stored(placed.groupBy(*text).agg(F.min("start").alias("first"), (F.count("*") * F.col("size")).alias("bytes")).where(
+        (F.col("bytes") > F.col("size")) & (F.col("bytes") <= KEPT_TOGETHER * total / shards)), "shard-groups")
     middle = F.coalesce(F.col("first") + F.col("bytes") / 2, F.col("start") + F.col("size") / 2).cast("decimal(38,1)")
     dealt = placed.join(together, text, "left").withColumn("shard", F.least(F.floor(middle * shards / F.lit(total)), F.lit(shards - 1)).cast("int"))
     firsts = dealt.groupBy("shard").agg(F.min("place").alias("shard_start"))
