@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudscope.llm.memory import give_back
 from fraudscope.llm.words import mixed, shingle_hashes, word_pieces
 from fraudscope.operators.components import component_labels
 from fraudscope.session import stored
@@ -98,6 +99,8 @@ def _survey(docs: DataFrame, id_col: str, text_col: str, ngram: int) -> DataFram
         yield pa.RecordBatch.from_arrays(
             [none, none, none, pa.array(np.arange(len(slices), dtype=np.int32)), pa.array([zlib.compress(np.minimum(s, 255).astype(np.uint8).tobytes(), 1) for s in slices], pa.binary())],
             ["doc", "size", "set", "slice", "counts"])
+        del counts, slices
+        give_back()
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(
         run, "doc long, size long, set long, slice int, counts binary")
@@ -161,6 +164,8 @@ def _postings(docs: DataFrame, text_col: str, ngram: int, percent: int, ranks: n
                     found, held = [], 0
         if found:
             yield packed(found)
+        del seen, found
+        give_back()
 
     return docs.select(text_col).mapInArrow(run, "part int, postings binary")
 
@@ -267,6 +272,8 @@ def _wanted_sets(docs: DataFrame, text_col: str, ngram: int, wanted: np.ndarray)
                     keys.append(key)
                     grams_of.append(_packed(_named(grams)))
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(grams_of, pa.binary())], ["set", "grams"])
+        del seen
+        give_back()
 
     return docs.select(text_col).mapInArrow(run, "set long, grams binary").dropDuplicates(["set"])
 

@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudscope.llm.memory import give_back
+
 
 def fold(id_col: str, folds: int):
     """Fold of a row: the CRC-32 of its id as text, modulo the number of folds."""
@@ -39,7 +41,9 @@ def fitted(sample: DataFrame, fit) -> bytes | None:
         batches = list(batches)
         if batches:
             table = pa.Table.from_batches(batches)
-            yield pa.RecordBatch.from_arrays([pa.array([fit(table["text"].combine_chunks(), table["label"].to_numpy())], pa.binary())], ["model"])
+            model = fit(table["text"].combine_chunks(), table["label"].to_numpy())
+            give_back()
+            yield pa.RecordBatch.from_arrays([pa.array([model], pa.binary())], ["model"])
 
     rows = sample.mapInArrow(run, "model binary").collect()
     return bytes(rows[0].model) if rows else None
@@ -51,6 +55,7 @@ def scored(docs: DataFrame, score, folds: int, held_out: int, threshold: float,
     def run(batches):
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score(batch.column(1)), pa.float64())], [id_col, "score"])
+        give_back()
 
     kind = docs.schema[id_col].dataType.simpleString()
     out = docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, score double")

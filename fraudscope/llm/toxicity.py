@@ -19,7 +19,7 @@ from fraudscope.llm.labelled import fitted, labelled_sample, scored
 from fraudscope.llm.words import _BASE, _BASE_INVERSE, _BYTE_HASH, Words, _power, mixed, word_pieces
 
 #: Labelled documents that the network learns from.
-SAMPLE_ROWS = 8000
+SAMPLE_ROWS = 4000
 BITS = 18
 #: Bytes of the character n-grams inside a word, whose start is marked.
 CHARS = (4, 6, 8)
