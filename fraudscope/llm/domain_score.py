@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudscope.llm.memory import give_back
 from fraudscope.llm.words import text_bytes, word_pieces
 from fraudscope.session import stored
 
@@ -133,6 +134,8 @@ def _answers(messages: pa.Table) -> pa.Table:
         found[t] = np.bincount(place, weights=np.concatenate([m[1 + t] for m in read]))[place]
     ends = np.cumsum(sizes)
     packed = [_packed(*found[:, a:b]) for a, b in zip(ends - sizes, ends)]
+    del read, place, found
+    give_back()
     return pa.table({"block": messages["block"], "slice": messages["slice"], "counts": pa.array(packed, pa.binary())})
 
 
@@ -192,6 +195,7 @@ def domain_scores(
         if len(rows) and len(wanted):
             out.append((None, -1, _ids_packed(wanted.select(["id"]))))  # tells the scoring which texts the target counts hold
         pairs, slices, counts = zip(*out) if out else ((), (), ())
+        give_back()
         return pa.table({
             "pairs": pa.array(pairs, pa.bool_()), "block": pa.array([block] * len(out), pa.int32()),
             "slice": pa.array(slices, pa.int32()), "counts": pa.array(counts, pa.binary())})
@@ -229,6 +233,7 @@ def domain_scores(
             context = np.where(inside, model.value[t][before], 0) - own_context * own
             loss = token_losses(model.value[t][word] - own_words * own, totals[t] - n[row] * own, vocabulary, context, pairs)
             losses.append(np.bincount(row, weights=loss, minlength=len(rows)) / np.maximum(1, n))
+        give_back()
         none = n == 0
         columns = [rows["id"], pa.array(n.astype(np.int64)), *(pa.array(x, mask=none) for x in (*losses, losses[0] - losses[1]))]
         return pa.table(columns, names=[id_col, "n_tokens", "target_loss", "background_loss", "score"])
