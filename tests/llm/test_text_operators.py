@@ -290,3 +290,16 @@ def test_domain_scores_equal_brute_force(docs, monkeypatch):
             assert np.allclose([r.target_loss, r.background_loss], expected[r.doc_id], atol=1e-4)
         else:
             assert r.score is None
+
+
+def test_domain_scores_keep_over_a_million_words_apart(spark):
+    texts = [[f"{i}.{k // 2}" for k in range(200_000)] for i in range(11)] + [["0.1", "0.1", "0.2"]]  # each word twice in a row
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {q.doc_id: q for q in domain_score.domain_scores(docs, docs.where("doc_id = 0")).collect()}
+    vocabulary, smoothing, weight = 1_100_000, domain_score.SMOOTHING, domain_score.BIGRAM
+    floor = lambda total: smoothing / (total + smoothing * vocabulary)
+    assert math.isclose(got[5].background_loss, -math.log(floor(2_000_003)), rel_tol=1e-9)  # no other text has its words
+    assert math.isclose(got[5].target_loss, -math.log(floor(200_000)), rel_tol=1e-9)
+    single = lambda n: (n + smoothing) / (200_000 + smoothing * vocabulary)
+    expected = [single(2), weight * 0.5 + (1 - weight) * single(2), weight * 0.5 + (1 - weight) * single(2)]
+    assert math.isclose(got[11].target_loss, -sum(map(math.log, expected)) / 3, rel_tol=1e-9)
