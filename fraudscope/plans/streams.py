@@ -44,6 +44,13 @@ def stream_event_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     return events.run_event_dedup(spark, source, target, checkpoint)
 
 
+def stream_hourly_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly event counts and seekers per event type; the end of the table closes the last hours."""
+    source = table_path(base_dir, "board_events")
+    target, checkpoint = _paths(spark, "stream_hourly", source)
+    return events.run_hourly_engagement(spark, source, target, checkpoint, at_end=True)
+
+
 def stream_score_postings(spark: SparkSession, base_dir: str, model_name: str = "random_forest") -> DataFrame:
     """Score arriving postings with the model saved by batch scoring (fitted first if absent)."""
     source = table_path(base_dir, "job_postings")

@@ -8,11 +8,35 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+#: Folders of a table that grows part by part.
+_PART = "part"
 
 
 def new_version(path: str) -> str:
     """A new folder below ``path`` whose name sorts after those of earlier versions."""
-    return f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex}"
+    return f"{path}/{_new_name()}"
+
+
+def _new_name() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+
+
+def add_part(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as a further part of the table at ``path``; readers see all of the part or nothing of it."""
+    df.write.partitionBy(*partition_by).parquet(f"{path}/{_PART}={_new_name()}")
+
+
+def all_parts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of all parts that :func:`add_part` completely wrote below ``path``, in the columns of ``schema``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [status.getPath().getParent().toString() for status in files.globStatus(folder.suffix(f"/{_PART}=*/_SUCCESS")) or []]
+    if not found:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*found).select(*schema.fieldNames())
 
 
 def newest_version(spark: SparkSession, path: str, part: str = "") -> str | None:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -14,3 +17,15 @@ def start(writer: DataStreamWriter, checkpoint: str, until_done: bool = True) ->
         query.awaitTermination()
         return query
     return writer.start()
+
+
+def planned_adaptively(step: Callable[[DataFrame], None]) -> Callable[[DataFrame, int], None]:
+    """``step`` for ``foreachBatch``, with its own jobs planned adaptively.
+
+    A stream's session has that switched off for the sake of state; only streams without any may use this.
+    """
+    def run(batch: DataFrame, _batch_id: int) -> None:
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        step(batch)
+
+    return run

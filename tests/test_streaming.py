@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of_spark
 from fraudscope.plans import postings, revisions as revision_jobs
+from fraudscope.plans import streams
 from fraudscope.plans.common import distinct_postings, load
-from fraudscope.sources.schemas import POSTING_COLUMNS
+from fraudscope.sources.schemas import BOARD_EVENTS, POSTING_COLUMNS
+from fraudscope.streaming import events as event_streams
 from fraudscope.streaming import postings as posting_streams
 from fraudscope.streaming import revisions as revision_streams
 
@@ -58,6 +60,29 @@ def test_revision_stream_out_of_order_equals_batch(spark, sf_small):
     assert rows_of_spark(postings.posting_ingest(spark, sf_small)) == rows_of_spark(distinct_postings(spark, sf_small))
 
 
+def _arrivals(spark, base, folder):
+    """The event log in a folder of three files in order of arrival, the last with repeats of the first."""
+    events = load(spark, base, "board_events")
+    cuts = [F.lit(c) for c in events.agg(F.expr("percentile_approx(received_at, array(0.3, 0.7))")).first()[0]]
+    at = F.col("received_at")
+    _write_parts(events, folder, [at < cuts[0], (at >= cuts[0]) & (at < cuts[1]), (at >= cuts[1]) | (at < cuts[0])])
+
+
+def test_hourly_engagement_of_a_folder_closes_every_hour_once(spark, sf_small, tmp_path):
+    source = str(tmp_path / "board_events.parquet")
+    _arrivals(spark, sf_small, source)
+    on_time = event_streams.on_time(load(spark, sf_small, "board_events").distinct())
+    hour = F.date_trunc("hour", "ts").alias("window_start")
+    want = rows_of_spark(on_time.groupBy(hour, "event_type").agg(F.count("*"), F.count_distinct("seeker_id")))
+    assert rows_of_spark(streams.stream_hourly_engagement(spark, str(tmp_path))) == want
+    assert rows_of_spark(streams.stream_hourly_engagement(spark, str(tmp_path))) == want
+    # In small batches, hours close as time goes by; the last ones stay open until the end.
+    where = source, str(tmp_path / "table"), str(tmp_path / "ck")
+    still_open = rows_of_spark(event_streams.run_hourly_engagement(spark, *where, max_files_per_trigger=1))
+    assert 0 < len(still_open) < len(want) and set(still_open) < set(want)
+    assert rows_of_spark(event_streams.run_hourly_engagement(spark, *where, at_end=True)) == want
+
+
 def test_streams_equal_their_batch_jobs(spark, sf_small):
     from pyspark.sql import functions as F
 
