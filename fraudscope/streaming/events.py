@@ -1,6 +1,6 @@
 """Streaming event landing and hourly engagement.
 
-Hourly engagement remembers what it has seen in the tables that it writes, not in
+Both streams remember what they have seen in the tables that they write, not in
 operator state, so a batch costs what a batch job over its rows costs, and one
 that is replayed after a failure adds nothing.
 """
@@ -48,15 +48,12 @@ def run_event_dedup(spark: SparkSession, source: str, target: str, checkpoint: s
                     until_done: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
     """Land each event once, however often or late it is delivered, partitioned by UTC day.
 
-    Deduplication state keeps every ``event_id`` (late events are kept no
-    matter how late, so ids never expire); the file sink commits each batch
-    exactly once.
+    Every batch adds a part to the table, so triggers should be minutes apart.
     """
-    events = stream_table(spark, source, BOARD_EVENTS, max_files_per_trigger).dropDuplicates(["event_id"])
-    landed = events.withColumn("event_day", utc_day("ts"))
-    writer = landed.writeStream.format("parquet").option("path", target).partitionBy("event_day").outputMode("append")
-    start(writer, checkpoint, until_done)
-    return spark.read.parquet(target).select(*BOARD_EVENTS.fieldNames(), "event_day")
+    events = stream_table(spark, source, BOARD_EVENTS, max_files_per_trigger)
+    land = planned_adaptively(lambda batch: land_new_events(batch, target))
+    start(events.writeStream.foreachBatch(land), checkpoint, until_done)
+    return all_parts(spark, target, _with_day(BOARD_EVENTS.fieldNames()))
 
 
 def on_time(events: DataFrame, lateness: str = LATENESS) -> DataFrame:

@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from conftest import rows_of_spark
+from fraudscope.plans import events as event_jobs
 from fraudscope.plans import postings, revisions as revision_jobs
 from fraudscope.plans import streams
 from fraudscope.plans.common import distinct_postings, load
@@ -68,6 +69,23 @@ def _arrivals(spark, base, folder):
     _write_parts(events, folder, [at < cuts[0], (at >= cuts[0]) & (at < cuts[1]), (at >= cuts[1]) | (at < cuts[0])])
 
 
+def test_event_landing_across_batches_and_replay(spark, sf_small, tmp_path):
+    source, target, checkpoint = (str(tmp_path / x) for x in ("in", "table", "ck"))
+    _arrivals(spark, sf_small, str(tmp_path / "all"))
+    os.makedirs(source)
+    want = rows_of_spark(event_jobs.board_event_ingest(spark, sf_small))
+    for names in (["part-0.parquet"], ["part-1.parquet", "part-2.parquet"]):
+        for name in names:
+            os.rename(tmp_path / "all" / name, os.path.join(source, name))
+        landed = event_streams.run_event_dedup(spark, source, target, checkpoint, max_files_per_trigger=1)
+    assert rows_of_spark(landed) == want
+    assert landed.where("event_day = DATE'2000-01-01'").count() == 0
+    event_streams.land_new_events(spark.read.schema(BOARD_EVENTS).parquet(source), target)  # a batch that is run again
+    assert rows_of_spark(event_streams.run_event_dedup(spark, source, target, checkpoint)) == want
+    # Few files a day, however many tasks a batch has.
+    assert len(landed.inputFiles()) <= 3 * landed.select("event_day").distinct().count()
+
+
 def test_hourly_engagement_of_a_folder_closes_every_hour_once(spark, sf_small, tmp_path):
     source = str(tmp_path / "board_events.parquet")
     _arrivals(spark, sf_small, source)
