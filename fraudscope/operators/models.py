@@ -39,8 +39,8 @@ _MODEL_CLASSES = {
 
 
 def make_estimator(name: str, max_bins: int = 400, seed: int = DEFAULT_SEED,
-                   features: str = "features", label: str = "label_d"):
-    """An unfitted classifier.
+                   features: str = "features", label: str = "label_d", weight: str | None = None):
+    """An unfitted classifier; ``weight`` names a column that says how often a row counts.
 
     logistic_regression: no regularisation, at most 100 iterations.
     decision_tree: depth 5, Gini impurity, ``max_bins`` bins.
@@ -49,7 +49,7 @@ def make_estimator(name: str, max_bins: int = 400, seed: int = DEFAULT_SEED,
     gradient_boosting: 20 rounds, step 0.1, depth 5, seeded.
     Trees checkpoint their node cache every 10 iterations into the shared folder.
     """
-    common = {"featuresCol": features, "labelCol": label}
+    common = {"featuresCol": features, "labelCol": label} | ({"weightCol": weight} if weight else {})
     if name == "logistic_regression":
         return LogisticRegression(maxIter=100, regParam=0.0, **common)
     if name == "decision_tree":

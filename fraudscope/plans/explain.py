@@ -11,7 +11,7 @@ from fraudscope.operators import metrics, models, sampling
 from fraudscope.operators.ranking import positions_within
 from fraudscope.plans.common import cleaned_postings
 from fraudscope.plans.features import CODE_COLUMNS, FEATURE_SOURCES, fit_category_codes, structured_features
-from fraudscope.plans.models import FIT_PARALLELISM, predictions_of, slot_levels, structured_vectors, text_vectors
+from fraudscope.plans.models import FIT_PARALLELISM, predictions_of, slot_levels, structured_vectors, text_vectors, text_weights
 from fraudscope.session import stored
 from fraudscope.sources.schemas import CATEGORY_COLUMNS, FLAG_COLUMNS
 
@@ -110,6 +110,6 @@ def label_audit(spark: SparkSession, base_dir: str, model_name: str = "random_fo
     """
     maps = fit_category_codes(spark, base_dir)
     features = structured_features(cleaned_postings(spark, base_dir, *FEATURE_SOURCES), maps)
-    rows = text_vectors(spark, base_dir, features.withColumn("label_d", F.col("label").cast("double")), maps)
+    rows = text_vectors(features.withColumn("label_d", F.col("label").cast("double")), text_weights(spark, base_dir), maps)
     bins = models.max_bins_for(slot_levels(maps, CATEGORY_COLUMNS[:3]), 500)
     return with_suspects(cross_scored(rows, models.make_estimator(model_name, max_bins=bins)))

@@ -118,15 +118,19 @@ def _compare(fits: list[tuple[dict, DataFrame, float, int]], group: list[str]) -
     return _evaluate(predictions, group).join(runs, group)
 
 
-def text_vectors(spark: SparkSession, base_dir: str, rows: DataFrame, maps: encode.CodeMaps) -> DataFrame:
-    """Three flags, three codes and the 1,000 TF-IDF buckets of the description.
+def text_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(job_id, tfidf)``: the 1,000 TF-IDF buckets of each distinct posting's description.
 
-    The IDF weights are fitted on all distinct postings, as in the text feature
-    table; the vector stays sparse.
+    Descriptions are read and split into words once, for the fit and for every use of its weights.
     """
     tokens = text.token_arrays(cleaned_postings(spark, base_dir, "description"))
     hashed = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=TEXT_BUCKETS).transform(tokens)
-    weights = IDF(inputCol="tf", outputCol="tfidf").fit(hashed).transform(hashed).select("job_id", "tfidf")
+    counts = stored(hashed.select("job_id", "tf"), "term-counts")
+    return IDF(inputCol="tf", outputCol="tfidf").fit(counts).transform(counts).select("job_id", "tfidf")
+
+
+def text_vectors(rows: DataFrame, weights: DataFrame, maps: encode.CodeMaps) -> DataFrame:
+    """Three flags, three codes and the TF-IDF buckets of ``weights``; the vector stays sparse."""
     joined = rows.drop("features").join(weights, "job_id")
     return models.assemble(joined, FLAG_COLUMNS, slot_levels(maps, CATEGORY_COLUMNS[:3]), ["tfidf"])
 
@@ -137,25 +141,30 @@ def fraud_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     Regimes: 'unbalanced' (training rows as they are), 'balanced' (minority
     oversampled to the majority's size) and 'text' (balanced rows with three
     flags, three codes and TF-IDF buckets). Encodings are fitted once on all
-    distinct postings and shared by every model. Writes and returns one row per
+    distinct postings and shared by every model. A row drawn several times is
+    kept once and weighs as much as its copies; only the random forest, which
+    draws from the rows again, gets the copies. Writes and returns one row per
     regime and model.
     """
     maps, train, test = _split(spark, base_dir)
-    balanced = sampling.expand_copies(sampling.oversample_copies(train, "label", "job_id")).persist()
+    balanced = sampling.oversample_copies(train, "label", "job_id").persist()
     structured_bins = models.max_bins_for(slot_levels(maps, CATEGORY_COLUMNS), 400)
-    text_train = text_vectors(spark, base_dir, balanced, maps).persist()
-    text_test = text_vectors(spark, base_dir, test, maps).persist()
+    weights = text_weights(spark, base_dir)
+    text_train = text_vectors(balanced, weights, maps).persist()
+    text_test = text_vectors(test, weights, maps).persist()
     text_bins = models.max_bins_for(slot_levels(maps, CATEGORY_COLUMNS[:3]), 500)
     regimes = [
-        ("unbalanced", train, test, structured_bins),
+        ("unbalanced", train.withColumn("copies", F.lit(1)), test, structured_bins),
         ("balanced", balanced, test, structured_bins),
         ("text", text_train, text_test, text_bins),
     ]
     plan = []
     for regime, rows, held_out, bins in regimes:
-        n = rows.count()
+        n = rows.agg(F.sum("copies")).first()[0]
         for name in models.MODEL_NAMES:
-            plan.append(({"regime": regime, "model": name}, models.make_estimator(name, max_bins=bins), rows, held_out, n))
+            repeated = name == "random_forest"
+            estimator = models.make_estimator(name, max_bins=bins, weight=None if repeated else "copies")
+            plan.append(({"regime": regime, "model": name}, estimator, sampling.expand_copies(rows) if repeated else rows, held_out, n))
     fitted = models.fit_many([(estimator, rows) for _, estimator, rows, _, _ in plan], FIT_PARALLELISM)
     fits = [
         (tags, predictions_of(model, held_out), seconds, n)

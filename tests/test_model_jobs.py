@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from fraudscope.operators import metrics, models
@@ -41,6 +42,27 @@ def test_comparisons_cover_every_model(spark, request, folder):
     assert sorted(r.model for r in held_out) == sorted(models.MODEL_NAMES) and len({r.test_rows for r in held_out}) == 1
 
 
+def test_oversampled_rows_are_weighed_not_repeated(spark, sf_mid, monkeypatch):
+    class Fitting(Exception):
+        pass
+
+    def look(jobs, _parallelism):
+        raise Fitting(jobs)
+
+    monkeypatch.setattr(models, "fit_many", look)
+    with pytest.raises(Fitting) as stopped:
+        model_jobs.fraud_model_comparison(spark, sf_mid)
+    jobs = stopped.value.args[0]
+    train = features.train_test_assignment(spark, sf_mid).where("split = 'train'").count()
+    forests = [isinstance(estimator, RandomForestClassifier) for estimator, _ in jobs]
+    assert sum(forests) == 3 and len(jobs) == 15
+    sizes = [rows.count() for _, rows in jobs]
+    assert {n for n, forest in zip(sizes, forests) if not forest} == {train}
+    # The forests' copies are as many as the others' weights say.
+    weights = [rows.agg(F.sum("copies")).first()[0] for (_, rows), forest in zip(jobs, forests) if not forest]
+    assert sorted({n for n, forest in zip(sizes, forests) if forest}) == sorted(set(weights))
+
+
 def test_tuning_never_looks_at_test_labels(spark, sf_mid, tmp_path, monkeypatch):
     monkeypatch.setattr(tuning, "CANDIDATES", [tuning.CANDIDATES[0], tuning.CANDIDATES[2], tuning.CANDIDATES[3]])
     split = features.train_test_assignment(spark, sf_mid)
