@@ -147,7 +147,7 @@ def fraud_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     regime and model.
     """
     maps, train, test = _split(spark, base_dir)
-    balanced = sampling.oversample_copies(train, "label", "job_id").persist()
+    balanced = sampling.oversample_copies(train, "label", "job_id").where(F.col("copies") > 0).persist()
     structured_bins = models.max_bins_for(slot_levels(maps, CATEGORY_COLUMNS), 400)
     weights = text_weights(spark, base_dir)
     text_train = text_vectors(balanced, weights, maps).persist()

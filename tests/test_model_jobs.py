@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fraudscope.operators import metrics, models
 from fraudscope.plans import features, tuning
 from fraudscope.plans import models as model_jobs
+from fraudscope.plans.common import load
 
 HELD_OUT = [
     model_jobs.logistic_regression_model, model_jobs.decision_tree_model, model_jobs.random_forest_model,
@@ -42,7 +43,8 @@ def test_comparisons_cover_every_model(spark, request, folder):
     assert sorted(r.model for r in held_out) == sorted(models.MODEL_NAMES) and len({r.test_rows for r in held_out}) == 1
 
 
-def test_oversampled_rows_are_weighed_not_repeated(spark, sf_mid, monkeypatch):
+def _fits_to_compare(spark, base, monkeypatch):
+    """The (estimator, rows) pairs that the comparison would fit."""
     class Fitting(Exception):
         pass
 
@@ -51,8 +53,20 @@ def test_oversampled_rows_are_weighed_not_repeated(spark, sf_mid, monkeypatch):
 
     monkeypatch.setattr(models, "fit_many", look)
     with pytest.raises(Fitting) as stopped:
-        model_jobs.fraud_model_comparison(spark, sf_mid)
-    jobs = stopped.value.args[0]
+        model_jobs.fraud_model_comparison(spark, base)
+    return stopped.value.args[0]
+
+
+def test_rows_that_were_not_drawn_are_not_trained_on(spark, sf_small, tmp_path, monkeypatch):
+    # Labels made up for the test: with classes of nearly equal size, many rows of the smaller one are never drawn.
+    halves = load(spark, sf_small, "job_postings").withColumn("fraudulent", (F.col("job_id") % 2).cast("string"))
+    halves.write.parquet(str(tmp_path / "job_postings.parquet"))
+    jobs = _fits_to_compare(spark, str(tmp_path), monkeypatch)
+    assert len(jobs) == 15 and all(rows.where("copies = 0").isEmpty() for _, rows in jobs)
+
+
+def test_oversampled_rows_are_weighed_not_repeated(spark, sf_mid, monkeypatch):
+    jobs = _fits_to_compare(spark, sf_mid, monkeypatch)
     train = features.train_test_assignment(spark, sf_mid).where("split = 'train'").count()
     forests = [isinstance(estimator, RandomForestClassifier) for estimator, _ in jobs]
     assert sum(forests) == 3 and len(jobs) == 15
