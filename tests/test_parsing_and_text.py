@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from fraudscope.functions.parsing import lenient_int, range_piece
 from fraudscope.operators import text
 
@@ -33,6 +35,12 @@ def test_tokens(spark):
     assert got[5] == [""]
 
 
+def test_token_rows_keep_null_keys_and_skip_texts_without_tokens(spark):
+    rows = [(1, ["b", "", "b"]), (1, ["b"]), (2, []), (3, None), (None, ["x", None])]
+    got = text.token_rows(spark.createDataFrame(rows, "job_id long, tokens array<string>")).collect()
+    assert Counter(map(tuple, got)) == Counter([(1, 0, "b"), (1, 1, ""), (1, 2, "b"), (1, 0, "b"), (None, 0, "x"), (None, 1, None)])
+
+
 def test_term_counts_sum_to_token_count(spark):
     rows = [(1, "fraud wire fee wire"), (2, ""), (3, "one two three four five six")]
     tokens = text.token_arrays(spark.createDataFrame(rows, "job_id long, description string"))

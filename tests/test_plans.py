@@ -51,3 +51,8 @@ def test_event_filters_and_columns_reach_the_scan(spark, sf_small):
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_only_needed_columns_are_read(spark, sf_small, job, columns):
     assert f"ReadSchema: struct<{columns}>" in executed_plan(job(spark, sf_small))
+
+
+def test_descriptions_are_split_into_tokens_once(spark, sf_small):
+    plan = features.description_tokens(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 1
