top_terms_by_class: count postings only for the terms that are returned

Symptom: finding twenty terms per label wrote and read 181 MB of shuffle each for 37 MB of postings.
Evidence: every pair of a posting and a token, 7.5 million rows and 124 MB, was shuffled to count the postings that hold a token, though only forty tokens are returned.
Fix: occurrences are summed up per token before the shuffle; the postings of the top tokens, at most twenty for each label, are counted after a join with that short list.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 802 -> 491 s, shuffle 1.95 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 36 -> 17 s, peak JVM execution memory of a task 806 -> 202 MB; at 6 GB of input CPU 4144 -> 2524 s, shuffle 11.79 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 73 -> 21 s, peak JVM execution memory of a task 873 -> 403 MB; with hot keys, at 1 GB of input CPU 780 -> 498 s, shuffle 1.95 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 35 -> 18 s, peak JVM execution memory of a task 806 -> 202 MB.

@@ -61,13 +61,13 @@ def top_keywords(tokens: DataFrame, documents: DataFrame, key: str = "job_id", k
     return weighed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(key, "rank", "word", "tf", "postings", "weight")
 
 
-def token_rows(df: DataFrame, key: str = "job_id", tokens: str = "tokens") -> DataFrame:
-    """One row per kept token: ``key``, ``pos`` (0-based among kept tokens), ``token``.
+def token_rows(df: DataFrame, key: str = "job_id", tokens: str = "tokens", *others: str) -> DataFrame:
+    """One row per kept token: ``key``, ``others``, ``pos`` (0-based among kept tokens), ``token``.
 
     An inner explode makes Spark look for empty arrays in a filter of its own, for which it
     splits every text once more. The outer form has no such filter, only a row to drop.
     """
-    return df.select(key, F.posexplode_outer(tokens).alias("pos", "token")).where(F.col("pos").isNotNull())
+    return df.select(key, *others, F.posexplode_outer(tokens).alias("pos", "token")).where(F.col("pos").isNotNull())
 
 
 _SPARSE = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"

@@ -71,25 +71,16 @@ def text_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_terms_by_class(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent non-empty tokens among fraudulent and among legitimate postings.
 
-    Tokens are counted per posting first, so the per-label counts are sums of
-    pre-aggregated rows; the top-k filter is a window group limit.
+    Occurrences need no posting ids, so each task sums them up before the shuffle. The postings
+    that hold a token are counted only for the ``k`` tokens of each label that are returned.
     """
-    tokens = posting_tokens(spark, base_dir)
-    labelled = tokens.select("job_id", "label", F.explode("tokens").alias("token"))
-    per_posting = (
-        labelled.where(F.col("token") != "")
-        .groupBy("label", "token", "job_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    per_label = per_posting.groupBy("label", "token").agg(
-        F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).cast("bigint").alias("postings")
-    )
+    tokens = text.token_rows(posting_tokens(spark, base_dir), "job_id", "tokens", "label").where(F.col("token") != "")
+    occurrences = tokens.groupBy("label", "token").agg(F.count(F.lit(1)).alias("occurrences"))
     w = Window.partitionBy("label").orderBy(F.desc("occurrences"), F.asc("token"))
-    return (
-        per_label.withColumn("rank", F.row_number().over(w).cast("int"))
-        .where(F.col("rank") <= k)
-        .select("label", "rank", "token", "occurrences", "postings")
-    )
+    top = occurrences.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    columns = ["label", "rank", "token", "occurrences"]
+    holding = tokens.join(F.broadcast(top), ["label", "token"]).select(*columns, "job_id").distinct()
+    return holding.groupBy(*columns).agg(F.count(F.lit(1)).alias("postings"))
 
 
 def description_words(spark: SparkSession, base_dir: str) -> DataFrame:

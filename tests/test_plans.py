@@ -56,3 +56,9 @@ def test_only_needed_columns_are_read(spark, sf_small, job, columns):
 def test_descriptions_are_split_into_tokens_once(spark, sf_small):
     plan = features.description_tokens(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_replace(") == 1
+
+
+def test_postings_are_counted_only_for_the_most_frequent_terms(spark, sf_small):
+    plan = executed_plan(features.top_terms_by_class(spark, sf_small))
+    by_posting = next(line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "job_id" in line)
+    assert "rank#" in by_posting

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from fraudscope.operators import neighbours, text
 from fraudscope.plans import features
 from fraudscope.plans.common import distinct_postings
+from fraudscope.sources import schemas
+from test_board_jobs import save
 
 
 def words_of(description: str | None) -> list[str]:
@@ -45,6 +47,21 @@ def test_keywords_equal_brute_force(spark, request, folder):
     assert {(r.job_id, r["rank"]): (r.word, r.tf, r.postings) for r in got} == expected and len(got) == len(expected)
 
 
+#: Made-up deliveries: an exact copy, an id with two texts, rows without an id, and texts without words.
+ODD = [(1, "Wire cash, cash", "1"), (1, "Wire cash, cash", "1"), (2, "cash job", "1"), (2, "cash wire wire", "1"), (2, "job", "0"),
+       (None, "cash", "1"), (None, "job cash", "1"), (3, None, "1"), (4, "", "0"), (5, "the and", None), (6, "  job ", None)]
+
+
+def save_odd(spark, folder) -> str:
+    save(spark, folder, "job_postings", schemas.POSTINGS, [dict(zip(("job_id", "description", "fraudulent"), r)) for r in ODD])
+    return str(folder)
+
+
+def test_top_terms_of_odd_deliveries(spark, tmp_path):
+    got = sorted(tuple(r) for r in features.top_terms_by_class(spark, save_odd(spark, tmp_path)).collect())
+    assert got == [(0, 1, "job", 2, 2), (1, 1, "cash", 6, 3), (1, 2, "wire", 3, 2), (1, 3, "job", 2, 2)]
+
+
 def test_a_word_used_like_a_term_is_suggested(spark):
     r = random.Random(11)
     common = [f"w{i}" for i in range(400)]
