posting_keywords: count words where their posting is, and shuffle only words that can be among its best

Symptom: keywords wrote 495 MB and read 551 MB of shuffle for 37 MB of postings.
Evidence: all 7.5 million pairs of a posting and a word were shuffled four times: to count them, again to count the postings per word, to join both counts, and to rank a posting's words.
Fix: texts are partitioned by posting first, so both counts need no shuffle of pairs. Words in at least one of 200 postings, a list that does not grow with their number, are sent to every task, and a posting keeps only its ten best of them before the join with all counts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 897 -> 689 s, shuffle 5.78 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 18 -> 4 s, peak JVM execution memory of a task 805 -> 170 MB; at 6 GB of input CPU 4987 -> 2896 s, shuffle 30.47 -> 7.78 GB, spill 0.20 -> 0.00 GB, read 1.88 -> 1.88 GB, longest task 28 -> 8 s, peak JVM execution memory of a task 1510 -> 537 MB; with hot keys, at 1 GB of input CPU 1049 -> 612 s, shuffle 5.78 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 19 -> 4 s, peak JVM execution memory of a task 805 -> 170 MB.

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 NON_LETTERS = r"[^a-zA-Z\s]"
 #: ... or all but letters of any script, their combining marks and white space.
 NON_UNICODE_LETTERS = r"[^\p{L}\p{M}\s]"
+#: Words in at least this share of the documents are common: at most 200 times as many as a document has on average, however many documents there are.
+COMMON_SHARE = 1 / 200
 
 
 def clean_letters(df: DataFrame, col: str, out: str | None = None, unicode: bool = False) -> DataFrame:
@@ -52,12 +54,22 @@ def top_keywords(tokens: DataFrame, documents: DataFrame, key: str = "job_id", k
 
     ``weight = tf * ln((N + 1) / (postings + 1))`` with N the rows of ``documents`` and ``postings``
     those that hold the word. Weights are compared to nine decimals; ties go by the word.
+
+    Common words make up most rows, but their list is short and known to every task. So
+    each document first drops the common words that ``k`` others outweigh, and only the rest
+    is shuffled. ``tokens`` should be partitioned by ``key``; else its words are shuffled before.
     """
-    counts = tokens.select(key, F.explode("tokens").alias("word")).groupBy(key, "word").agg(F.count("*").alias("tf"))
+    words = token_rows(tokens, key).where(F.col("token").isNotNull())
+    counts = words.groupBy(key, F.col("token").alias("word")).agg(F.count("*").alias("tf"))
     frequencies = counts.groupBy("word").agg(F.count("*").alias("postings"))
     total = documents.agg(F.count("*").cast("double")).scalar()
-    weighed = counts.join(frequencies, "word").withColumn("weight", F.col("tf") * F.log((total + 1) / (F.col("postings") + 1)))
-    order = Window.partitionBy(key).orderBy(F.desc(F.round("weight", 9)), "word")
+    weight = F.col("tf") * F.log((total + 1) / (F.col("postings") + 1))
+    order = Window.partitionBy(key).orderBy(F.desc_nulls_last(F.round("weight", 9)), "word")
+
+    common = frequencies.where(F.col("postings") >= total * COMMON_SHARE)
+    known = counts.join(F.broadcast(common), "word", "left").select(key, "word", "tf", weight.alias("weight")).withColumn("rank", F.row_number().over(order))
+    rest = known.where((F.col("rank") <= k) | F.col("weight").isNull()).select(key, "word", "tf")
+    weighed = rest.join(frequencies, "word").withColumn("weight", weight)
     return weighed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(key, "rank", "word", "tf", "postings", "weight")
 
 

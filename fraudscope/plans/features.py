@@ -83,14 +83,21 @@ def top_terms_by_class(spark: SparkSession, base_dir: str, k: int = 20) -> DataF
     return holding.groupBy(*columns).agg(F.count(F.lit(1)).alias("postings"))
 
 
-def description_words(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The words of every distinct posting's description, in order and in any script, without stop words."""
-    return text.token_arrays(distinct_postings(spark, base_dir, "description"), unicode=True, drop_empty=True).select("job_id", "tokens")
+def description_words(spark: SparkSession, base_dir: str, by_posting: bool = False) -> DataFrame:
+    """The words of every distinct posting's description, in order and in any script, without stop words.
+
+    ``by_posting`` partitions them by ``job_id``, for counts per posting; texts are smaller to move than words. As a text's
+    words need more memory than the text, there are twice as many partitions as in other shuffles.
+    """
+    postings = distinct_postings(spark, base_dir, "description")
+    if by_posting:
+        postings = postings.repartition(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), "job_id")
+    return text.token_arrays(postings, unicode=True, drop_empty=True).select("job_id", "tokens")
 
 
 def posting_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most telling words of every description: frequent there, rare elsewhere."""
-    return text.top_keywords(description_words(spark, base_dir), distinct_postings(spark, base_dir, "job_id"))
+    return text.top_keywords(description_words(spark, base_dir, by_posting=True), distinct_postings(spark, base_dir, "job_id"))
 
 
 def train_test_assignment(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from fraudscope.plans import corpus, employers, events, features, postings, scores
@@ -62,3 +64,8 @@ def test_postings_are_counted_only_for_the_most_frequent_terms(spark, sf_small):
     plan = executed_plan(features.top_terms_by_class(spark, sf_small))
     by_posting = next(line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "job_id" in line)
     assert "rank#" in by_posting
+
+
+def test_words_are_counted_where_their_posting_is(spark, sf_small):
+    plan = executed_plan(features.posting_keywords(spark, sf_small))
+    assert not re.search(r"Exchange hashpartitioning\(job_id#\d+L, (word|token)#", plan)

@@ -62,6 +62,27 @@ def test_top_terms_of_odd_deliveries(spark, tmp_path):
     assert got == [(0, 1, "job", 2, 2), (1, 1, "cash", 6, 3), (1, 2, "wire", 3, 2), (1, 3, "job", 2, 2)]
 
 
+def test_keywords_of_odd_deliveries(spark, tmp_path):
+    got = {(r.job_id, r["rank"]): (r.word, r.tf, r.postings) for r in features.posting_keywords(spark, save_odd(spark, tmp_path)).collect()}
+    assert got == {
+        (None, 1): ("cash", 2, 3), (None, 2): ("job", 1, 3), (1, 1): ("cash", 2, 3), (1, 2): ("wire", 1, 2),
+        (2, 1): ("wire", 2, 2), (2, 2): ("cash", 2, 3), (2, 3): ("job", 2, 3), (6, 1): ("job", 1, 3)}
+
+
+@pytest.mark.parametrize("share", [0, 0.05, 0.3, 2])
+def test_keywords_do_not_depend_on_which_words_are_common(spark, monkeypatch, share):
+    r = random.Random(5)
+    texts = {i: [f"w{int(r.paretovariate(0.6)) % 300}" for _ in range(r.randrange(60))] for i in range(80)}
+    holding = Counter(w for t in texts.values() for w in set(t))
+    expected = set()
+    for i, words in texts.items():
+        weighed = sorted((-round(n * math.log(81 / (holding[w] + 1)), 9), w, n) for w, n in Counter(words).items())
+        expected |= {(i, rank, w, n, holding[w]) for rank, (_, w, n) in enumerate(weighed[:4], 1)}
+    monkeypatch.setattr(text, "COMMON_SHARE", share)
+    tokens = spark.createDataFrame([*texts.items()], "job_id long, tokens array<string>")
+    assert {tuple(x)[:5] for x in text.top_keywords(tokens, tokens.select("job_id"), k=4).collect()} == expected
+
+
 def test_a_word_used_like_a_term_is_suggested(spark):
     r = random.Random(11)
     common = [f"w{i}" for i in range(400)]
